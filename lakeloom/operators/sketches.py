@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,41 +40,34 @@ def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int = 17,
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Trim exact counts of a batch plus carried counters to at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    trimmed = counts - cut
-    return trimmed[trimmed > 0]
-
-
 def heavy_hitters(tokens: DataFrame, col: str, k: int) -> DataFrame:
-    """Misra-Gries summary of column ``col``: (item, count) with count under-estimated by <= N/(k+1).
+    """Misra-Gries summary of column ``col`` as rows (item, cnt).
 
-    Tokens stay in Arrow batches; each task folds its batches into k counters, so
-    a task never holds more than k counters plus one batch.  The per-task
-    summaries are summed per item by a shuffle and trimmed once more.
+    Each task folds its Arrow batches into at most k counters, so it never holds
+    more than k counters plus one batch, and also emits one row with a null item
+    holding its token count.  The task summaries are summed per item by an
+    ordinary aggregate; the sum under-counts any item by at most N/(k+1) in
+    total, and the null-item row holds N.
     """
+    # Self-contained so that it ships to Python workers by value.
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
-            batch_counts = pdf[col].value_counts()
-            merged = carried.add(batch_counts, fill_value=0).astype("int64")
-            carried = _misra_gries(merged, k)
-        yield pd.DataFrame({"item": carried.index.astype(object), "cnt": carried.values.astype("int64")})
+            values = pdf[col]
+            seen += int(values.notna().sum())
+            merged = carried.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(merged) > k:
+                # Misra-Gries trim: subtract the (k+1)-th largest counter, keep positives.
+                merged = merged - merged.nlargest(k + 1).iloc[-1]
+                merged = merged[merged > 0]
+            carried = merged
+        items = list(carried.index.astype(object)) + [None]
+        counts = list(carried.values.astype("int64")) + [seen]
+        yield pd.DataFrame({"item": pd.Series(items, dtype=object), "cnt": pd.Series(counts, dtype="int64")})
 
     partial = tokens.select(col).mapInPandas(summarise, "item string, cnt long")
-    summed = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    # Global trim: subtract the (k+1)-th largest merged counter.  The ranking runs
-    # over at most (tasks x k) summary rows, never over the tokens.
-    w = Window.orderBy(F.desc("cnt"))
-    ranked = summed.withColumn("_r", F.row_number().over(w))
-    cut = ranked.where(F.col("_r") == k + 1).select(F.col("cnt").alias("_cut"))
-    trimmed = ranked.where(F.col("_r") <= k).join(cut, how="left").select(
-        "item", (F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))).alias("cnt")
-    )
-    return trimmed.where(F.col("cnt") > 0)
+    return partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
 
 
 def counters_for_error(relative_error: float) -> int:
