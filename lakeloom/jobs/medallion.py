@@ -280,3 +280,118 @@ SELECT source_file, ingestion_ts, CAST(n AS BIGINT) AS silver_rows_added, CAST(a
        CAST(SUM(added) OVER (ORDER BY ingestion_ts, source_file ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS revenue_after
 FROM j
 """
+
+
+# ------------------------------------------------------------------ raw CSV deliveries
+
+# DuckDB reference for parsing delivery lines into typed sale values.
+_DELIVERY_PARSE_SQL = r"""
+cls AS (
+    SELECT file_name, line_no, arrived_at, text,
+           regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+    FROM (SELECT *, regexp_replace(line, '\r$', '') AS text FROM delivery_lines)
+),
+k AS (
+    SELECT *, CASE WHEN text = '' THEN 'blank'
+                   WHEN text = 'id,sale_date,product,category,quantity,unit_price,region'
+                     OR text = chr(65279) || 'id,sale_date,product,category,quantity,unit_price,region' THEN 'header'
+                   WHEN len(fields) <> 7 THEN 'quarantined' ELSE 'parsed' END AS kind
+    FROM cls
+),
+f AS (
+    SELECT *, list_transform(fields, lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"'
+                                               THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS uf
+    FROM k
+),
+p AS (
+    SELECT file_name, line_no, arrived_at, kind,
+           CASE WHEN regexp_full_match(trim(uf[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(uf[1]) AS BIGINT) END AS id,
+           CASE WHEN regexp_full_match(trim(uf[2]), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(uf[2]) AS DATE) END AS sale_date,
+           NULLIF(uf[3], '') AS product,
+           NULLIF(uf[4], '') AS category,
+           CASE WHEN regexp_full_match(trim(uf[5]), '[+-]?[0-9]+') THEN TRY_CAST(trim(uf[5]) AS BIGINT) END AS quantity,
+           CASE WHEN regexp_full_match(trim(uf[6]), '[+-]?[0-9]+(\.[0-9]{0,2})?') THEN TRY_CAST(trim(uf[6]) AS DECIMAL(12,2)) END AS unit_price,
+           NULLIF(uf[7], '') AS region
+    FROM f
+)"""
+
+
+def ingest_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every raw CSV delivery into Bronze (malformed lines quarantined); return Bronze."""
+    from lakeloom.plans import ingest as I
+    from lakeloom.sources.tables import read_table
+
+    root = work_dir(spark, "ingest_bronze")
+    I.ingest_deliveries(spark, read_table(spark, data_dir, "delivery_lines"), root + "/bronze", root + "/quarantine")
+    return I.read_bronze(spark, root + "/bronze")
+
+
+INGEST_BRONZE_BATCHES_SQL = f"""
+WITH {_DELIVERY_PARSE_SQL}
+SELECT id, sale_date, product, category, quantity, unit_price, region, file_name AS source_file,
+       CAST(NULL AS TIMESTAMP) AS ingestion_ts
+FROM p WHERE kind = 'parsed'
+"""
+
+
+def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV delivery: blank, header, parsed and quarantined lines, and parsed rows with missing values."""
+    from lakeloom.sources import delivery as D
+    from lakeloom.sources.tables import read_table
+
+    return D.validation_report(read_table(spark, data_dir, "delivery_lines"))
+
+
+DELIVERY_VALIDATION_REPORT_SQL = f"""
+WITH {_DELIVERY_PARSE_SQL}
+SELECT file_name, arrived_at, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+       COUNT(*) FILTER (WHERE kind = 'header') AS header_lines,
+       COUNT(*) FILTER (WHERE kind = 'quarantined') AS quarantined_lines,
+       COUNT(*) FILTER (WHERE kind = 'parsed') AS parsed_rows,
+       COUNT(*) FILTER (WHERE kind = 'parsed' AND (id IS NULL OR sale_date IS NULL OR product IS NULL OR category IS NULL
+                        OR quantity IS NULL OR unit_price IS NULL OR region IS NULL)) AS rows_with_nulls
+FROM p GROUP BY file_name, arrived_at
+"""
+
+
+def run_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every CSV delivery to Bronze, then build Silver and Gold; return Gold."""
+    from lakeloom.plans import ingest as I
+    from lakeloom.sources.tables import read_table
+
+    root = work_dir(spark, "medallion")
+    I.run_medallion(spark, read_table(spark, data_dir, "delivery_lines"), product_dim(spark, data_dir), root)
+    return spark.read.parquet(I.MedallionPaths(root).gold)
+
+
+RUN_MEDALLION_SQL = f"""
+WITH {_DELIVERY_PARSE_SQL},
+sale_rows AS (SELECT id, sale_date, product, category, quantity, unit_price, region, file_name AS source_file,
+                     arrived_at AS ingestion_ts FROM p WHERE kind = 'parsed'),
+{SILVER_CTE_SQL.strip()}, {GOLD_CTE_SQL.strip()}
+SELECT region, category, year, month, year_month, revenue, profit, transactions, avg_ticket, units,
+       CAST(NULL AS TIMESTAMP) AS gold_ts
+FROM gold
+"""
+
+
+def idempotent_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to Bronze only deliveries not loaded yet; run twice, the second run adds nothing."""
+    from lakeloom.plans import ingest as I
+    from lakeloom.sources.tables import read_table
+
+    root = work_dir(spark, "bronze_append")
+    I.seed_bronze(sales(spark, data_dir), root + "/bronze")
+    lines = read_table(spark, data_dir, "delivery_lines")
+    for _ in range(2):
+        I.append_new_deliveries(spark, lines, root + "/bronze", root + "/ledger", root + "/quarantine")
+    return I.read_bronze(spark, root + "/bronze")
+
+
+IDEMPOTENT_BATCH_APPEND_SQL = f"""
+WITH {_DELIVERY_PARSE_SQL}
+SELECT id, sale_date, product, category, quantity, unit_price, region, source_file, ingestion_ts FROM sale_rows
+UNION ALL
+SELECT id, sale_date, product, category, quantity, unit_price, region, file_name, CAST(NULL AS TIMESTAMP) FROM p WHERE kind = 'parsed'
+"""
