@@ -71,6 +71,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-directories directly under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, bytes) of the data files under ``path``, recursively (hidden files skipped)."""
     fs, jpath = _fs(spark, path)
