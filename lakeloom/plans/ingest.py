@@ -44,7 +44,8 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.parquet(bronze_path).select(*BRONZE_SCHEMA.fieldNames())
 
 
-def _keyed_bronze(lines: DataFrame, now: _dt.datetime | None) -> DataFrame:
+def keyed_bronze(lines: DataFrame, now: _dt.datetime | None) -> DataFrame:
+    """Bronze rows of the parsed lines, each tagged with its delivery's load key."""
     keyed = lines.withColumn(LOAD_KEY, D.delivery_key())
     parsed = D.parsed_values(D.classify(keyed).where(F.col("kind") == D.KIND_PARSED))
     return parsed.select(
@@ -70,9 +71,9 @@ def ingest_deliveries(
     """
     first = lines.agg(F.min(F.struct("arrived_at", "file_name")).alias("f")).first()["f"]
     is_first = (F.col("arrived_at") == F.lit(first["arrived_at"])) & (F.col("file_name") == F.lit(first["file_name"]))
-    bronze = _keyed_bronze(lines.where(is_first), now)
+    bronze = keyed_bronze(lines.where(is_first), now)
     write_bronze(bronze, bronze_path, replace=True)
-    write_bronze(_keyed_bronze(lines.where(~is_first), now), bronze_path, replace=False)
+    write_bronze(keyed_bronze(lines.where(~is_first), now), bronze_path, replace=False)
     D.quarantine_rows(lines).write.mode("overwrite").parquet(quarantine_path)
     return IngestResult(bronze_path, quarantine_path, D.validation_report(lines))
 
@@ -98,7 +99,7 @@ def append_new_deliveries(
         done = spark.read.parquet(ledger_path).select(LOAD_KEY)
         keyed = keyed.join(done, LOAD_KEY, "left_anti")
     pending = keyed.drop(LOAD_KEY)
-    write_bronze(_keyed_bronze(pending, now), bronze_path, replace=False)
+    write_bronze(keyed_bronze(pending, now), bronze_path, replace=False)
     D.quarantine_rows(pending).write.mode("append").parquet(quarantine_path)
     added = D.validation_report(pending).select(
         "file_name", "arrived_at", D.delivery_key().alias(LOAD_KEY), F.col("parsed_rows").alias("rows_written"),

@@ -429,7 +429,7 @@ class VersionedTable:
 
     def merge(
         self, changes: DataFrame, key: str, action_col: str = "action", delete_value: str = "delete",
-        committed_at: _dt.datetime | None = None,
+        committed_at: _dt.datetime | None = None, tag: Mapping[str, str] | None = None,
     ) -> int:
         """Upsert one change row per key (already reduced to the winning change) as one new version.
 
@@ -451,6 +451,7 @@ class VersionedTable:
         data_versions = list(parent["data_versions"]) + ([version] if added else [])
         removals = list(parent["removal_versions"]) + ([version] if removed else [])
         summary = {"added-records": added, "deleted-records": removed, "total-records": self._total(parent) + added - removed}
+        summary.update(tag or {})
         self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, data_versions, removals, schema, committed_at)])
         return version
 
