@@ -83,13 +83,16 @@ def categories_over(sales: DataFrame, threshold: Decimal | float | None = None)
     """Categories whose revenue is strictly above ``threshold``.
 
     The default threshold is one twelfth of all revenue, compared exactly as
-    12 x revenue > total revenue; the total is a scalar subquery, not a join.
+    12 x revenue > total revenue.  The total is the sum of the per-category
+    revenues (a window over the small aggregate), so the table is scanned once.
     """
+    from pyspark.sql import Window
+
     t = line_total()
     grouped = sales.groupBy("category").agg(F.count(F.lit(1)).alias("sales"), F.sum(t).alias("_rev"))
     if threshold is None:
-        grand = sales.agg(F.sum(t)).scalar()
-        keep = (F.col("_rev") * F.lit(12)) > grand
+        grouped = grouped.withColumn("_grand", F.sum("_rev").over(Window.partitionBy()))
+        keep = (F.col("_rev") * F.lit(12)) > F.col("_grand")
     else:
         keep = F.col("_rev") > F.lit(Decimal(str(threshold)))
     return grouped.where(keep).select("category", "sales", as_double("_rev").alias("revenue"))

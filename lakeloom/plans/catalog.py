@@ -40,8 +40,9 @@ def reset_namespace(spark: SparkSession, namespace: str, tables: Iterable[str] =
 
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, fmt: str = "parquet") -> None:
-    """An external table over ``path`` (dropping it leaves the data in place)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(namespace)}.{_q(name)} USING {fmt} LOCATION '{path}'")
+    """An external table over ``path``, replacing an earlier registration (the data stays in place)."""
+    spark.sql(f"DROP TABLE IF EXISTS {_q(namespace)}.{_q(name)}")
+    spark.sql(f"CREATE TABLE {_q(namespace)}.{_q(name)} USING {fmt} LOCATION '{path}'")
 
 
 def list_catalog(spark: SparkSession, namespace: str | None = None) -> DataFrame:

@@ -1,34 +1,69 @@
 """The five-section sales report as one long table (section, item, metric, value).
 
-Each section is an ordinary aggregate; the sections are unpivoted and stacked, so
-the report is a single plan and its sections share the scan of the sales table.
+The summary, region, category and price sections come from one aggregate over
+grouping sets ((), (region), (category)): the sales table is scanned once and
+partially aggregated on every task before the shuffle.  The top-sales section
+is a separate top-k.  Each section is unpivoted into (metric, value) rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators import ranking, sales as S
+from lakeloom.functions.money import as_double, line_total
+from lakeloom.operators import ranking
 
+# grouping_id over (region, category): a bit is set for each column grouped away.
+_TOTAL, _BY_REGION, _BY_CATEGORY = 3, 1, 2
 
-def _section(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.col(count) > 0, as_double(total) / F.col(count))
+
+
+def _section(df: DataFrame, section: str, item: Column | None, metrics: dict[str, Column]) -> DataFrame:
     wide = df.select(
         F.lit(section).alias("section"),
         (item if item is not None else F.lit(None)).cast("string").alias("item"),
-        *[F.col(m).cast("double").alias(m) for m in metrics],
+        *[c.cast("double").alias(m) for m, c in metrics.items()],
     )
-    return wide.unpivot(["section", "item"], metrics, "metric", "value")
+    return wide.unpivot(["section", "item"], list(metrics), "metric", "value")
 
 
 def sales_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
-    stats = ["sales", "units", "revenue", "avg_total", "avg_price"]
+    t = line_total()
+    stats = sales.groupingSets([[], ["region"], ["category"]], "region", "category").agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count("id").alias("transactions"),
+        F.sum("quantity").alias("units"),
+        F.sum(t).alias("_rev"),
+        F.count(t).alias("_n"),
+        F.sum("unit_price").alias("_psum"),
+        F.count("unit_price").alias("_pn"),
+        F.min("unit_price").alias("_pmin"),
+        F.max("unit_price").alias("_pmax"),
+    )
+    group_stats = {
+        "sales": F.col("sales"), "units": F.col("units"), "revenue": as_double("_rev"),
+        "avg_total": _mean("_rev", "_n"), "avg_price": _mean("_psum", "_pn"),
+    }
+    total = stats.where(F.col("_gid") == _TOTAL)
+    by_region = stats.where(F.col("_gid") == _BY_REGION)
+    by_category = stats.where(F.col("_gid") == _BY_CATEGORY)
+    top = ranking.top_sales(sales, top_n)
     parts = [
-        _section(S.sales_summary(sales), "summary", None, ["transactions", "units", "revenue", "avg_total"]),
-        _section(S.sales_by_region(sales), "region", F.col("region"), stats),
-        _section(S.sales_by_category(sales), "category", F.col("category"), stats),
-        _section(ranking.top_sales(sales, top_n), "top_sales", F.col("rank"), ["id", "total"]),
-        _section(S.price_stats(sales), "prices", F.col("category"), ["min_price", "avg_price", "max_price"]),
+        _section(total, "summary", None, {
+            "transactions": F.col("transactions"), "units": F.col("units"), "revenue": as_double("_rev"),
+            "avg_total": _mean("_rev", "_n"),
+        }),
+        _section(by_region, "region", F.col("region"), group_stats),
+        _section(by_category, "category", F.col("category"), group_stats),
+        _section(top, "top_sales", F.col("rank"), {"id": F.col("id"), "total": F.col("total")}),
+        _section(by_category, "prices", F.col("category"), {
+            "min_price": as_double("_pmin"), "avg_price": _mean("_psum", "_pn"), "max_price": as_double("_pmax"),
+        }),
     ]
     out = parts[0]
     for p in parts[1:]:

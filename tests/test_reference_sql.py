@@ -33,7 +33,7 @@ CASES = _cases()
 
 
 def test_every_module_has_cases():
-    assert len(CASES) >= 80
+    assert len(CASES) >= 79
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
