@@ -75,3 +75,24 @@ def corpus_stats(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.octet_length("line") + F.lit(1)).cast("long").alias("bytes"),
     )
+
+
+def stage_text_files(spark: SparkSession, src: str, dest: str, glob: str = "*.txt") -> str:
+    """Load the lines of the text files under ``src`` matching ``glob`` into a Parquet table of
+    (file_name, line), replacing any earlier load."""
+    read_text_lines(spark, src, glob).write.mode("overwrite").parquet(dest)
+    return dest
+
+
+def file_stats(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Bytes (from the file listing, contents not read) and line count of each text file under ``path``."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    listing = reader.load(path).select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), F.col("length").alias("bytes")
+    )
+    lines = read_text_lines(spark, path, glob).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    return listing.join(lines, "file_name", "left").select(
+        "file_name", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "bytes"
+    )

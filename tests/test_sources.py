@@ -130,3 +130,18 @@ def test_rewrite_dataset_keeps_input_until_swap(spark, tmp_path):
     except RuntimeError:
         pass
     assert spark.read.parquet(path).count() == 2
+
+
+def test_text_files_staging_and_stats(spark, tmp_path):
+    src = tmp_path / "texts"
+    src.mkdir()
+    # Made-up text files.
+    (src / "a.txt").write_text("uno dos\n\ntres\n", encoding="utf-8")
+    (src / "b.txt").write_text("cuatro\n", encoding="utf-8")
+    (src / "c.md").write_text("no\n", encoding="utf-8")
+    dest = str(tmp_path / "staged")
+    TX.stage_text_files(spark, str(src), dest)
+    TX.stage_text_files(spark, str(src), dest)
+    assert spark.read.parquet(dest).count() == 4
+    stats = {r["file_name"]: (r["lines"], r["bytes"]) for r in TX.file_stats(spark, str(src), "*.txt").collect()}
+    assert stats == {"a.txt": (3, 14), "b.txt": (1, 7)}
