@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same
 
-MODULES = ["medallion", "sales", "history", "text", "versioned", "catalog"]
+MODULES = ["medallion", "sales", "history", "text", "versioned", "catalog", "quality"]
 # Processing-time columns are left open, so they are not compared.
 OPEN_COLUMNS = {
     "build_silver": ("silver_ts",),
@@ -33,7 +33,7 @@ CASES = _cases()
 
 
 def test_every_module_has_cases():
-    assert len(CASES) >= 79
+    assert len(CASES) >= 82
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
