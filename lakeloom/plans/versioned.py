@@ -6,14 +6,15 @@ Layout under the table root::
     data/_version=N/      rows added by version N, each with a stable _row_id
     removed/_version=N/   (_src_version, _row_id) of rows version N retired
     log/versions/         one row per version: parent, commit time, operation,
-                          summary, contributing data and removal versions, schema
+                          summary, the data and removal partitions it adds, schema
     log/history/          one row each time a version became current
     log/schema/           the table schema after each schema change
     log/expired/          versions that can no longer be read
 
-The table at version N is the data partitions N lists, minus the rows its
-removal partitions list: a partition filter plus one anti-join (skipped when
-nothing was removed).  An update writes only the changed rows; a delete writes
+The table at version N is the data partitions added by N and its ancestors (back
+to the last replace), minus the rows their removal partitions list: a partition
+filter plus one anti-join (skipped when nothing was removed).  Each log row holds
+only its own additions, so the log grows linearly with the number of commits.  An update writes only the changed rows; a delete writes
 only row ids.  Columns are stored under physical names that are never reused,
 so renames and drops rewrite nothing and a re-added name never shows old values.
 
@@ -49,8 +50,9 @@ VERSIONS_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("operation", T.StringType()),
         T.StructField("summary", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("data_versions", T.ArrayType(T.IntegerType())),
-        T.StructField("removal_versions", T.ArrayType(T.IntegerType())),
+        T.StructField("data_added", T.ArrayType(T.IntegerType())),
+        T.StructField("removals_added", T.ArrayType(T.IntegerType())),
+        T.StructField("resets", T.BooleanType()),
         T.StructField("schema_json", T.StringType()),
     ]
 )
@@ -160,6 +162,21 @@ class VersionedTable:
     def _versions(self) -> dict[int, T.Row]:
         return {r["version"]: r for r in self._log(self.log_versions, VERSIONS_SCHEMA)}
 
+    def _resolved(self, version: int) -> dict:
+        """A version's log entry with the full data and removal partition lists of its lineage."""
+        raw = self._versions()
+        data, removals, v = [], [], version
+        while v is not None:
+            e = raw[v]
+            data.extend(e["data_added"] or [])
+            removals.extend(e["removals_added"] or [])
+            if e["resets"]:
+                break
+            v = e["parent"]
+        out = raw[version].asDict()
+        out["data_versions"], out["removal_versions"] = sorted(set(data)), sorted(set(removals))
+        return out
+
     def _history(self) -> list[T.Row]:
         return sorted(self._log(self.log_history, HISTORY_SCHEMA), key=lambda r: r["seq"])
 
@@ -200,12 +217,11 @@ class VersionedTable:
     def _entry(self, version: int) -> T.Row:
         if version in self._expired():
             raise VersionNotReadable(f"version {version} has expired")
-        entry = self._versions().get(version)
-        if entry is None:
+        if version not in self._versions():
             raise VersionNotReadable(f"no version {version}")
-        return entry
+        return self._resolved(version)
 
-    def _physical_rows(self, entry: T.Row) -> DataFrame:
+    def _physical_rows(self, entry: dict) -> DataFrame:
         """Stored rows visible at a version, with physical columns, _version and _row_id."""
         physical = self._all_physical()
         if not sinks.path_exists(self.spark, self.data) or not entry["data_versions"]:
@@ -278,7 +294,7 @@ class VersionedTable:
         """Make versions visible: version rows first, then history rows."""
         vrows = [
             (e["version"], e["parent"], e["committed_at"], e["operation"], {k: str(v) for k, v in e["summary"].items()},
-             e["data_versions"], e["removal_versions"], e["schema_json"])
+             e["data_added"], e["removals_added"], e["resets"], e["schema_json"])
             for e in entries
         ]
         self._append_log(self.log_versions, VERSIONS_SCHEMA, vrows)
@@ -286,15 +302,15 @@ class VersionedTable:
         hrows = [(seq0 + i + 1, e["version"], e["committed_at"], "commit") for i, e in enumerate(entries)]
         self._append_log(self.log_history, HISTORY_SCHEMA, hrows)
 
-    def _entry_dict(self, version: int, parent: int | None, operation: str, summary: dict, data_versions, removal_versions,
-                    schema: TableSchema, committed_at: _dt.datetime | None) -> dict:
+    def _entry_dict(self, version: int, parent: int | None, operation: str, summary: dict, adds_data: bool,
+                    adds_removals: bool, schema: TableSchema, committed_at: _dt.datetime | None, resets: bool = False) -> dict:
         return {
             "version": version, "parent": parent, "committed_at": committed_at or _now(), "operation": operation,
-            "summary": summary, "data_versions": list(data_versions), "removal_versions": list(removal_versions),
-            "schema_json": schema.to_json(),
+            "summary": summary, "data_added": [version] if adds_data else [], "removals_added": [version] if adds_removals else [],
+            "resets": resets, "schema_json": schema.to_json(),
         }
 
-    def _total(self, entry: T.Row) -> int:
+    def _total(self, entry) -> int:
         return int(entry["summary"].get("total-records", "0"))
 
     def create(self, df: DataFrame, committed_at: _dt.datetime | None = None, operation: str = "append") -> int:
@@ -307,7 +323,7 @@ class VersionedTable:
         self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), 1)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": 0, "total-records": n}
-        self._commit([self._entry_dict(1, None, operation, summary, [1], [], schema, committed_at)])
+        self._commit([self._entry_dict(1, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
         return 1
 
     def append(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
@@ -319,9 +335,7 @@ class VersionedTable:
         self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": 0, "total-records": self._total(parent) + n}
-        data_versions = list(parent["data_versions"]) + ([version] if n else [])
-        self._commit([self._entry_dict(version, parent["version"], "append", summary, data_versions,
-                                       parent["removal_versions"], schema, committed_at)])
+        self._commit([self._entry_dict(version, parent["version"], "append", summary, n > 0, False, schema, committed_at)])
         return version
 
     def append_batches(
@@ -362,18 +376,15 @@ class VersionedTable:
         tagged = df.join(mapping, cond, "inner").drop(*[f"_batch_{c}" for c in batch_cols])
         self._write_tagged(tagged, schema)
         entries, total = [], self._total(parent) if parent is not None else 0
-        data_versions = list(parent["data_versions"]) if parent is not None else []
-        removals = list(parent["removal_versions"]) if parent is not None else []
         prev = parent["version"] if parent is not None else None
         out_rows = []
         for r in batch_rows:
             v = r[VERSION]
             n = int(r["added_records"])
             total += n
-            data_versions = data_versions + [v]
             when = r["_commit_time"] if commit_time_col else None
             entries.append(self._entry_dict(v, prev, "append", {"added-records": n, "deleted-records": 0, "total-records": total},
-                                            data_versions, removals, schema, when))
+                                            n > 0, False, schema, when, resets=prev is None))
             out_rows.append((v, *[r[c] for c in batch_cols], n, total))
             prev = v
         self._commit(entries)
@@ -405,10 +416,8 @@ class VersionedTable:
         changed = matched.withColumns(dict(assignments)).drop(VERSION, ROW_ID)
         self._write_rows(self._to_physical(changed, schema), version)
         n = self._write_removed(matched, version)
-        data_versions = list(parent["data_versions"]) + ([version] if n else [])
-        removals = list(parent["removal_versions"]) + ([version] if n else [])
         summary = {"added-records": n, "deleted-records": n, "total-records": self._total(parent), "changed-records": n}
-        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, data_versions, removals, schema, committed_at)])
+        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, n > 0, n > 0, schema, committed_at)])
         return version
 
     def delete_where(self, condition: Column | None = None, committed_at: _dt.datetime | None = None) -> tuple[int, int]:
@@ -422,9 +431,8 @@ class VersionedTable:
         current = self._logical(self._physical_rows(parent), schema, keep_ids=True)
         doomed = current if condition is None else current.where(F.coalesce(condition, F.lit(False)))
         n = self._write_removed(doomed, version)
-        removals = list(parent["removal_versions"]) + ([version] if n else [])
         summary = {"added-records": 0, "deleted-records": n, "total-records": self._total(parent) - n}
-        self._commit([self._entry_dict(version, parent["version"], "delete", summary, parent["data_versions"], removals, schema, committed_at)])
+        self._commit([self._entry_dict(version, parent["version"], "delete", summary, False, n > 0, schema, committed_at)])
         return version, n
 
     def merge(
@@ -448,11 +456,9 @@ class VersionedTable:
         self._write_rows(self._to_physical(inserts, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         added = int(obs.get.get("n", 0))
         removed = self._write_removed(hit, version)
-        data_versions = list(parent["data_versions"]) + ([version] if added else [])
-        removals = list(parent["removal_versions"]) + ([version] if removed else [])
         summary = {"added-records": added, "deleted-records": removed, "total-records": self._total(parent) + added - removed}
         summary.update(tag or {})
-        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, data_versions, removals, schema, committed_at)])
+        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, added > 0, removed > 0, schema, committed_at)])
         return version
 
     def rollback(self, version: int, at: _dt.datetime | None = None) -> None:
@@ -492,7 +498,7 @@ class VersionedTable:
         self._write_rows(rows.repartition(n_files).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
-        self._commit([self._entry_dict(version, parent["version"], "replace", summary, [version] if n else [], [], schema, committed_at)])
+        self._commit([self._entry_dict(version, parent["version"], "replace", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
     def expire(self, retain_last: int = 1, at: _dt.datetime | None = None) -> list[int]:
@@ -507,7 +513,7 @@ class VersionedTable:
         live = sorted(v for v in versions if v not in expired_before)
         keep = set(live[-retain_last:]) | {self.current_version()}
         to_expire = [v for v in live if v not in keep]
-        kept_entries = [versions[v] for v in keep]
+        kept_entries = [self._resolved(v) for v in keep]
         needed = sorted({p for e in kept_entries for p in e["data_versions"]})
         # Row ids visible in at least one retained version.
         visible = None
