@@ -506,7 +506,9 @@ class VersionedTable:
 
         Data partitions no retained version uses are deleted, and partitions that
         still hold rows every retained version has removed are rewritten without
-        them, so no data file keeps an erased row.  Returns the expired versions.
+        them, so no data file keeps an erased row.  Only ``_version=N`` partitions
+        written by this table's own commits (N in its log) and staging folders made
+        in this call are ever removed.  Returns the expired versions.
         """
         versions = self._versions()
         expired_before = self._expired()
@@ -534,16 +536,22 @@ class VersionedTable:
             staging = f"{self.root}/rewrite-{token}"
             stored = self.spark.read.schema(self._all_physical()).parquet(self.data).where(F.col(VERSION).isin(affected))
             stored.join(visible.distinct(), [VERSION, ROW_ID], "left_semi").write.partitionBy(VERSION).parquet(staging)
-            for p in affected:
+            # Swap each rewritten partition in; the old one is set aside first and
+            # deleted only after every swap, so a failure never loses live rows.
+            aside = f"{self.root}/erased-{token}"
+            sinks.mkdirs(self.spark, aside)
+            for p in (a for a in affected if a in versions):
                 part = f"{self.data}/{VERSION}={p}"
-                sinks.delete_own(self.spark, part)
+                sinks.rename(self.spark, part, f"{aside}/{VERSION}={p}")
                 new_part = f"{staging}/{VERSION}={p}"
                 if sinks.path_exists(self.spark, new_part):
                     sinks.rename(self.spark, new_part, part)
+            sinks.delete_own(self.spark, aside)
             sinks.delete_own(self.spark, staging)
         if sinks.path_exists(self.spark, self.data):
             for name in sinks.list_dirs(self.spark, self.data):
-                if name.startswith(VERSION + "=") and int(name.split("=", 1)[1]) not in needed:
+                part = int(name.split("=", 1)[1]) if name.startswith(VERSION + "=") else None
+                if part is not None and part in versions and part not in needed:
                     sinks.delete_own(self.spark, f"{self.data}/{name}")
         if to_expire:
             self._append_log(self.log_expired, EXPIRED_SCHEMA, [(v, at or _now()) for v in to_expire])

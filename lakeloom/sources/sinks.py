@@ -65,6 +65,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a path this process created in the same run (never call it on caller paths)."""
     fs, jpath = _fs(spark, path)

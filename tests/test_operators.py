@@ -1,4 +1,7 @@
-"""Operators on hand-built rows: cleaning, enrichment, Gold, rankings, commit logs, sketches."""
+"""Operators on hand-built rows: cleaning, enrichment, Gold, rankings, commit logs, sketches.
+
+All sales, dimension and commit-log rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
