@@ -1,0 +1,24 @@
+"""Parallelism guard for CPU-heavy steps.
+
+A scan yields one task per file split.  When an input has fewer splits than the
+session has cores (a small or single-row-group file), a CPU-heavy step such as a
+many-partition write would run on one core.  ``widen`` repartitions only in that
+case; inputs that are already split at least that finely pass through unchanged,
+so large inputs never pay an extra shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def widen(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` spread over the session's parallelism when it has fewer partitions than that.
+
+    With ``by`` the rows are range-partitioned on those columns, so each task
+    gets a contiguous block of keys (few output files per partitioned write).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartitionByRange(target, *by) if by else df.repartition(target)

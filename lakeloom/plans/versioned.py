@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.operators.joins import broadcast_if_small
+from lakeloom.operators.parallelism import widen
 from lakeloom.sources import sinks
 
 VERSION = "_version"
@@ -399,7 +400,7 @@ class VersionedTable:
         for c in schema.columns:
             src = F.col(c["name"]) if c["name"] in tagged.columns else F.lit(None)
             cols.append(src.cast(schema.data_type(c)).alias(c["phys"]))
-        out = tagged.select(*cols, F.col(VERSION)).withColumn(ROW_ID, F.monotonically_increasing_id())
+        out = widen(tagged.select(*cols, F.col(VERSION)), VERSION).withColumn(ROW_ID, F.monotonically_increasing_id())
         out.write.mode("append").partitionBy(VERSION).parquet(self.data)
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column], committed_at: _dt.datetime | None = None) -> int:
