@@ -78,3 +78,87 @@ SELECT supplier, strftime(sale_date, '%Y-%m') AS year_month, COUNT(*) AS sales,
        CAST(SUM(total_exact) AS DOUBLE) AS revenue, CAST(SUM(profit_exact) AS DOUBLE) AS profit
 FROM silver GROUP BY 1, 2
 """
+
+
+def region_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region values grouped under their trimmed, lower-cased form, with row counts per variant."""
+    key = F.lower(F.trim(F.col("region")))
+    per_variant = sales(spark, data_dir).where(F.col("region").isNotNull()).groupBy(
+        key.alias("region_key"), F.col("region").alias("variant")
+    ).agg(F.count(F.lit(1)).alias("row_count"))
+    variants = per_variant.groupBy("region_key").agg(F.count(F.lit(1)).alias("variants"))
+    return per_variant.join(variants, "region_key").select("region_key", "variant", "row_count", "variants")
+
+
+REGION_TEXT_VARIANTS_SQL = """
+WITH v AS (SELECT lower(trim(region)) AS region_key, region AS variant, COUNT(*) AS row_count
+           FROM sale_rows WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT region_key, variant, row_count, COUNT(*) OVER (PARTITION BY region_key) AS variants FROM v
+"""
+
+
+def margin_unit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension margins above 1 (entered as percents) and the Silver profit they give as stored
+    and as fractions (divided by 100)."""
+    dim = product_dim(spark, data_dir).where(F.col("margin_pct") > 1)
+    silver = M.silver_frame(sales(spark, data_dir), product_dim(spark, data_dir)).where(F.col("margin_pct") > 1)
+    t = line_total()
+    as_fraction = F.round(t.cast("decimal(23,2)") * (F.col("margin_pct").cast("decimal(14,8)") * F.lit(0.01).cast("decimal(2,2)")), 2)
+    impact = silver.groupBy("product", "supplier", "margin_pct").agg(
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.sum(line_profit(t, "margin_pct")).alias("_stored"),
+        F.sum(as_fraction).alias("_fraction"),
+    )
+    d, i = dim.select("product", "supplier", "margin_pct").alias("d"), impact.alias("i")
+    on = (
+        (F.col("d.product") == F.col("i.product")) & F.col("d.supplier").eqNullSafe(F.col("i.supplier"))
+        & (F.col("d.margin_pct") == F.col("i.margin_pct"))
+    )
+    return d.join(i, on, "left").select(
+        F.col("d.product").alias("product"), F.col("d.supplier").alias("supplier"), F.col("d.margin_pct").alias("margin_pct"),
+        F.coalesce(F.col("i.sales_rows"), F.lit(0)).alias("sales_rows"),
+        as_double(F.col("i._stored")).alias("profit_as_stored"), as_double(F.col("i._fraction")).alias("profit_as_fraction"),
+    )
+
+
+MARGIN_UNIT_ANOMALIES_SQL = f"""
+WITH {SILVER_CTE_SQL},
+imp AS (
+    SELECT product, supplier, margin_pct, COUNT(*) AS n, SUM(profit_exact) AS stored,
+           SUM(ROUND(CAST(total_exact AS DECIMAL(23,2))
+                     * (CAST(CAST(margin_pct AS VARCHAR) AS DECIMAL(14,8)) * CAST(0.01 AS DECIMAL(2,2))), 2)) AS fraction
+    FROM silver WHERE margin_pct > 1 GROUP BY 1, 2, 3
+)
+SELECT d.product, d.supplier, d.margin_pct, COALESCE(imp.n, 0) AS sales_rows,
+       CAST(imp.stored AS DOUBLE) AS profit_as_stored, CAST(imp.fraction AS DOUBLE) AS profit_as_fraction
+FROM product_dim d LEFT JOIN imp ON imp.product = d.product AND imp.supplier IS NOT DISTINCT FROM d.supplier
+                               AND imp.margin_pct = d.margin_pct
+WHERE d.margin_pct > 1
+"""
+
+
+def superseded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of change: corrections, those overridden by a newer change for the same id, and those without an id."""
+    from lakeloom.functions.calendar import utc_date
+    from lakeloom.plans.versioned import latest_change_per_key
+    from lakeloom.session import session_time_zone
+
+    feed = read_table(spark, data_dir, "sale_corrections")
+    winners = latest_change_per_key(feed.select("id", "changed_at", "correction_id"), "id", ["changed_at", "correction_id"])
+    tagged = feed.join(winners.select("id", F.col("correction_id").alias("_winner")), "id", "left")
+    day = utc_date("changed_at", session_time_zone(spark))
+    return tagged.groupBy(day.alias("change_date")).agg(
+        F.count(F.lit(1)).alias("corrections"),
+        F.count_if(F.col("id").isNotNull() & (F.col("correction_id") != F.col("_winner"))).alias("superseded"),
+        F.count_if(F.col("id").isNull()).alias("without_id"),
+    )
+
+
+SUPERSEDED_CORRECTIONS_SQL = """
+WITH w AS (SELECT id, arg_max(correction_id, (changed_at, correction_id)) AS winner FROM sale_corrections
+           WHERE id IS NOT NULL GROUP BY id)
+SELECT CAST(timezone('UTC', c.changed_at) AS DATE) AS change_date, COUNT(*) AS corrections,
+       COUNT(*) FILTER (WHERE c.id IS NOT NULL AND c.correction_id <> w.winner) AS superseded,
+       COUNT(*) FILTER (WHERE c.id IS NULL) AS without_id
+FROM sale_corrections c LEFT JOIN w ON w.id = c.id GROUP BY 1
+"""

@@ -33,7 +33,7 @@ CASES = _cases()
 
 
 def test_every_module_has_cases():
-    assert len(CASES) >= 82
+    assert len(CASES) >= 85
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
