@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.calendar import year_month_of
 from lakeloom.functions.money import as_double, cents, line_profit, line_total, mean_half_up
 from lakeloom.operators.joins import enrich
+from lakeloom.operators.parallelism import widen
 
 REQUIRED = ("id", "sale_date", "product", "quantity", "unit_price", "region")
 
@@ -242,7 +243,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, dim: DataFrame, silver_
     """
     obs = Observation("silver_cleaning")
     observed = bronze.observe(obs, F.count(F.lit(1)).alias("raw_rows"), F.count_if(is_valid_sale()).alias("valid_rows"))
-    silver_frame(observed, dim, now).write.mode("overwrite").parquet(silver_path)
+    widen(silver_frame(observed, dim, now)).write.mode("overwrite").parquet(silver_path)
     metrics = obs.get
     report = {
         "raw_rows": int(metrics.get("raw_rows", 0)),
