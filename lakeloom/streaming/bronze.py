@@ -9,7 +9,6 @@ restart rewrites the same partitions instead of adding copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.plans import ingest as I
 from lakeloom.sources import delivery as D
