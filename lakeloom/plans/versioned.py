@@ -215,7 +215,7 @@ class VersionedTable:
 
     # ------------------------------------------------------------------ reads
 
-    def _entry(self, version: int) -> T.Row:
+    def _entry(self, version: int) -> dict:
         if version in self._expired():
             raise VersionNotReadable(f"version {version} has expired")
         if version not in self._versions():
@@ -291,7 +291,7 @@ class VersionedTable:
         out.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(self.removed)
         return int(obs.get.get("n", 0))
 
-    def _commit(self, entries: list[dict], schema: TableSchema | None = None) -> None:
+    def _commit(self, entries: list[dict]) -> None:
         """Make versions visible: version rows first, then history rows."""
         vrows = [
             (e["version"], e["parent"], e["committed_at"], e["operation"], {k: str(v) for k, v in e["summary"].items()},
@@ -319,10 +319,10 @@ class VersionedTable:
         if self.exists() or sinks.path_exists(self.spark, self.data):
             raise FileExistsError(f"table {self.root} already exists")
         schema = TableSchema.from_struct(df.schema)
-        self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
         obs = Observation(f"create_{uuid.uuid4().hex[:8]}")
         self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), 1)
         n = int(obs.get.get("n", 0))
+        self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
         summary = {"added-records": n, "deleted-records": 0, "total-records": n}
         self._commit([self._entry_dict(1, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
         return 1
@@ -353,7 +353,6 @@ class VersionedTable:
             if self.exists() or sinks.path_exists(self.spark, self.data):
                 raise FileExistsError(f"table {self.root} already exists")
             schema = TableSchema.from_struct(df.schema)
-            self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
             parent, start = None, 1
         else:
             parent = self._entry(self.current_version())
@@ -376,6 +375,8 @@ class VersionedTable:
             cond = e if cond is None else cond & e
         tagged = df.join(mapping, cond, "inner").drop(*[f"_batch_{c}" for c in batch_cols])
         self._write_tagged(tagged, schema)
+        if create:
+            self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
         entries, total = [], self._total(parent) if parent is not None else 0
         prev = parent["version"] if parent is not None else None
         out_rows = []
