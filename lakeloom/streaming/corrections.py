@@ -1,12 +1,13 @@
 """Applying the correction feed to a versioned table as an upsert stream.
 
-Per micro-batch: the winning change per sale id within the batch is compared
-with the latest change already applied to that id (kept in an ``applied``
-table, one partition per micro-batch); only strictly newer changes are merged,
-so a late change never overrides a newer one.  Each micro-batch commits one
-table version tagged with its batch id; a replayed batch that is already
-committed is skipped, and its ``applied`` partition is rewritten in place, so
-every batch takes effect exactly once.  Corrections without an id are set aside.
+The latest change per sale id (largest changed_at, then correction_id) is kept
+in Spark's checkpointed state store by a streaming aggregate.  In update mode
+each micro-batch emits the current winner of every id it touched; that set is
+merged into the table as one version tagged with the batch id.  A late change
+that is older than the id's winner leaves the winner in place, so re-applying it
+changes nothing.  A replayed micro-batch whose version is already committed is
+skipped, so each batch takes effect exactly once.  Corrections without an id are
+set aside by a separate file sink, which is exactly-once by itself.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.plans.versioned import VersionedTable, latest_change_per_key
-from lakeloom.session import checkpoint_root
-from lakeloom.sources import sinks
+from lakeloom.plans.versioned import VersionedTable
 from lakeloom.sources.tables import CORRECTION_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
@@ -24,40 +23,32 @@ ORDER = ["changed_at", "correction_id"]
 BATCH_TAG = "stream-batch"
 
 
-def apply_batch(table: VersionedTable, batch: DataFrame, batch_id: int, applied_path: str, set_aside_path: str) -> None:
-    spark = batch.sparkSession
-    committed = {e["summary"].get(BATCH_TAG) for e in table._versions().values()}
-    feed = batch.select(*CORRECTION_SCHEMA.fieldNames())
-    (
-        feed.where(F.col("id").isNull()).withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(set_aside_path)
+def latest_changes(feed: DataFrame) -> DataFrame:
+    """Streaming winner per non-null id: the change with the largest (changed_at, correction_id)."""
+    values = [c for c in CORRECTION_SCHEMA.fieldNames() if c not in ("id", *ORDER)]
+    best = feed.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in values])).alias("_w")
     )
+    return best.select("id", *[F.col(f"_w.{c}").alias(c) for c in [*ORDER, *values]])
+
+
+def apply_batch(table: VersionedTable, winners: DataFrame, batch_id: int) -> None:
+    committed = {e["summary"].get(BATCH_TAG) for e in table._versions().values()}
     if str(batch_id) in committed:
         return
-    winners = latest_change_per_key(feed, "id", ORDER)
-    if sinks.path_exists(spark, applied_path):
-        before = (
-            spark.read.parquet(applied_path).where(F.col("batch") < batch_id)
-            .groupBy("id").agg(F.max(F.struct(*ORDER)).alias("_applied"))
-        )
-        winners = winners.join(before, "id", "left").where(
-            F.col("_applied").isNull() | (F.struct(*ORDER) > F.col("_applied"))
-        ).drop("_applied")
-    # Materialise the winners: the applied table is read above and rewritten below.
-    checkpoint_root(spark)
-    winners = winners.checkpoint(eager=True)
-    (
-        winners.select("id", *ORDER).withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(applied_path)
-    )
     table.merge(winners, key="id", tag={BATCH_TAG: str(batch_id)})
 
 
 def corrections_stream(
-    spark: SparkSession, landing: str, table: VersionedTable, applied_path: str, set_aside_path: str, checkpoint: str,
+    spark: SparkSession, landing: str, table: VersionedTable, set_aside_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ):
     """Merge every correction available in ``landing`` into ``table``, resuming from ``checkpoint``."""
-    feed = read_landing(spark, landing, CORRECTION_SCHEMA, max_files_per_trigger)
-    writer = feed.writeStream.foreachBatch(lambda b, i: apply_batch(table, b, i, applied_path, set_aside_path))
-    return run_available(writer, checkpoint)
+    feed = read_landing(spark, landing, CORRECTION_SCHEMA, max_files_per_trigger).select(*CORRECTION_SCHEMA.fieldNames())
+    aside = (
+        feed.where(F.col("id").isNull()).writeStream.format("parquet").option("path", set_aside_path)
+        .option("checkpointLocation", checkpoint + "/set_aside").trigger(availableNow=True).start()
+    )
+    writer = latest_changes(feed).writeStream.outputMode("update").foreachBatch(lambda b, i: apply_batch(table, b, i))
+    run_available(writer, checkpoint + "/merge")
+    aside.awaitTermination()
