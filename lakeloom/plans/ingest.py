@@ -70,10 +70,13 @@ def ingest_deliveries(
     of each kind and the rows written.
     """
     first = lines.agg(F.min(F.struct("arrived_at", "file_name")).alias("f")).first()["f"]
-    is_first = (F.col("arrived_at") == F.lit(first["arrived_at"])) & (F.col("file_name") == F.lit(first["file_name"]))
-    bronze = keyed_bronze(lines.where(is_first), now)
-    write_bronze(bronze, bronze_path, replace=True)
-    write_bronze(keyed_bronze(lines.where(~is_first), now), bronze_path, replace=False)
+    if first is None:
+        # No delivery at all: the table is replaced by an empty one.
+        write_bronze(keyed_bronze(lines, now), bronze_path, replace=True)
+    else:
+        is_first = (F.col("arrived_at") == F.lit(first["arrived_at"])) & (F.col("file_name") == F.lit(first["file_name"]))
+        write_bronze(keyed_bronze(lines.where(is_first), now), bronze_path, replace=True)
+        write_bronze(keyed_bronze(lines.where(~is_first), now), bronze_path, replace=False)
     D.quarantine_rows(lines).write.mode("overwrite").parquet(quarantine_path)
     return IngestResult(bronze_path, quarantine_path, D.validation_report(lines))
 

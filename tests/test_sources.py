@@ -145,3 +145,13 @@ def test_text_files_staging_and_stats(spark, tmp_path):
     assert spark.read.parquet(dest).count() == 4
     stats = {r["file_name"]: (r["lines"], r["bytes"]) for r in TX.file_stats(spark, str(src), "*.txt").collect()}
     assert stats == {"a.txt": (3, 14), "b.txt": (1, 7)}
+
+
+def test_ingest_handles_header_only_and_empty_inputs(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up delivery: a file holding only its header.
+    only_header = _lines(spark, [("h.csv", 1, D.HEADER, T0)])
+    I.ingest_deliveries(spark, only_header, root + "/b1", root + "/q1")
+    assert spark.read.schema(I.BRONZE_SCHEMA).parquet(root + "/b1").count() == 0
+    I.ingest_deliveries(spark, _lines(spark, []), root + "/b2", root + "/q2")
+    assert spark.read.schema(I.BRONZE_SCHEMA).parquet(root + "/b2").count() == 0
