@@ -5,9 +5,10 @@ Layout under the table root::
 
     data/_version=N/      rows added by version N, each with a stable _row_id
     removed/_version=N/   (_src_version, _row_id) of rows version N retired
-    log/versions/         one row per version: parent, commit time, operation,
-                          summary, the data and removal partitions it adds, schema
-    log/history/          one row each time a version became current
+    log/versions/         one row per version: sequence number, parent, commit time,
+                          operation, summary, the data and removal partitions it
+                          adds, and its schema (a commit makes its version current)
+    log/history/          one row per rollback (an older version made current)
     log/schema/           the table schema after each schema change
     log/expired/          versions that can no longer be read
 
@@ -46,6 +47,7 @@ SRC_VERSION = "_src_version"
 
 VERSIONS_SCHEMA = T.StructType(
     [
+        T.StructField("seq", T.LongType()),
         T.StructField("version", T.IntegerType()),
         T.StructField("parent", T.IntegerType()),
         T.StructField("committed_at", T.TimestampType()),
@@ -178,8 +180,20 @@ class VersionedTable:
         out["data_versions"], out["removal_versions"] = sorted(set(data)), sorted(set(removals))
         return out
 
-    def _history(self) -> list[T.Row]:
-        return sorted(self._log(self.log_history, HISTORY_SCHEMA), key=lambda r: r["seq"])
+    def _history(self) -> list[dict]:
+        """Every time a version became current: its commit, or a later rollback, in sequence order."""
+        events = [
+            {"seq": r["seq"], "version": r["version"], "made_current_at": r["committed_at"], "reason": "commit"}
+            for r in self._log(self.log_versions, VERSIONS_SCHEMA)
+        ]
+        events += [r.asDict() for r in self._log(self.log_history, HISTORY_SCHEMA)]
+        return sorted(events, key=lambda h: h["seq"])
+
+    def _next_seq(self) -> int:
+        seqs = [r["seq"] for r in self._log(self.log_versions, VERSIONS_SCHEMA)]
+        seqs += [r["seq"] for r in self._log(self.log_history, HISTORY_SCHEMA)]
+        seqs += [r["seq"] for r in self._log(self.log_schema, SCHEMA_LOG_SCHEMA)]
+        return max(seqs, default=0) + 1
 
     def _expired(self) -> set[int]:
         return {r["version"] for r in self._log(self.log_expired, EXPIRED_SCHEMA)}
@@ -190,13 +204,16 @@ class VersionedTable:
             raise VersionNotReadable(f"table {self.root} has no versions")
         return hist[-1]["version"]
 
+    def _schema_events(self) -> list:
+        rows = list(self._log(self.log_schema, SCHEMA_LOG_SCHEMA)) + list(self._log(self.log_versions, VERSIONS_SCHEMA))
+        return sorted(rows, key=lambda r: r["seq"])
+
     def current_schema(self) -> TableSchema:
-        rows = sorted(self._log(self.log_schema, SCHEMA_LOG_SCHEMA), key=lambda r: r["seq"])
-        return TableSchema.from_json(rows[-1]["schema_json"])
+        return TableSchema.from_json(self._schema_events()[-1]["schema_json"])
 
     def _all_physical(self) -> T.StructType:
         seen: dict[str, T.DataType] = {}
-        for r in self._log(self.log_schema, SCHEMA_LOG_SCHEMA):
+        for r in self._schema_events():
             s = TableSchema.from_json(r["schema_json"])
             for c in s.columns:
                 seen.setdefault(c["phys"], s.data_type(c))
@@ -292,16 +309,14 @@ class VersionedTable:
         return int(obs.get.get("n", 0))
 
     def _commit(self, entries: list[dict]) -> None:
-        """Make versions visible: version rows first, then history rows."""
+        """Make versions visible and current with one log write (after their data is written)."""
+        seq0 = self._next_seq()
         vrows = [
-            (e["version"], e["parent"], e["committed_at"], e["operation"], {k: str(v) for k, v in e["summary"].items()},
-             e["data_added"], e["removals_added"], e["resets"], e["schema_json"])
-            for e in entries
+            (seq0 + i, e["version"], e["parent"], e["committed_at"], e["operation"],
+             {k: str(v) for k, v in e["summary"].items()}, e["data_added"], e["removals_added"], e["resets"], e["schema_json"])
+            for i, e in enumerate(entries)
         ]
         self._append_log(self.log_versions, VERSIONS_SCHEMA, vrows)
-        seq0 = max((h["seq"] for h in self._history()), default=0)
-        hrows = [(seq0 + i + 1, e["version"], e["committed_at"], "commit") for i, e in enumerate(entries)]
-        self._append_log(self.log_history, HISTORY_SCHEMA, hrows)
 
     def _entry_dict(self, version: int, parent: int | None, operation: str, summary: dict, adds_data: bool,
                     adds_removals: bool, schema: TableSchema, committed_at: _dt.datetime | None, resets: bool = False) -> dict:
@@ -322,7 +337,6 @@ class VersionedTable:
         obs = Observation(f"create_{uuid.uuid4().hex[:8]}")
         self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), 1)
         n = int(obs.get.get("n", 0))
-        self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
         summary = {"added-records": n, "deleted-records": 0, "total-records": n}
         self._commit([self._entry_dict(1, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
         return 1
@@ -375,8 +389,6 @@ class VersionedTable:
             cond = e if cond is None else cond & e
         tagged = df.join(mapping, cond, "inner").drop(*[f"_batch_{c}" for c in batch_cols])
         self._write_tagged(tagged, schema)
-        if create:
-            self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(1, schema.to_json())])
         entries, total = [], self._total(parent) if parent is not None else 0
         prev = parent["version"] if parent is not None else None
         out_rows = []
@@ -466,14 +478,12 @@ class VersionedTable:
     def rollback(self, version: int, at: _dt.datetime | None = None) -> None:
         """Make ``version`` current again without copying data; later versions stay readable."""
         self._entry(version)
-        seq = max((h["seq"] for h in self._history()), default=0) + 1
-        self._append_log(self.log_history, HISTORY_SCHEMA, [(seq, version, at or _now(), "rollback")])
+        self._append_log(self.log_history, HISTORY_SCHEMA, [(self._next_seq(), version, at or _now(), "rollback")])
 
     # ------------------------------------------------------------------ schema
 
     def _change_schema(self, schema: TableSchema) -> None:
-        seq = max((r["seq"] for r in self._log(self.log_schema, SCHEMA_LOG_SCHEMA)), default=0) + 1
-        self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(seq, schema.to_json())])
+        self._append_log(self.log_schema, SCHEMA_LOG_SCHEMA, [(self._next_seq(), schema.to_json())])
 
     def add_column(self, name: str, data_type: T.DataType | str) -> None:
         """Add a nullable column; no data file is rewritten and existing rows read null."""
