@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 def widen(df: DataFrame, *by: str) -> DataFrame:
     """``df`` spread over the session's parallelism when it has fewer partitions than that.
 
-    With ``by`` the rows are range-partitioned on those columns, so each task
-    gets a contiguous block of keys (few output files per partitioned write).
+    With ``by`` the rows are hash-partitioned on those columns, so all rows of a
+    key land in one task (one output file per key in a partitioned write).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartitionByRange(target, *by) if by else df.repartition(target)
+    return df.repartition(target, *by) if by else df.repartition(target)
