@@ -30,10 +30,12 @@ def utc_wall_time(ts: str | Column, session_tz: str) -> Column:
 
 
 def utc_month(ts: str | Column, session_tz: str) -> Column:
+    """'yyyy-MM' of an instant, taken in UTC."""
     return F.date_format(utc_wall_time(ts, session_tz), "yyyy-MM")
 
 
 def utc_date(ts: str | Column, session_tz: str) -> Column:
+    """Calendar date of an instant, taken in UTC."""
     return F.to_date(utc_wall_time(ts, session_tz))
 
 

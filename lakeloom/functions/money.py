@@ -30,6 +30,7 @@ def line_total(quantity: str | Column = "quantity", unit_price: str | Column = "
 
 
 def margin_decimal(margin: str | Column = "margin_pct") -> Column:
+    """A margin as the exact decimal it prints as."""
     return col_of(margin).cast(MARGIN_TYPE)
 
 
@@ -44,6 +45,7 @@ def cents(c: str | Column) -> Column:
 
 
 def as_double(c: str | Column) -> Column:
+    """Final projection of an exact amount to double."""
     return col_of(c).cast("double")
 
 

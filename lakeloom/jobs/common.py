@@ -8,10 +8,12 @@ from lakeloom.sources.tables import read_table
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales table (Bronze as loaded)."""
     return read_table(spark, data_dir, "sale_rows")
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension as delivered."""
     return read_table(spark, data_dir, "product_dim")
 
 

@@ -30,6 +30,7 @@ NEW_PRICE = Decimal("15.00")
 
 
 def sales_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows with the exact line total as a double, as stored in the versioned table."""
     return sales(spark, data_dir).withColumn("total", as_double(line_total()))
 
 

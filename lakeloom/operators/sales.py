@@ -64,10 +64,12 @@ def sales_by(sales: DataFrame, key: str) -> DataFrame:
 
 
 def sales_by_region(sales: DataFrame) -> DataFrame:
+    """Sales statistics per region, largest revenue first."""
     return sales_by(sales, "region")
 
 
 def sales_by_category(sales: DataFrame) -> DataFrame:
+    """Sales statistics per category, largest revenue first."""
     return sales_by(sales, "category")
 
 
@@ -129,6 +131,7 @@ def revenue_by_category_month(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_month_region(sales: DataFrame) -> DataFrame:
+    """Transactions and revenue per category, month number and region."""
     return (
         sales.groupBy("category", F.month("sale_date").alias("month"), "region")
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum(line_total()).alias("_rev"))

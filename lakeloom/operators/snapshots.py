@@ -28,6 +28,7 @@ def summary_number(key: str, summary: str = "summary") -> Column:
 
 
 def list_snapshots(log: DataFrame) -> DataFrame:
+    """Every snapshot with its record counts read from the summary map."""
     return log.select(
         "table_name", "snapshot_id", "parent_id", "committed_at", "operation",
         summary_number("added-records").alias("added_records"),
@@ -114,6 +115,7 @@ def current_state(log: DataFrame, refs: DataFrame) -> DataFrame:
 
 
 def snapshot_as_of(log: DataFrame, refs: DataFrame, as_of: Column) -> DataFrame:
+    """Per table, the snapshot current at ``as_of`` and its record count."""
     cur = refs_as_of(refs, as_of)
     totals = log.select("snapshot_id", summary_number("total-records").alias("total_records"))
     return cur.join(totals, "snapshot_id", "left").select("table_name", "snapshot_id", "made_current_at", "total_records")
@@ -133,6 +135,7 @@ def rollback_events(log: DataFrame, refs: DataFrame, session_tz: str = "UTC") ->
 
 
 def dangling_parents(log: DataFrame) -> DataFrame:
+    """Snapshots whose parent id is no longer in the log."""
     ids = log.select(F.col("snapshot_id").alias("parent_id"))
     return log.where(F.col("parent_id").isNotNull()).join(ids, "parent_id", "left_anti").select(
         "table_name", "snapshot_id", "parent_id", "committed_at"
@@ -190,6 +193,7 @@ def table_size_month_end(log: DataFrame, refs: DataFrame, session_tz: str = "UTC
 
 
 def commit_activity(log: DataFrame, session_tz: str = "UTC") -> DataFrame:
+    """Commits and records added per table, UTC month and operation."""
     month = F.date_format(utc_wall_time("committed_at", session_tz), "yyyy-MM")
     return log.groupBy("table_name", month.alias("month"), "operation").agg(
         F.count(F.lit(1)).alias("commits"),

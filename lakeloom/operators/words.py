@@ -15,6 +15,7 @@ from lakeloom.operators import sketches
 
 
 def tokens(lines: DataFrame, normalized: bool = True, col: str = "line", strip_chars: str = STRIP_CHARS) -> DataFrame:
+    """One row per token of every line (normalised or raw)."""
     arr = normalized_tokens(col, strip_chars) if normalized else raw_tokens(col)
     return lines.select(F.explode(arr).alias("word"))
 

@@ -18,15 +18,18 @@ def _q(name: str) -> str:
 
 
 def drop_tables(spark: SparkSession, namespace: str, tables: Iterable[str]) -> None:
+    """Drop the named tables of a namespace if they exist (external data stays)."""
     for t in tables:
         spark.sql(f"DROP TABLE IF EXISTS {_q(namespace)}.{_q(t)}")
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
+    """Drop a namespace and anything left in it, if it exists."""
     spark.sql(f"DROP NAMESPACE IF EXISTS {_q(namespace)} CASCADE")
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create a namespace, optionally at an explicit location."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_q(namespace)}{where}")
 

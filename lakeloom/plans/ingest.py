@@ -55,6 +55,7 @@ def keyed_bronze(lines: DataFrame, now: _dt.datetime | None) -> DataFrame:
 
 @dataclass
 class IngestResult:
+    """Where an ingestion run wrote Bronze and the quarantine, and its per-delivery report."""
     bronze_path: str
     quarantine_path: str
     report: DataFrame
@@ -114,6 +115,7 @@ def append_new_deliveries(
 
 @dataclass
 class MedallionPaths:
+    """Locations of the Bronze, quarantine, Silver and Gold tables under one root."""
     root: str
 
     @property

@@ -21,6 +21,7 @@ from lakeloom.sources import sinks
 
 @dataclass
 class LifecycleResult:
+    """The walkthrough's table, version list, first version and schema after the added column."""
     table: VersionedTable
     versions: DataFrame
     first_version: DataFrame
@@ -42,6 +43,7 @@ def sales_lifecycle(
     spark: SparkSession, sales: DataFrame, extra_rows: DataFrame, table_root: str, plain_path: str,
     product: str, new_price, delete_condition: Column,
 ) -> LifecycleResult:
+    """Run the walkthrough: plain rewrite, create, update, no-op delete, add column, append."""
     price = F.lit(new_price).cast("decimal(12,2)")
     match = F.col("product") == F.lit(product)
     # A plain dataset has no row-level update: it is rewritten whole, then swapped in.

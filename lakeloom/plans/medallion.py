@@ -50,6 +50,7 @@ def is_valid_sale() -> Column:
 
 
 def valid_sales(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that pass the Silver cleaning rules."""
     return bronze.where(is_valid_sale())
 
 
@@ -117,6 +118,7 @@ def gold_by_region(gold: DataFrame) -> DataFrame:
 
 
 def gold_by_category(gold: DataFrame) -> DataFrame:
+    """Gold's revenue and profit per category, summed exactly."""
     return (
         gold.groupBy("category")
         .agg(F.sum(cents("revenue")).alias("revenue"), F.sum(cents("profit")).alias("profit"))
@@ -126,6 +128,7 @@ def gold_by_category(gold: DataFrame) -> DataFrame:
 
 
 def gold_monthly_trend(gold: DataFrame) -> DataFrame:
+    """Gold's revenue per year-month, oldest first."""
     return (
         gold.groupBy("year_month")
         .agg(F.sum(cents("revenue")).alias("revenue"))
@@ -140,6 +143,7 @@ def gold_ranking(gold: DataFrame) -> DataFrame:
 
 
 def product_performance(silver: DataFrame) -> DataFrame:
+    """Sales count, revenue and profit per product of Silver."""
     total = line_total()
     return (
         silver.groupBy("product")
@@ -177,6 +181,7 @@ def revenue_by_period(silver: DataFrame, periods: list[tuple[str, str, str]] | N
 
 
 def silver_by_region(silver: DataFrame) -> DataFrame:
+    """Silver revenue to the cent and row count per region."""
     return (
         silver.groupBy("region")
         .agg(F.round(F.sum(line_total()), 2).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
@@ -229,6 +234,7 @@ def added_columns(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @dataclass
 class LayerResult:
+    """Where a layer was written and what its job reported."""
     path: str
     report: dict
 

@@ -32,6 +32,7 @@ def _section(df: DataFrame, section: str, item: Column | None, metrics: dict[str
 
 
 def sales_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
+    """The five report sections as (section, item, metric, value) rows."""
     t = line_total()
     stats = sales.groupingSets([[], ["region"], ["category"]], "region", "category").agg(
         F.grouping_id().alias("_gid"),

@@ -160,6 +160,7 @@ class VersionedTable:
         self._cache.pop(path, None)
 
     def exists(self) -> bool:
+        """Whether the table has committed versions."""
         return sinks.path_exists(self.spark, self.log_versions)
 
     def _versions(self) -> dict[int, T.Row]:
@@ -199,6 +200,7 @@ class VersionedTable:
         return {r["version"] for r in self._log(self.log_expired, EXPIRED_SCHEMA)}
 
     def current_version(self) -> int:
+        """The version made current last (by commit or rollback)."""
         hist = self._history()
         if not hist:
             raise VersionNotReadable(f"table {self.root} has no versions")
@@ -209,6 +211,7 @@ class VersionedTable:
         return sorted(rows, key=lambda r: r["seq"])
 
     def current_schema(self) -> TableSchema:
+        """The table's schema after the latest commit or schema change."""
         return TableSchema.from_json(self._schema_events()[-1]["schema_json"])
 
     def _all_physical(self) -> T.StructType:
@@ -282,6 +285,7 @@ class VersionedTable:
         return max(before, key=lambda h: (h["made_current_at"], h["seq"]))["version"]
 
     def read_as_of(self, when: _dt.datetime) -> DataFrame:
+        """The table as it was at ``when``."""
         return self.read(self.version_as_of(when))
 
     # ------------------------------------------------------------------ writes
@@ -491,9 +495,11 @@ class VersionedTable:
         self._change_schema(self.current_schema().with_column(name, dt))
 
     def rename_column(self, old: str, new: str) -> None:
+        """Rename a column; stored data is untouched."""
         self._change_schema(self.current_schema().renamed(old, new))
 
     def drop_column(self, name: str) -> None:
+        """Hide a column from the current schema; stored data is untouched."""
         self._change_schema(self.current_schema().without(name))
 
     # ------------------------------------------------------------------ maintenance

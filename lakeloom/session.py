@@ -57,4 +57,5 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session's time zone (UTC when unset)."""
     return spark.conf.get("spark.sql.session.timeZone") or "UTC"

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write a dataset, overwriting by default."""
     df.write.mode(mode).parquet(path)
     return path
 
@@ -54,11 +55,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a path on its file system; fails loudly when the rename does not happen."""
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
     if not fs.rename(jsrc, jdst):
@@ -66,6 +69,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
 

@@ -30,6 +30,7 @@ def load_counts(loads: DataFrame, session_tz: str, late_days: int = LATE_DAYS) -
 
 
 def audit_batch(batch: DataFrame, batch_id: int, audit_path: str, session_tz: str) -> None:
+    """Write one micro-batch's per-load counts into its own partition (rewritten on replay)."""
     (
         load_counts(batch, session_tz).withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(audit_path)
@@ -37,12 +38,14 @@ def audit_batch(batch: DataFrame, batch_id: int, audit_path: str, session_tz: st
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """Per-load counts summed over all micro-batches."""
     return spark.read.parquet(audit_path).groupBy("source_file", "ingestion_ts").agg(
         *[F.sum(c).cast("long").alias(c) for c in ["row_count", "late_rows", "future_rows", "undated_rows"]]
     )
 
 
 def audit_stream(spark: SparkSession, landing: str, audit_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Audit every load available in ``landing``, resuming from ``checkpoint``."""
     tz = session_time_zone(spark)
     loads = read_landing(spark, landing, BRONZE_SCHEMA, max_files_per_trigger).select(*BRONZE_SCHEMA.fieldNames())
     writer = loads.writeStream.foreachBatch(lambda b, i: audit_batch(b, i, audit_path, tz))

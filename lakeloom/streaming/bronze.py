@@ -17,6 +17,7 @@ from lakeloom.streaming.sources import read_landing, run_available
 
 
 def ingest_batch(batch: DataFrame, bronze_path: str, quarantine_path: str) -> None:
+    """Parse one micro-batch of delivery lines into Bronze and the quarantine."""
     lines = batch.select(*DELIVERY_SCHEMA.fieldNames())
     I.write_bronze(I.keyed_bronze(lines, None), bronze_path, replace=False)
     (

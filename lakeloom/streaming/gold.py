@@ -35,6 +35,7 @@ def gold_state(bronze_stream: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def publish_gold(state: DataFrame, gold_path: str) -> None:
+    """Overwrite the Gold table with the complete, updated aggregate."""
     gold = state.select(
         "region", "category", "year", "month", year_month_of("year", "month").alias("year_month"),
         as_double("_revenue").alias("revenue"), as_double("_profit").alias("profit"), "transactions",

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a landing folder of Parquet files with an explicit schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

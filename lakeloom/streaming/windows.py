@@ -24,6 +24,7 @@ from lakeloom.streaming.sources import read_landing
 
 
 def weekly_revenue(loads: DataFrame, dim: DataFrame, delay: str = "28 days", session_tz: str = "UTC") -> DataFrame:
+    """Streaming weekly Silver revenue per sale-date week, closed by the watermark."""
     dated = M.valid_sales(loads).where(F.col("sale_date") <= utc_date("ingestion_ts", session_tz))
     silver = enrich(dated, dim, on="product", columns=("supplier", "margin_pct"))
     events = silver.select(F.col("sale_date").cast("timestamp").alias("event_time"), line_total().alias("_total"))

@@ -16,10 +16,12 @@ from lakeloom.streaming.sources import read_landing, run_available
 
 
 def publish_counts(counts: DataFrame, out_path: str) -> None:
+    """Overwrite the published counts with the complete, updated word counts."""
     counts.write.mode("overwrite").parquet(out_path)
 
 
 def word_count_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Count every text file available in ``landing``, resuming from ``checkpoint``."""
     lines = read_landing(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     counts = tokens(lines, True).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, _i: publish_counts(b, out_path))
