@@ -27,14 +27,16 @@ def weekly_revenue(loads: DataFrame, dim: DataFrame, delay: str = "28 days", ses
     """Streaming weekly Silver revenue per sale-date week, closed by the watermark."""
     dated = M.valid_sales(loads).where(F.col("sale_date") <= utc_date("ingestion_ts", session_tz))
     silver = enrich(dated, dim, on="product", columns=("supplier", "margin_pct"))
-    events = silver.select(F.col("sale_date").cast("timestamp").alias("event_time"), line_total().alias("_total"))
+    # Event time is UTC midnight of the sale date, whatever the session time zone.
+    midnight = F.to_timestamp(F.concat(F.col("sale_date").cast("string"), F.lit("T00:00:00Z")))
+    events = silver.select(midnight.alias("event_time"), line_total().alias("_total"))
     weekly = (
         events.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("week"))
         .agg(F.sum("_total").alias("_revenue"), F.count(F.lit(1)).alias("sales"))
     )
     return weekly.select(
-        F.to_date(F.col("week.start")).alias("week_start"), F.to_date(F.col("week.end")).alias("week_end"),
+        utc_date(F.col("week.start"), session_tz).alias("week_start"), utc_date(F.col("week.end"), session_tz).alias("week_end"),
         as_double("_revenue").alias("revenue"), "sales",
     )
 
