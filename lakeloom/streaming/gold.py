@@ -52,4 +52,4 @@ def gold_stream(
     loads = read_landing(spark, landing, BRONZE_SCHEMA, max_files_per_trigger).select(*BRONZE_SCHEMA.fieldNames())
     state = gold_state(loads, dim)
     writer = state.writeStream.outputMode("complete").foreachBatch(lambda b, _id: publish_gold(b, gold_path))
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, spark)

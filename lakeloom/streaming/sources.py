@@ -20,8 +20,25 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_fi
     return reader.parquet(landing)
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a writeStream builder that processes everything available now, then stops; waits for it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None):
+    """Start a writeStream builder that processes everything available now, then stops; waits for it.
+
+    With ``spark`` given, a stateful query is started with at most twice the
+    session's cores as state partitions (never more than the session's shuffle
+    setting).  A stream keeps the partition count it first started with, and
+    runs on a copy of the session taken at start, so the session's own setting is
+    restored right after the start.
+    """
+    if spark is None:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        cap = 2 * spark.sparkContext.defaultParallelism
+        spark.conf.set(key, str(min(int(before), cap)))
+        try:
+            q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(key, before)
     q.awaitTermination()
     return q

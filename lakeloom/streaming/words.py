@@ -25,4 +25,4 @@ def word_count_stream(spark: SparkSession, landing: str, out_path: str, checkpoi
     lines = read_landing(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     counts = tokens(lines, True).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, _i: publish_counts(b, out_path))
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, spark)
