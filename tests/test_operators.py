@@ -122,3 +122,33 @@ def test_row_transforms(spark):
     assert [r["id"] for r in TR.preview(df, 1, [F.desc("id")]).collect()] == [2]
     stamped = TR.with_audit_columns(df, "ingestion_ts", "x.csv", _dt.datetime(2024, 1, 1)).first()
     assert stamped["source_file"] == "x.csv" and stamped["ingestion_ts"] == _dt.datetime(2024, 1, 1)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from lakeloom.sources.tables import BRONZE_SCHEMA as _BRONZE
+
+SALE_ROWS = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 50)),
+        st.sampled_from([_dt.date(2023, 12, 31), _dt.date(2024, 1, 1), _dt.date(2024, 2, 29), None]),
+        st.sampled_from(["A", "B", "a ", None]),
+        st.sampled_from(["c1", None]),
+        st.one_of(st.none(), st.integers(-1, 5)),
+        st.one_of(st.none(), st.decimals(min_value=-1, max_value=999, places=2, allow_nan=False)),
+        st.sampled_from(["N", "S", None]),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=SALE_ROWS)
+def test_gold_always_reconciles_with_silver(spark, rows):
+    # Made-up sales rows, generated for the test.
+    bronze = spark.createDataFrame([(*r, "f.csv", TS) for r in rows], _BRONZE)
+    dim = spark.createDataFrame([("A", "X", "s1", 0.33), ("B", "Y", "s2", 14.0), ("B", "Y", "s3", None)], PRODUCT_DIM_SCHEMA)
+    silver = M.silver_frame(bronze, dim)
+    result = M.reconcile_layers(silver, M.gold_frame(silver)).collect()
+    assert all(r["matches"] for r in result)

@@ -37,3 +37,27 @@ def test_word_count_runs_without_python(spark, data_root):
     for df in (text.top_words(spark, f"{data_root}/sf0.001"), sales.sales_by_region(spark, f"{data_root}/sf0.001")):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_aggregates_combine_before_the_shuffle(spark, data_root):
+    plan = _plan(sales.sales_by_region(spark, f"{data_root}/sf0.001"))
+    assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_global_top_k_is_a_per_task_top_k(spark, data_root):
+    df = sales.top_sales(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "TakeOrderedAndProject" in _plan(df)
+
+
+def test_version_reads_prune_partitions(spark, tmp_path):
+    from lakeloom.plans.versioned import VersionedTable
+
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    t.create(spark.createDataFrame([(1, "a")], "id long, s string"))
+    t.append(spark.createDataFrame([(2, "b")], "id long, s string"))
+    plan = _plan(t.read(1))
+    import re
+
+    assert re.search(r"PartitionFilters: \[isnotnull\(_version#\d+\), \(_version#\d+ = 1\)\]", plan)
+    assert [r["id"] for r in t.read(1).collect()] == [1]
