@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.calendar import year_month
+from lakeloom.functions.calendar import utc_date, year_month
 from lakeloom.functions.money import as_double, line_profit, line_total
 from lakeloom.jobs.common import SILVER_CTE_SQL, product_dim, sales
 from lakeloom.jobs.medallion import _DELIVERY_PARSE_SQL
 from lakeloom.plans import medallion as M
+from lakeloom.plans.versioned import latest_change_per_key
+from lakeloom.session import session_time_zone
 from lakeloom.sources import delivery as D
 from lakeloom.sources.tables import read_table
 
@@ -139,10 +141,6 @@ WHERE d.margin_pct > 1
 
 def superseded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of change: corrections, those overridden by a newer change for the same id, and those without an id."""
-    from lakeloom.functions.calendar import utc_date
-    from lakeloom.plans.versioned import latest_change_per_key
-    from lakeloom.session import session_time_zone
-
     feed = read_table(spark, data_dir, "sale_corrections")
     winners = latest_change_per_key(feed.select("id", "changed_at", "correction_id"), "id", ["changed_at", "correction_id"])
     tagged = feed.join(winners.select("id", F.col("correction_id").alias("_winner")), "id", "left")
