@@ -68,6 +68,9 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 SCHEMA_LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("schema_json", T.StringType())])
+REMOVED_SCHEMA = T.StructType(
+    [T.StructField(SRC_VERSION, T.IntegerType()), T.StructField(ROW_ID, T.LongType()), T.StructField(VERSION, T.IntegerType())]
+)
 EXPIRED_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("expired_at", T.TimestampType())])
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -247,17 +250,18 @@ class VersionedTable:
         physical = self._all_physical()
         if not sinks.path_exists(self.spark, self.data) or not entry["data_versions"]:
             return self.spark.createDataFrame([], physical)
-        rows = self.spark.read.schema(physical).parquet(self.data).where(F.col(VERSION).isin(list(entry["data_versions"])))
+        # Only the partition folders of this version's lineage are listed, never the whole table.
+        rows = self._read_parts(self.data, entry["data_versions"], physical)
         removals = list(entry["removal_versions"] or [])
-        if removals and sinks.path_exists(self.spark, self.removed):
-            gone = (
-                self.spark.read.parquet(self.removed)
-                .where(F.col(VERSION).isin(removals))
-                .select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
-            )
+        if removals:
+            gone = self._read_parts(self.removed, removals, REMOVED_SCHEMA).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
             rows = rows.join(gone, [VERSION, ROW_ID], "left_anti")
         return rows
 
+    def _read_parts(self, base: str, versions, schema: T.StructType) -> DataFrame:
+        paths = [f"{base}/{VERSION}={v}" for v in versions]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
     def _logical(self, physical: DataFrame, schema: TableSchema, keep_ids: bool = False) -> DataFrame:
         cols = [F.col(c["phys"]).alias(c["name"]) for c in schema.columns]
         if keep_ids:

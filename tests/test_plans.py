@@ -50,14 +50,13 @@ def test_global_top_k_is_a_per_task_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in _plan(df)
 
 
-def test_version_reads_prune_partitions(spark, tmp_path):
+def test_version_reads_list_only_their_partitions(spark, tmp_path):
     from lakeloom.plans.versioned import VersionedTable
 
     t = VersionedTable(spark, str(tmp_path / "t"))
     t.create(spark.createDataFrame([(1, "a")], "id long, s string"))
     t.append(spark.createDataFrame([(2, "b")], "id long, s string"))
     plan = _plan(t.read(1))
-    import re
-
-    assert re.search(r"PartitionFilters: \[isnotnull\(_version#\d+\), \(_version#\d+ = 1\)\]", plan)
+    assert "_version=1" in plan and "_version=2" not in plan
     assert [r["id"] for r in t.read(1).collect()] == [1]
+    assert sorted(r["id"] for r in t.read().collect()) == [1, 2]
