@@ -56,7 +56,7 @@ def test_version_reads_list_only_their_partitions(spark, tmp_path):
     t = VersionedTable(spark, str(tmp_path / "t"))
     t.create(spark.createDataFrame([(1, "a")], "id long, s string"))
     t.append(spark.createDataFrame([(2, "b")], "id long, s string"))
-    plan = _plan(t.read(1))
-    assert "_version=1" in plan and "_version=2" not in plan
+    files = t.read(1).inputFiles()
+    assert files and all("/_version=1/" in f for f in files)
     assert [r["id"] for r in t.read(1).collect()] == [1]
     assert sorted(r["id"] for r in t.read().collect()) == [1, 2]
