@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -155,3 +156,23 @@ def test_ingest_handles_header_only_and_empty_inputs(spark, tmp_path):
     assert spark.read.schema(I.BRONZE_SCHEMA).parquet(root + "/b1").count() == 0
     I.ingest_deliveries(spark, _lines(spark, []), root + "/b2", root + "/q2")
     assert spark.read.schema(I.BRONZE_SCHEMA).parquet(root + "/b2").count() == 0
+
+
+def test_medallion_reruns_and_restarts_give_the_same_gold(spark, data_root, tmp_path):
+    from lakeloom.sources.tables import read_table
+
+    d = f"{data_root}/sf0.001"
+    lines, dim = read_table(spark, d, "delivery_lines"), read_table(spark, d, "product_dim")
+    root = str(tmp_path / "lake")
+
+    def gold_rows():
+        return Counter(tuple(r) for r in spark.read.parquet(root + "/gold").drop("gold_ts").collect())
+
+    report = I.run_medallion(spark, lines, dim, root)
+    first = gold_rows()
+    assert first and report["raw_rows"] == report["valid_rows"] + report["dropped_rows"]
+    bronze_rows = I.read_bronze(spark, root + "/bronze").count()
+    for start in ("bronze", "silver", "gold"):
+        I.run_medallion(spark, lines, dim, root, start=start)
+        assert gold_rows() == first
+    assert I.read_bronze(spark, root + "/bronze").count() == bronze_rows
