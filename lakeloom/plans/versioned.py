@@ -162,6 +162,10 @@ class VersionedTable:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
         self._cache.pop(path, None)
 
+    def commit_tags(self, key: str) -> set[str]:
+        """Values of summary entry ``key`` over all committed versions (e.g. stream batch ids)."""
+        return {e["summary"].get(key) for e in self._versions().values()} - {None}
+
     def exists(self) -> bool:
         """Whether the table has committed versions."""
         return sinks.path_exists(self.spark, self.log_versions)
@@ -278,8 +282,13 @@ class VersionedTable:
             schema = TableSchema.from_json(entry["schema_json"])
         return self._logical(self._physical_rows(entry), schema)
 
-    def version_as_of(self, when: _dt.datetime) -> int:
-        """The version that was current at ``when`` (history includes rollbacks)."""
+    def version_as_of(self, when: _dt.datetime | _dt.timedelta) -> int:
+        """The version that was current at ``when`` (history includes rollbacks).
+
+        A ``timedelta`` means that long before now, as in "an hour ago".
+        """
+        if isinstance(when, _dt.timedelta):
+            when = _now() - when
         if when.tzinfo is not None:
             # Collected timestamps are naive local wall times of this Python process.
             when = when.astimezone().replace(tzinfo=None)
@@ -288,7 +297,7 @@ class VersionedTable:
             raise VersionNotReadable(f"{when} is before the table was created")
         return max(before, key=lambda h: (h["made_current_at"], h["seq"]))["version"]
 
-    def read_as_of(self, when: _dt.datetime) -> DataFrame:
+    def read_as_of(self, when: _dt.datetime | _dt.timedelta) -> DataFrame:
         """The table as it was at ``when``."""
         return self.read(self.version_as_of(when))
 
@@ -523,9 +532,11 @@ class VersionedTable:
         self._commit([self._entry_dict(version, parent["version"], "replace", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
-    def expire(self, retain_last: int = 1, at: _dt.datetime | None = None) -> list[int]:
+    def expire(self, retain_last: int = 1, older_than: _dt.datetime | None = None, at: _dt.datetime | None = None) -> list[int]:
         """Expire all but the ``retain_last`` newest versions (the current one always stays).
 
+        With ``older_than``, only versions committed before that instant expire.
+
         Data partitions no retained version uses are deleted, and partitions that
         still hold rows every retained version has removed are rewritten without
         them, so no data file keeps an erased row.  Only ``_version=N`` partitions
@@ -536,6 +547,9 @@ class VersionedTable:
         expired_before = self._expired()
         live = sorted(v for v in versions if v not in expired_before)
         keep = set(live[-retain_last:]) | {self.current_version()}
+        if older_than is not None:
+            cutoff = older_than.astimezone().replace(tzinfo=None) if older_than.tzinfo else older_than
+            keep |= {v for v in live if versions[v]["committed_at"] >= cutoff}
         to_expire = [v for v in live if v not in keep]
         kept_entries = [self._resolved(v) for v in keep]
         needed = sorted({p for e in kept_entries for p in e["data_versions"]})
@@ -579,7 +593,7 @@ class VersionedTable:
             self._append_log(self.log_expired, EXPIRED_SCHEMA, [(v, at or _now()) for v in to_expire])
         return to_expire
 
-    def diff(self, old: int, new: int) -> DataFrame:
+    def diff(self, old: int, new: int, where: Column | None = None) -> DataFrame:
         """Rows that differ between two versions as multisets, labelled 'removed' or 'added'.
 
         When ``new`` descends from ``old`` only the rows the versions between them
@@ -610,6 +624,8 @@ class VersionedTable:
         else:
             added_rows = self.read(new).select(*names)
             removed_rows = self.read(old).select(*names)
+        if where is not None:
+            added_rows, removed_rows = added_rows.where(where), removed_rows.where(where)
         gone = removed_rows.exceptAll(added_rows).select(F.lit("removed").alias("side"), *names)
         came = added_rows.exceptAll(removed_rows).select(F.lit("added").alias("side"), *names)
         return gone.unionByName(came)

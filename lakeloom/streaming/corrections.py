@@ -34,8 +34,7 @@ def latest_changes(feed: DataFrame) -> DataFrame:
 
 def apply_batch(table: VersionedTable, winners: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch's winners as a table version, unless that batch is already committed."""
-    committed = {e["summary"].get(BATCH_TAG) for e in table._versions().values()}
-    if str(batch_id) in committed:
+    if str(batch_id) in table.commit_tags(BATCH_TAG):
         return
     table.merge(winners, key="id", tag={BATCH_TAG: str(batch_id)})
 
