@@ -607,20 +607,26 @@ class VersionedTable:
             n["removal_versions"] or []
         )
         if descends:
+            # Only touched partitions are read: those added since ``old``, and the
+            # source partitions of the rows retired since ``old``.
+            physical = self._all_physical()
             new_parts = sorted(set(n["data_versions"]) - set(o["data_versions"]))
             new_removals = sorted(set(n["removal_versions"] or []) - set(o["removal_versions"] or []))
-            visible_new = self._physical_rows(n)
-            added = visible_new.where(F.col(VERSION).isin(new_parts)) if new_parts else visible_new.limit(0)
-            if new_removals:
-                retired = (
-                    self.spark.read.parquet(self.removed).where(F.col(VERSION).isin(new_removals))
-                    .select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
-                )
-                removed = self._physical_rows(o).join(retired, [VERSION, ROW_ID], "left_semi")
-            else:
-                removed = self._physical_rows(o).limit(0)
-            added_rows = self._logical(added, schema)
-            removed_rows = self._logical(removed, schema)
+            retired = (
+                self._read_parts(self.removed, new_removals, REMOVED_SCHEMA).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
+                if new_removals else None
+            )
+            added = self._read_parts(self.data, new_parts, physical) if new_parts else None
+            if added is not None and retired is not None:
+                added = added.join(retired, [VERSION, ROW_ID], "left_anti")
+            removed = None
+            if retired is not None:
+                sources = {r[0] for r in retired.select(VERSION).distinct().collect()} & set(o["data_versions"])
+                if sources:
+                    removed = self._read_parts(self.data, sorted(sources), physical).join(retired, [VERSION, ROW_ID], "left_semi")
+            empty = self.spark.createDataFrame([], physical)
+            added_rows = self._logical(added if added is not None else empty, schema)
+            removed_rows = self._logical(removed if removed is not None else empty, schema)
         else:
             added_rows = self.read(new).select(*names)
             removed_rows = self.read(old).select(*names)
