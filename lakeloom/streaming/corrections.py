@@ -50,5 +50,9 @@ def corrections_stream(
         .option("checkpointLocation", checkpoint + "/set_aside").trigger(availableNow=True).start()
     )
     writer = latest_changes(feed).writeStream.outputMode("update").foreachBatch(lambda b, i: apply_batch(table, b, i))
-    run_available(writer, checkpoint + "/merge", spark)
+    try:
+        run_available(writer, checkpoint + "/merge", spark)
+    except Exception:
+        aside.stop()
+        raise
     aside.awaitTermination()
