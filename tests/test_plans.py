@@ -60,3 +60,15 @@ def test_version_reads_list_only_their_partitions(spark, tmp_path):
     assert files and all("/_version=1/" in f for f in files)
     assert [r["id"] for r in t.read(1).collect()] == [1]
     assert sorted(r["id"] for r in t.read().collect()) == [1, 2]
+
+
+def test_sales_dataset_serves_pruned_and_filtered_reads(spark, data_root):
+    from lakeloom.sources.sinks import read_parquet
+
+    df = sales.sales_to_parquet_with_total(spark, f"{data_root}/sf0.001")
+    path = df.inputFiles()[0].rsplit("/", 1)[0]
+    pruned = read_parquet(spark, path, columns=["region", "total"], where=F.col("total") > 100.0)
+    plan = _plan(pruned)
+    assert "ReadSchema: struct<region:string,total:double>" in plan
+    assert "GreaterThan(total,100.0)" in plan
+    assert pruned.count() == df.where(F.col("total") > 100.0).count()
