@@ -190,7 +190,10 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     heads = rows.join(classes.select(*key, F.col("class").alias("id")), [*key, "id"], "left_semi")
     banded = heads.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("to"), F.max("id").alias("last")).where("last > to")
-    near = connected(banded.join(shared, "band").where("id > to").select(F.col("id").alias("a"), F.col("to").alias("b")))
+    # Members of one neighbourhood share most of their bands' first ids: linking these once keeps the link table short.
+    firsts = banded.join(shared, "band").where("id > to").groupBy("id").agg(F.array_sort(F.collect_set("to")).alias("firsts"))
+    chains = firsts.select(F.get("firsts", F.lit(0)).alias("a"), F.explode(F.array_append("firsts", F.col("id"))).alias("b"))
+    near = connected(chains.distinct())
 
     links = stored(_confirmed_links(docs, near, shingle, percent), "links")
     joined = connected(links).withColumnRenamed("id", "class")
