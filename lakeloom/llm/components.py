@@ -11,16 +11,30 @@ from lakeloom.llm.storage import stored
 def connected(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is its smallest id.
 
-    Each round takes the smallest label among the neighbours and then the label
-    of that label, so long chains close in a logarithmic number of rounds.
+    Each round hangs every id below its smallest neighbour, merges each tree into
+    its root and keeps only the links between different roots.  At least half of
+    the linked ids go in a round, so few rounds and ever fewer links remain.
     """
-    ways = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels = stored(ways.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")).select("id", F.least("id", "low").alias("component")), "labels")
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
+    while not links.isEmpty():
+        roots = _roots(links)
+        merged = roots.select(F.col("id").alias("component"), "root")
+        fresh = roots.join(labels.select("id"), "id", "left_anti").select("id", F.col("root").alias("component"))
+        labels = labels.join(merged, "component", "left").select("id", F.coalesce("root", "component").alias("component"))
+        labels = stored(labels.union(fresh), "labels")
+        links = links.join(roots.select(F.col("id").alias("a"), F.col("root").alias("root_a")), "a")
+        links = links.join(roots.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b").where("root_a <> root_b")
+        links = stored(links.select(F.greatest("root_a", "root_b").alias("a"), F.least("root_a", "root_b").alias("b")).distinct(), "links")
+    return labels
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """(id, root): where the smallest neighbours lead, one after another."""
+    ways = links.select("a", "b").union(links.select("b", "a"))
+    up = stored(ways.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")).select("id", F.least("id", "low").alias("root")), "roots")
     while True:
-        low = ways.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("low"))
-        near = labels.join(low, "id").select("id", F.col("component").alias("before"), F.least("component", "low").alias("near"))
-        far = labels.select(F.col("id").alias("near"), F.col("component").alias("far"))
-        near = near.join(far, "near").select("id", F.least("near", "far").alias("component"), "before")
-        labels = stored(near.select("id", "component", (F.col("component") < F.col("before")).alias("moved")), "labels")
-        if labels.where("moved").isEmpty():
-            return labels.select("id", "component")
+        above = up.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        up = stored(up.join(above, "root").select("id", F.col("next").alias("root"), (F.col("next") < F.col("root")).alias("moved")), "roots")
+        if up.where("moved").isEmpty():
+            return up.select("id", "root")
