@@ -25,6 +25,8 @@ from lakeloom.operators.joins import broadcast_if_small
 BLOCKS = 1024
 #: Documents of a block, unless a source has more than fill ``BLOCKS`` of them.
 BLOCK_DOCUMENTS = 64
+#: Words that one task shuffles, about 50 MB of text.
+PART_WORDS = 8_000_000
 
 
 def share_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], total: float, most: float) -> dict[str | None, float]:
@@ -141,7 +143,14 @@ def plan_mix(
 
 
 def draw_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
-    """The mix itself: a row for each copy of a document, with its ``shard``, shuffled within shards."""
+    """The mix itself: a row for each copy of a document, with its ``shard``, shuffled within shards.
+
+    A shard of more than ``PART_WORDS`` words is dealt at random to several tasks,
+    each of which shuffles its part.
+    """
+    words, shards = plan.agg(F.sum(F.col("size") * F.size("shards")), F.max(F.array_max("shards"))).first()
+    parts = 1 + (words or 0) // (PART_WORDS * ((shards or 0) + 1))
     taken = plan.where(F.size("shards") > 0).select(F.col(id_column).alias("_id"), F.col("shards").alias("_shards")).dropDuplicates(["_id"])
     rows = docs.drop("shard").join(taken, docs[id_column] == taken["_id"]).select("*", F.posexplode("_shards").alias("_copy", "shard"))
-    return rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64("_id", "_copy", F.lit(seed))).drop("_id", "_shards", "_copy")
+    rows = rows.withColumn("_order", F.xxhash64("_id", "_copy", F.lit(seed))).withColumn("_part", F.pmod("_order", F.lit(parts)))
+    return rows.repartition("shard", "_part").sortWithinPartitions("shard", "_part", "_order").drop("_id", "_shards", "_copy", "_order", "_part")
