@@ -111,7 +111,7 @@ def margin_unit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(line_profit(t, "margin_pct")).alias("_stored"),
         F.sum(as_fraction).alias("_fraction"),
     )
-    d, i = dim.select("product", "supplier", "margin_pct").alias("d"), impact.alias("i")
+    d, i = dim.select("product", "supplier", "margin_pct").distinct().alias("d"), impact.alias("i")
     on = (
         (F.col("d.product") == F.col("i.product")) & F.col("d.supplier").eqNullSafe(F.col("i.supplier"))
         & (F.col("d.margin_pct") == F.col("i.margin_pct"))
@@ -133,7 +133,7 @@ imp AS (
 )
 SELECT d.product, d.supplier, d.margin_pct, COALESCE(imp.n, 0) AS sales_rows,
        CAST(imp.stored AS DOUBLE) AS profit_as_stored, CAST(imp.fraction AS DOUBLE) AS profit_as_fraction
-FROM product_dim d LEFT JOIN imp ON imp.product = d.product AND imp.supplier IS NOT DISTINCT FROM d.supplier
+FROM (SELECT DISTINCT product, supplier, margin_pct FROM product_dim) d LEFT JOIN imp ON imp.product = d.product AND imp.supplier IS NOT DISTINCT FROM d.supplier
                                AND imp.margin_pct = d.margin_pct
 WHERE d.margin_pct > 1
 """

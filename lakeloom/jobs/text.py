@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import words as W
-from lakeloom.operators.parallelism import widen
 from lakeloom.session import work_dir
 from lakeloom.sources import text as TX
 from lakeloom.sources.tables import read_table
@@ -16,15 +15,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
 
 
-def _token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus lines spread over the session's cores when the input is under-split (tokenizing is CPU-bound)."""
-    return widen(_lines(spark, data_dir))
-
-
 def word_count_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw whitespace-token counts written as word-tab-count text; returns the written counts."""
     out = work_dir(spark, "word_count_raw") + "/counts"
-    TX.write_counts_text(W.word_count_raw(_token_lines(spark, data_dir)), out, mode="error")
+    TX.write_counts_text(W.word_count_raw(_lines(spark, data_dir)), out, mode="error")
     return TX.read_counts_text(spark, out).orderBy("word")
 
 
@@ -37,10 +31,12 @@ SELECT word, COUNT(*) AS occurrences FROM (
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised word counts written as word-tab-count text; returns the written counts."""
+    """Normalised word counts written as word-tab-count text; shows the 30 top words and returns the written counts."""
     out = work_dir(spark, "word_count") + "/counts"
-    TX.write_counts_text(W.word_count(_token_lines(spark, data_dir)), out, mode="error")
-    return TX.read_counts_text(spark, out).orderBy(F.desc("occurrences"), "word")
+    TX.write_counts_text(W.word_count(_lines(spark, data_dir)), out, mode="error")
+    counts = TX.read_counts_text(spark, out).orderBy(F.desc("occurrences"), "word")
+    counts.show(30, truncate=False)
+    return counts
 
 
 # DuckDB reference: lower-case, split on Unicode whitespace, strip outer punctuation.
@@ -59,7 +55,7 @@ ORDER BY occurrences DESC, word
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The n most frequent normalised words."""
-    return W.top_words(W.word_count(_token_lines(spark, data_dir)), n)
+    return W.top_words(W.word_count(_lines(spark, data_dir)), n)
 
 
 TOP_WORDS_SQL = f"""
@@ -72,7 +68,7 @@ FROM c ORDER BY occurrences DESC, word LIMIT 30
 def compare_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words whose raw and normalised counts differ, read back from both written outputs."""
     root = work_dir(spark, "compare_word_counts")
-    lines = _token_lines(spark, data_dir)
+    lines = _lines(spark, data_dir)
     TX.write_counts_text(W.word_count_raw(lines), root + "/raw")
     TX.write_counts_text(W.word_count(lines), root + "/normalized")
     return W.compare_counts(TX.read_counts_text(spark, root + "/raw"), TX.read_counts_text(spark, root + "/normalized"))
@@ -93,7 +89,7 @@ WHERE COALESCE(r.n, 0) <> COALESCE(z.n, 0)
 def read_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised word count as text and read it back into a table."""
     out = work_dir(spark, "read_counts_text") + "/counts"
-    TX.write_counts_text(W.word_count(_token_lines(spark, data_dir)), out)
+    TX.write_counts_text(W.word_count(_lines(spark, data_dir)), out)
     return TX.read_counts_text(spark, out)
 
 
@@ -126,4 +122,4 @@ SELECT file_name, COUNT(*) AS lines, CAST(SUM(strlen(line) + 1) AS BIGINT) AS by
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent normalised words and estimated counts from one bounded-memory pass."""
-    return W.approx_top_words(_token_lines(spark, data_dir))
+    return W.approx_top_words(_lines(spark, data_dir))

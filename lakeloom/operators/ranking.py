@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.money import as_double, line_total
-from lakeloom.operators.parallelism import widen
 
 SALE_OUTPUT = ["id", "sale_date", "product", "category", "quantity", "unit_price", "region"]
 
@@ -38,7 +37,7 @@ def top_sales_per_region(sales: DataFrame, n: int = 3) -> DataFrame:
         F.desc("_total"), F.asc_nulls_last("id"), F.asc_nulls_last("sale_date"), F.asc_nulls_last("product"),
         F.asc_nulls_last("source_file"), F.asc_nulls_last("ingestion_ts"),
     )
-    priced = widen(sales.withColumn("_total", t).where(F.col("_total").isNotNull()))
+    priced = sales.withColumn("_total", t).where(F.col("_total").isNotNull())
     ranked = priced.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select(
         "region", F.col("rank").cast("int").alias("rank"), "id", "product", "quantity", "unit_price",

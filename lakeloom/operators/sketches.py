@@ -1,18 +1,11 @@
-"""Bounded-memory estimates: distinct counts, quantiles, heavy hitters and samples.
+"""Bounded-memory estimates: distinct counts, quantiles and samples.
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``),
-* quantiles use Spark's percentile sketch (``percentile_approx``),
-* heavy hitters use mergeable Misra-Gries summaries: each task keeps at most k
-  counters, the summaries are merged by an ordinary aggregate, and the merge
-  trims back to k counters.  The under-count of any word is at most N / (k + 1).
+* quantiles use Spark's percentile sketch (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,38 +31,3 @@ def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int = 17,
     if fractions:
         return df.sampleBy(key, fractions, seed)
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
-def heavy_hitters(tokens: DataFrame, col: str, k: int) -> DataFrame:
-    """Misra-Gries summary of column ``col`` as rows (item, cnt).
-
-    Each task folds its Arrow batches into at most k counters, so it never holds
-    more than k counters plus one batch, and also emits one row with a null item
-    holding its token count.  The task summaries are summed per item by an
-    ordinary aggregate; the sum under-counts any item by at most N/(k+1) in
-    total, and the null-item row holds N.
-    """
-    # Self-contained so that it ships to Python workers by value.
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            values = pdf[col]
-            seen += int(values.notna().sum())
-            merged = carried.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                # Misra-Gries trim: subtract the (k+1)-th largest counter, keep positives.
-                merged = merged - merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > 0]
-            carried = merged
-        items = list(carried.index.astype(object)) + [None]
-        counts = list(carried.values.astype("int64")) + [seen]
-        yield pd.DataFrame({"item": pd.Series(items, dtype=object), "cnt": pd.Series(counts, dtype="int64")})
-
-    partial = tokens.select(col).mapInPandas(summarise, "item string, cnt long")
-    return partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-
-
-def counters_for_error(relative_error: float) -> int:
-    """Counters needed so that the under-count stays below ``relative_error`` x N."""
-    return int(math.ceil(1.0 / relative_error))

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from lakeloom.functions.calendar import utc_wall_time
 from lakeloom.operators.ordering import latest_before
 
-MAX_LIFT_ROUNDS = 64
-
 
 def summary_number(key: str, summary: str = "summary") -> Column:
     """A summary value read as a whole number; null when missing or not a number."""
@@ -66,7 +64,7 @@ def current_ancestors(log: DataFrame, current: DataFrame) -> DataFrame:
         log.where(F.col("parent_id").isNotNull()).select(F.col("snapshot_id").alias("node"), F.col("parent_id").alias("up"))
     )
     reached = _checkpoint(current.select("table_name", F.col("snapshot_id").alias("anc")).distinct())
-    for _ in range(MAX_LIFT_ROUNDS):
+    while True:
         step = reached.join(lift, reached["anc"] == lift["node"], "inner").select("table_name", F.col("up").alias("anc"))
         new = step.join(reached, ["table_name", "anc"], "left_anti").distinct()
         new = _checkpoint(new)

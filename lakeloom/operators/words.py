@@ -7,11 +7,12 @@ before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import STRIP_CHARS, normalized_tokens, raw_tokens
-from lakeloom.operators import sketches
 
 
 def tokens(lines: DataFrame, normalized: bool = True, col: str = "line", strip_chars: str = STRIP_CHARS) -> DataFrame:
@@ -63,15 +64,14 @@ def approx_top_words(
 ) -> DataFrame:
     """Frequent normalised words from one bounded-memory pass.
 
-    A Misra-Gries summary with k counters under-counts by at most N/(k+1); k is
-    chosen so that this stays below half of ``max_error_share`` x N.  A word is
-    reported when its estimate reaches the midpoint of the two shares, so every
-    word at ``report_share`` or more is reported and none below ``drop_share``.
+    Fewer than ``1 / drop_share`` words can reach that share, so asking for so many
+    loses none.  The sketch errs by at most 3.5 parts in the items it tracks, which
+    are enough for half of ``max_error_share``.  A word is reported when its estimate
+    reaches the midpoint of the two shares, so every word at ``report_share`` or more
+    is reported and none below ``drop_share``.
     """
-    k = 2 * sketches.counters_for_error(max_error_share)
-    summary = sketches.heavy_hitters(tokens(lines, True, col), "word", k)
-    total = summary.where(F.col("item").isNull()).agg(F.sum("cnt")).scalar()
+    most, tracked = math.ceil(1 / drop_share), math.ceil(7 / max_error_share)
+    found = tokens(lines, True, col).agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
     cut = (report_share + drop_share) / 2.0
-    return summary.where(F.col("item").isNotNull() & (F.col("cnt") >= total * F.lit(cut))).select(
-        F.col("item").alias("word"), F.col("cnt").cast("double").alias("est_occurrences")
-    )
+    top = found.select("total", F.explode("top").alias("word")).where(F.col("word.count") >= F.col("total") * F.lit(cut))
+    return top.select(F.col("word.item").alias("word"), F.col("word.count").cast("double").alias("est_occurrences"))

@@ -24,8 +24,8 @@ def drop_tables(spark: SparkSession, namespace: str, tables: Iterable[str]) -> N
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop a namespace and anything left in it, if it exists."""
-    spark.sql(f"DROP NAMESPACE IF EXISTS {_q(namespace)} CASCADE")
+    """Drop an empty namespace, if it exists; one that still holds tables is an error."""
+    spark.sql(f"DROP NAMESPACE IF EXISTS {_q(namespace)}")
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -35,7 +35,10 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def reset_namespace(spark: SparkSession, namespace: str, tables: Iterable[str] = (), location: str | None = None) -> None:
-    """Drop the named tables and the namespace if present, then create the namespace."""
+    """Drop the named tables and the namespace if present, then create the namespace.
+
+    Fails when the namespace holds other tables: they are never dropped.
+    """
     if spark.catalog.databaseExists(namespace):
         drop_tables(spark, namespace, tables)
     drop_namespace(spark, namespace)

@@ -40,9 +40,15 @@ def write_bronze(rows_with_key: DataFrame, bronze_path: str, replace: bool) -> N
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(bronze_path)
 
 
+def write_quarantine(lines: DataFrame, quarantine_path: str) -> None:
+    """Set aside the malformed lines; writing a delivery again replaces its own partition."""
+    rows = D.quarantine_rows(lines).withColumn(LOAD_KEY, D.delivery_key())
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_KEY).parquet(quarantine_path)
+
+
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The Bronze table with its business columns only."""
-    return spark.read.parquet(bronze_path).select(*BRONZE_SCHEMA.fieldNames())
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def keyed_bronze(lines: DataFrame, now: _dt.datetime | None) -> DataFrame:
@@ -104,7 +110,7 @@ def append_new_deliveries(
         keyed = keyed.join(done, LOAD_KEY, "left_anti")
     pending = keyed.drop(LOAD_KEY)
     write_bronze(keyed_bronze(pending, now), bronze_path, replace=False)
-    D.quarantine_rows(pending).write.mode("append").parquet(quarantine_path)
+    write_quarantine(pending, quarantine_path)
     added = D.validation_report(pending).select(
         "file_name", "arrived_at", D.delivery_key().alias(LOAD_KEY), F.col("parsed_rows").alias("rows_written"),
         _stamp(now).alias("loaded_at"),

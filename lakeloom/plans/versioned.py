@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.operators.joins import broadcast_if_small
-from lakeloom.operators.parallelism import widen
 from lakeloom.sources import sinks
 
 VERSION = "_version"
@@ -254,6 +253,7 @@ class VersionedTable:
         physical = self._all_physical()
         if not sinks.path_exists(self.spark, self.data) or not entry["data_versions"]:
             return self.spark.createDataFrame([], physical)
+        self._restore_partitions()
         # Only the partition folders of this version's lineage are listed, never the whole table.
         rows = self._read_parts(self.data, entry["data_versions"], physical)
         removals = list(entry["removal_versions"] or [])
@@ -262,6 +262,13 @@ class VersionedTable:
             rows = rows.join(gone, [VERSION, ROW_ID], "left_anti")
         return rows
 
+    def _restore_partitions(self) -> None:
+        """Puts back the partitions that an interrupted expiry had set aside and not yet replaced."""
+        for aside in (name for name in sinks.list_dirs(self.spark, self.root) if name.startswith("erased-")):
+            for part in sinks.list_dirs(self.spark, f"{self.root}/{aside}"):
+                if not sinks.path_exists(self.spark, f"{self.data}/{part}"):
+                    sinks.rename(self.spark, f"{self.root}/{aside}/{part}", f"{self.data}/{part}")
+
     def _read_parts(self, base: str, versions, schema: T.StructType) -> DataFrame:
         paths = [f"{base}/{VERSION}={v}" for v in versions]
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
@@ -348,15 +355,41 @@ class VersionedTable:
 
     def create(self, df: DataFrame, committed_at: _dt.datetime | None = None, operation: str = "append") -> int:
         """Create the table from ``df`` as version 1; fails if the table exists."""
-        if self.exists() or sinks.path_exists(self.spark, self.data):
+        if self.exists():
             raise FileExistsError(f"table {self.root} already exists")
         schema = TableSchema.from_struct(df.schema)
+        version = self._next_version()  # 1, unless a first write failed and left data behind
         obs = Observation(f"create_{uuid.uuid4().hex[:8]}")
-        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), 1)
+        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": 0, "total-records": n}
-        self._commit([self._entry_dict(1, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
-        return 1
+        self._commit([self._entry_dict(version, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
+        return version
+
+    def replace(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
+        """Replace all rows and columns by those of ``df`` as a new version; earlier versions stay readable.
+
+        Columns of the same name and type keep their identity; others are new.
+        """
+        parent = self._entry(self.current_version())
+        schema = self.current_schema()
+        kept = {f.name: f.dataType for f in df.schema.fields}
+        for name, kind in {f.name: f.dataType for f in schema.struct().fields}.items():
+            if kept.get(name) != kind:
+                schema = schema.without(name)
+        for name, kind in kept.items():
+            if name not in schema.names():
+                schema = schema.with_column(name, kind)
+        schema.columns.sort(key=lambda c: df.columns.index(c["name"]))
+        version = self._next_version()
+        if schema.to_json() != self.current_schema().to_json():
+            self._change_schema(schema)
+        obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
+        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        n = int(obs.get.get("n", 0))
+        summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
+        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, n > 0, False, schema, committed_at, resets=True)])
+        return version
 
     def append(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
         """Append rows (aligned by name, cast to the table's types) as a new version."""
@@ -381,10 +414,10 @@ class VersionedTable:
         """
         batch_cols = list(batch_cols)
         if create:
-            if self.exists() or sinks.path_exists(self.spark, self.data):
+            if self.exists():
                 raise FileExistsError(f"table {self.root} already exists")
             schema = TableSchema.from_struct(df.schema)
-            parent, start = None, 1
+            parent, start = None, self._next_version()
         else:
             parent = self._entry(self.current_version())
             schema = self.current_schema()
@@ -430,7 +463,7 @@ class VersionedTable:
         for c in schema.columns:
             src = F.col(c["name"]) if c["name"] in tagged.columns else F.lit(None)
             cols.append(src.cast(schema.data_type(c)).alias(c["phys"]))
-        out = widen(tagged.select(*cols, F.col(VERSION)), VERSION).withColumn(ROW_ID, F.monotonically_increasing_id())
+        out = tagged.select(*cols, F.col(VERSION)).hint("rebalance", F.col(VERSION)).withColumn(ROW_ID, F.monotonically_increasing_id())
         out.write.mode("append").partitionBy(VERSION).parquet(self.data)
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column], committed_at: _dt.datetime | None = None) -> int:
@@ -474,7 +507,11 @@ class VersionedTable:
 
         Every table row whose key has a change is retired; each non-delete change
         inserts one row with the change's values.  Rows with null keys never match.
+        A key with several changes is an error, raised before anything is written.
         """
+        repeated = changes.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").first()
+        if repeated:
+            raise ValueError(f"{repeated['count']} changes for {key} {repeated[key]}")
         parent = self._entry(self.current_version())
         schema = self.current_schema()
         version = self._next_version()
@@ -543,6 +580,7 @@ class VersionedTable:
         written by this table's own commits (N in its log) and staging folders made
         in this call are ever removed.  Returns the expired versions.
         """
+        self._restore_partitions()
         versions = self._versions()
         expired_before = self._expired()
         live = sorted(v for v in versions if v not in expired_before)
@@ -582,6 +620,8 @@ class VersionedTable:
                 new_part = f"{staging}/{VERSION}={p}"
                 if sinks.path_exists(self.spark, new_part):
                     sinks.rename(self.spark, new_part, part)
+                else:  # no row is left, but retained versions still name the partition
+                    sinks.mkdirs(self.spark, part)
             sinks.delete_own(self.spark, aside)
             sinks.delete_own(self.spark, staging)
         if sinks.path_exists(self.spark, self.data):
@@ -628,8 +668,9 @@ class VersionedTable:
             added_rows = self._logical(added if added is not None else empty, schema)
             removed_rows = self._logical(removed if removed is not None else empty, schema)
         else:
-            added_rows = self.read(new).select(*names)
-            removed_rows = self.read(old).select(*names)
+            # Stored names never change, so a column renamed in between still lines up.
+            added_rows = self._logical(self._physical_rows(n), schema)
+            removed_rows = self._logical(self._physical_rows(o), schema)
         if where is not None:
             added_rows, removed_rows = added_rows.where(where), removed_rows.where(where)
         gone = removed_rows.exceptAll(added_rows).select(F.lit("removed").alias("side"), *names)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans import ingest as I
-from lakeloom.sources import delivery as D
 from lakeloom.sources.tables import DELIVERY_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
@@ -20,10 +19,7 @@ def ingest_batch(batch: DataFrame, bronze_path: str, quarantine_path: str) -> No
     """Parse one micro-batch of delivery lines into Bronze and the quarantine."""
     lines = batch.select(*DELIVERY_SCHEMA.fieldNames())
     I.write_bronze(I.keyed_bronze(lines, None), bronze_path, replace=False)
-    (
-        D.quarantine_rows(lines).withColumn(I.LOAD_KEY, D.delivery_key())
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(I.LOAD_KEY).parquet(quarantine_path)
-    )
+    I.write_quarantine(lines, quarantine_path)
 
 
 def bronze_stream(

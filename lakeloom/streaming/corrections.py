@@ -36,7 +36,11 @@ def apply_batch(table: VersionedTable, winners: DataFrame, batch_id: int) -> Non
     """Merge one micro-batch's winners as a table version, unless that batch is already committed."""
     if str(batch_id) in table.commit_tags(BATCH_TAG):
         return
-    table.merge(winners, key="id", tag={BATCH_TAG: str(batch_id)})
+    winners = winners.persist()  # the merge reads it several times; the state behind it is updated once
+    try:
+        table.merge(winners, key="id", tag={BATCH_TAG: str(batch_id)})
+    finally:
+        winners.unpersist()
 
 
 def corrections_stream(
@@ -51,7 +55,7 @@ def corrections_stream(
     )
     writer = latest_changes(feed).writeStream.outputMode("update").foreachBatch(lambda b, i: apply_batch(table, b, i))
     try:
-        run_available(writer, checkpoint + "/merge", spark)
+        run_available(writer, checkpoint + "/merge")
     except Exception:
         aside.stop()
         raise

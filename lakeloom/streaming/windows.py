@@ -4,8 +4,9 @@ Event time is the sale date.  Weeks start on Monday (Spark's windows are aligned
 to the epoch, a Thursday, so the start is offset by four days).  The watermark
 trails the latest sale date seen by ``delay``; a week is emitted once the
 watermark passes its end, and rows for weeks already closed are dropped as late.
-Rows dated after the day of their load are left out: one mistyped future date
-would otherwise push the watermark past every real week and drop the rest.
+Rows dated after the day of their load are set aside in a dataset of their own: one
+mistyped future date would otherwise push the watermark past every real week and
+drop the rest.
 The file sink commits each micro-batch exactly once.
 """
 
@@ -23,6 +24,11 @@ from lakeloom.sources.tables import BRONZE_SCHEMA
 from lakeloom.streaming.sources import read_landing
 
 
+def future_dated(loads: DataFrame, session_tz: str = "UTC") -> DataFrame:
+    """The rows dated after the day of their load."""
+    return loads.where(F.col("sale_date") > utc_date("ingestion_ts", session_tz))
+
+
 def weekly_revenue(loads: DataFrame, dim: DataFrame, delay: str = "28 days", session_tz: str = "UTC") -> DataFrame:
     """Streaming weekly Silver revenue per sale-date week, closed by the watermark."""
     dated = M.valid_sales(loads).where(F.col("sale_date") <= utc_date("ingestion_ts", session_tz))
@@ -45,11 +51,23 @@ def weekly_stream(
     spark: SparkSession, landing: str, dim: DataFrame, out_path: str, checkpoint: str,
     delay: str = "28 days", max_files_per_trigger: int | None = None,
 ):
-    """Append closed weeks to ``out_path`` (Parquet file sink); waits until the available loads are done."""
+    """Append closed weeks to ``out_path`` (Parquet file sink); waits until the available loads are done.
+
+    Future-dated rows go to ``out_path`` + ``_future_dated``.
+    """
     loads = read_landing(spark, landing, BRONZE_SCHEMA, max_files_per_trigger).select(*BRONZE_SCHEMA.fieldNames())
+    aside = (
+        future_dated(loads, session_time_zone(spark)).writeStream.format("parquet").option("path", out_path + "_future_dated")
+        .option("checkpointLocation", checkpoint + "/future_dated").trigger(availableNow=True).start()
+    )
     q = (
         weekly_revenue(loads, dim, delay, session_time_zone(spark)).writeStream.format("parquet").outputMode("append")
         .option("path", out_path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    q.awaitTermination()
+    try:
+        q.awaitTermination()
+    except Exception:
+        aside.stop()
+        raise
+    aside.awaitTermination()
     return q

@@ -11,8 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakeloom.operators import ranking, sketches, snapshots
+from lakeloom.operators import ranking, snapshots
 from lakeloom.operators.joins import unmatched_keys
+from lakeloom.operators.words import approx_top_words
 from lakeloom.operators import sales as S
 from lakeloom.plans import medallion as M
 from lakeloom.sources.tables import BRONZE_SCHEMA, PRODUCT_DIM_SCHEMA, SNAPSHOT_LOG_SCHEMA
@@ -98,16 +99,13 @@ def test_ancestry_follows_parents_through_rollbacks_and_expiry(spark):
     assert [(r["snapshot_id"], r["replaced_snapshot_id"]) for r in rb] == [(12, 13)]
 
 
-def test_heavy_hitters_bound_the_error(spark):
+def test_frequent_words_bound_the_error(spark):
     words = ["a"] * 500 + ["b"] * 300 + ["c"] * 150 + [f"w{i}" for i in range(2000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    summary = {r["item"]: r["cnt"] for r in sketches.heavy_hitters(df, "word", 20).collect()}
-    n = summary.pop(None)
-    assert n == len(words)
+    df = spark.createDataFrame([(w,) for w in words], "line string").repartition(4)
+    found = {r["word"]: r["est_occurrences"] for r in approx_top_words(df, 0.05, 0.02, 0.01).collect()}
     exact = Counter(words)
-    for w, c in summary.items():
-        assert exact[w] - n / 21 <= c <= exact[w]
-    assert {"a", "b", "c"} <= set(summary)
+    assert set(found) == {"a", "b", "c"}
+    assert all(abs(c - exact[w]) <= 0.01 * len(words) for w, c in found.items())
 
 
 def test_row_transforms(spark):

@@ -72,3 +72,8 @@ def test_sales_dataset_serves_pruned_and_filtered_reads(spark, data_root):
     assert "ReadSchema: struct<region:string,total:double>" in plan
     assert "GreaterThan(total,100.0)" in plan
     assert pruned.count() == df.where(F.col("total") > 100.0).count()
+
+
+def test_frequent_words_take_one_scan_without_python(spark, data_root):
+    plan = _plan(text.approx_top_words(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Arrow" not in plan
