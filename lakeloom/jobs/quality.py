@@ -11,7 +11,7 @@ from lakeloom.jobs.common import SILVER_CTE_SQL, product_dim, sales
 from lakeloom.jobs.medallion import _DELIVERY_PARSE_SQL
 from lakeloom.plans import medallion as M
 from lakeloom.plans.versioned import latest_change_per_key
-from lakeloom.session import session_time_zone
+from lakeloom.session import session_time_zone, work_dir
 from lakeloom.sources import delivery as D
 from lakeloom.sources.tables import read_table
 
@@ -160,3 +160,37 @@ SELECT CAST(timezone('UTC', c.changed_at) AS DATE) AS change_date, COUNT(*) AS c
        COUNT(*) FILTER (WHERE c.id IS NULL) AS without_id
 FROM sale_corrections c LEFT JOIN w ON w.id = c.id GROUP BY 1
 """
+
+
+def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze row that Silver drops, with the names of the columns at fault, written next to Silver."""
+    out = work_dir(spark, "rejected_sales") + "/rejected"
+    M.rejected_sales(sales(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+REJECTED_SALES_SQL = """
+SELECT * FROM (
+    SELECT *, list_filter([
+        CASE WHEN id IS NULL THEN 'id' END, CASE WHEN sale_date IS NULL THEN 'sale_date' END,
+        CASE WHEN product IS NULL THEN 'product' END, CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'quantity' END,
+        CASE WHEN unit_price IS NULL OR unit_price <= 0 THEN 'unit_price' END, CASE WHEN region IS NULL THEN 'region' END
+    ], lambda x: x IS NOT NULL) AS faults FROM sale_rows
+) WHERE len(faults) > 0
+"""
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, the months already reported that it changes, and by how much revenue."""
+    return M.gold_restatements(sales(spark, data_dir), product_dim(spark, data_dir), session_time_zone(spark))
+
+
+GOLD_RESTATEMENTS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+first_load AS (SELECT source_file, MIN(ingestion_ts) AS first_ts FROM sale_rows GROUP BY 1)
+SELECT s.source_file, s.ingestion_ts, strftime(s.sale_date, '%Y-%m') AS year_month, COUNT(*) AS restated_rows,
+       CAST(SUM(s.total_exact) AS DOUBLE) AS revenue_change
+FROM silver s JOIN first_load f USING (source_file)
+WHERE s.sale_date < date_trunc('week', timezone('UTC', s.ingestion_ts)) - INTERVAL 7 DAY OR f.first_ts < s.ingestion_ts
+GROUP BY 1, 2, 3
+"""

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.calendar import year_month_of
+from lakeloom.functions.calendar import utc_date, year_month, year_month_of
 from lakeloom.functions.money import as_double, cents, line_profit, line_total, mean_half_up
-from lakeloom.operators.joins import enrich
+from lakeloom.operators.joins import broadcast_if_small, enrich
 
 REQUIRED = ("id", "sale_date", "product", "quantity", "unit_price", "region")
 
@@ -53,6 +53,29 @@ def valid_sales(bronze: DataFrame) -> DataFrame:
     return bronze.where(is_valid_sale())
 
 
+def rejected_sales(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that fail the Silver cleaning rules, with ``faults``: the columns that are null or not positive."""
+    order = ("id", "sale_date", "product", "quantity", "unit_price", "region")
+    wrong = lambda c: F.col(c).isNull() | (F.col(c) <= 0) if c in ("quantity", "unit_price") else F.col(c).isNull()
+    faults = F.array_compact(F.array(*[F.when(wrong(c), F.lit(c)) for c in order]))
+    return bronze.withColumn("faults", faults).where(F.size("faults") > 0)
+
+
+def gold_restatements(bronze: DataFrame, dim: DataFrame, session_tz: str = "UTC") -> DataFrame:
+    """Per load and month: the Silver rows that change a month already reported, and their revenue.
+
+    A row does so if it is dated before the last full week before its load, or if
+    its file was loaded before.
+    """
+    first = bronze.groupBy("source_file").agg(F.min("ingestion_ts").alias("_first"))
+    rows = valid_sales(bronze).join(broadcast_if_small(first), "source_file")
+    week = F.date_sub(F.trunc(utc_date("ingestion_ts", session_tz), "week"), 7)
+    rows = enrich(rows.where((F.col("sale_date") < week) | (F.col("_first") < F.col("ingestion_ts"))), dim, on="product", columns=("supplier",))
+    return rows.groupBy("source_file", "ingestion_ts", year_month("sale_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("restated_rows"), as_double(F.sum(line_total())).alias("revenue_change")
+    )
+
+
 def silver_frame(bronze: DataFrame, dim: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Silver rows: valid Bronze rows, left-joined to the dimension, priced.
 
