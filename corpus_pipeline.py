@@ -28,9 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group whose five-word shingles agree to 80 percent."""
-    copies = stored(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group whose five-word shingles agree to 80 percent.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    rows = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id", F.col("text_key").alias("_key"))
+    found = stored(rows.agg(F.first("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
+    key = ["doc_id", "_key"]
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    single = keyed.join(broadcast_if_small(found.select(key)), key, "left_anti")
+    repeated = keyed.join(broadcast_if_small(found.where("kept").select(key)), key, "left_semi").dropDuplicates(key)
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

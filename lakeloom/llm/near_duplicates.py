@@ -171,11 +171,12 @@ def _confirmed(percent: int):
 
 
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: its id, ``n_shingles``, ``component_id``, ``kept`` and ``text_key``.
 
     Two documents are linked when ``100 * |A & B| >= percent * |A | B|`` for their
     sets of ``shingle``-word shingles.  ``component_id`` is the smallest id that
-    links lead to and ``kept`` marks that document.  Ids are integers.
+    links lead to and ``kept`` marks that document.  Ids are integers.  ``text_key``,
+    a hash of the text, tells apart rows that share an id.
 
     * Null and blank texts have no shingles and are linked with nothing.
     * Rows that repeat an id and text get the same answer, each in a row of its own.
@@ -183,7 +184,8 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     * An empty table gives an empty result; other columns are not read.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    rows = stored(docs.select("id", _profile(shingle)("text").alias("p")).select("id", "p.*"), "profiles")
+    rows = docs.select("id", F.xxhash64("text").alias("text_key"), _profile(shingle)("text").alias("p"))
+    rows = stored(rows.select("id", "text_key", "p.*"), "profiles")
 
     key = ["size", "sum_a", "sum_b"]
     classes = stored(rows.where("size > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class")), "classes")
@@ -204,6 +206,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
+        "text_key",
     )
 
 
