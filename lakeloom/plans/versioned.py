@@ -3,18 +3,21 @@ rollback, expiry, compaction and schema evolution, all as DataFrame jobs.
 
 Layout under the table root::
 
-    data/_version=N/      rows added by version N, each with a stable _row_id
+    data/<folder>/        rows of one write, each with its _version and a stable _row_id
     removed/_version=N/   (_src_version, _row_id) of rows version N retired
     log/versions/         one row per version: sequence number, parent, commit time,
-                          operation, summary, the data and removal partitions it
-                          adds, and its schema (a commit makes its version current)
+                          operation, summary, whether it adds and removes rows, the
+                          folder of its rows, and its schema (a commit makes its
+                          version current)
     log/history/          one row per rollback (an older version made current)
     log/schema/           the table schema after each schema change
     log/expired/          versions that can no longer be read
+    log/moved/            versions whose rows an expiry rewrote into another folder
 
-The table at version N is the data partitions added by N and its ancestors (back
-to the last replace), minus the rows their removal partitions list: a partition
-filter plus one anti-join (skipped when nothing was removed).  Each log row holds
+The table at version N is the rows added by N and its ancestors (back to the last
+replace), minus the rows their removal partitions list: a pushed filter on
+``_version`` plus one anti-join (skipped when nothing was removed).  Many versions
+committed together share one folder, so folders grow with writes, not versions.  Each log row holds
 only its own additions, so the log grows linearly with the number of commits.  An update writes only the changed rows; a delete writes
 only row ids.  Columns are stored under physical names that are never reused,
 so renames and drops rewrite nothing and a re-added name never shows old values.
@@ -32,6 +35,8 @@ import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +61,7 @@ VERSIONS_SCHEMA = T.StructType(
         T.StructField("removals_added", T.ArrayType(T.IntegerType())),
         T.StructField("resets", T.BooleanType()),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("folder", T.StringType()),
     ]
 )
 HISTORY_SCHEMA = T.StructType(
@@ -70,6 +76,9 @@ SCHEMA_LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructFi
 REMOVED_SCHEMA = T.StructType(
     [T.StructField(SRC_VERSION, T.IntegerType()), T.StructField(ROW_ID, T.LongType()), T.StructField(VERSION, T.IntegerType())]
 )
+MOVED_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("version", T.IntegerType()), T.StructField("folder", T.StringType())]
+)
 EXPIRED_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("expired_at", T.TimestampType())])
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -146,6 +155,8 @@ class VersionedTable:
         self.log_history = f"{self.root}/log/history"
         self.log_schema = f"{self.root}/log/schema"
         self.log_expired = f"{self.root}/log/expired"
+        self.log_moved = f"{self.root}/log/moved"
+        self._made: set[str] = set()  # data folders that this object wrote
         self._cache: dict[str, list] = {}
 
     # ------------------------------------------------------------------ log
@@ -200,6 +211,7 @@ class VersionedTable:
         seqs = [r["seq"] for r in self._log(self.log_versions, VERSIONS_SCHEMA)]
         seqs += [r["seq"] for r in self._log(self.log_history, HISTORY_SCHEMA)]
         seqs += [r["seq"] for r in self._log(self.log_schema, SCHEMA_LOG_SCHEMA)]
+        seqs += [r["seq"] for r in self._log(self.log_moved, MOVED_SCHEMA)]
         return max(seqs, default=0) + 1
 
     def _expired(self) -> set[int]:
@@ -230,15 +242,18 @@ class VersionedTable:
         return T.StructType(fields + [T.StructField(ROW_ID, T.LongType()), T.StructField(VERSION, T.IntegerType())])
 
     def _next_version(self) -> int:
-        """One past every version in the log and every partition on storage (never reuse a number)."""
+        """One past every version in the log and every removal partition on storage (never reuse a number)."""
         highest = max(self._versions().keys(), default=0)
-        for base in (self.data, self.removed):
-            if sinks.path_exists(self.spark, base):
-                for name in sinks.list_dirs(self.spark, base):
-                    if name.startswith(VERSION + "="):
-                        highest = max(highest, int(name.split("=", 1)[1]))
+        if sinks.path_exists(self.spark, self.removed):
+            names = [name for name in sinks.list_dirs(self.spark, self.removed) if name.startswith(VERSION + "=")]
+            highest = max([highest, *(int(name.split("=", 1)[1]) for name in names)])
         return highest + 1
 
+    def _folders(self) -> dict[int, str]:
+        """The data folder that holds each version's rows."""
+        folders = {v: e["folder"] for v, e in self._versions().items() if e["data_added"]}
+        return folders | {r["version"]: r["folder"] for r in sorted(self._log(self.log_moved, MOVED_SCHEMA), key=lambda r: r["seq"])}
+
     # ------------------------------------------------------------------ reads
 
     def _entry(self, version: int) -> dict:
@@ -251,27 +266,37 @@ class VersionedTable:
     def _physical_rows(self, entry: dict) -> DataFrame:
         """Stored rows visible at a version, with physical columns, _version and _row_id."""
         physical = self._all_physical()
-        if not sinks.path_exists(self.spark, self.data) or not entry["data_versions"]:
+        if not entry["data_versions"]:
             return self.spark.createDataFrame([], physical)
-        self._restore_partitions()
-        # Only the partition folders of this version's lineage are listed, never the whole table.
-        rows = self._read_parts(self.data, entry["data_versions"], physical)
+        rows = self._read_data(entry["data_versions"])
         removals = list(entry["removal_versions"] or [])
         if removals:
-            gone = self._read_parts(self.removed, removals, REMOVED_SCHEMA).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
+            gone = self._read_removed(removals).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
             rows = rows.join(gone, [VERSION, ROW_ID], "left_anti")
         return rows
 
-    def _restore_partitions(self) -> None:
-        """Puts back the partitions that an interrupted expiry had set aside and not yet replaced."""
-        for aside in (name for name in sinks.list_dirs(self.spark, self.root) if name.startswith("erased-")):
-            for part in sinks.list_dirs(self.spark, f"{self.root}/{aside}"):
-                if not sinks.path_exists(self.spark, f"{self.data}/{part}"):
-                    sinks.rename(self.spark, f"{self.root}/{aside}/{part}", f"{self.data}/{part}")
-
-    def _read_parts(self, base: str, versions, schema: T.StructType) -> DataFrame:
-        paths = [f"{base}/{VERSION}={v}" for v in versions]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+    def _read_data(self, versions: Sequence[int]) -> DataFrame:
+        """Rows that ``versions`` added, from their folders only, filtered by ranges of ``_version`` where needed."""
+        folders, wanted = self._folders(), set(versions)
+        paths = {folders[v] for v in wanted}
+        rows = self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{p}" for p in sorted(paths)])
+        ranges: list[list[int]] = []
+        fresh = True
+        for v in sorted(v for v, folder in folders.items() if folder in paths):
+            if v not in wanted:
+                fresh = True
+            elif fresh:
+                ranges.append([v, v])
+                fresh = False
+            else:
+                ranges[-1][1] = v
+        if wanted == {v for v, folder in folders.items() if folder in paths}:
+            return rows
+        return rows.where(reduce(or_, [F.col(VERSION).between(low, high) for low, high in ranges]))
+
+    def _read_removed(self, versions: Sequence[int]) -> DataFrame:
+        paths = [f"{self.removed}/{VERSION}={v}" for v in versions]
+        return self.spark.read.schema(REMOVED_SCHEMA).option("basePath", self.removed).parquet(*paths)
 
     def _logical(self, physical: DataFrame, schema: TableSchema, keep_ids: bool = False) -> DataFrame:
         cols = [F.col(c["phys"]).alias(c["name"]) for c in schema.columns]
@@ -321,9 +346,15 @@ class VersionedTable:
             cols.append(src.cast(t).alias(c["phys"]))
         return df.select(*cols)
 
-    def _write_rows(self, physical: DataFrame, version: int) -> None:
-        out = physical.withColumn(VERSION, F.lit(version)).withColumn(ROW_ID, F.monotonically_increasing_id())
-        out.write.mode("append").partitionBy(VERSION).parquet(self.data)
+    def _write_rows(self, physical: DataFrame, version: int) -> str:
+        """Store the rows of one version; returns their folder."""
+        return self._write_folder(physical.withColumn(VERSION, F.lit(version)).withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+    def _write_folder(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        self._made.add(folder)
+        rows.write.parquet(f"{self.data}/{folder}")
+        return folder
 
     def _write_removed(self, ids: DataFrame, version: int) -> int:
         """Write (_src_version, _row_id) retired by ``version``; returns how many."""
@@ -337,17 +368,18 @@ class VersionedTable:
         seq0 = self._next_seq()
         vrows = [
             (seq0 + i, e["version"], e["parent"], e["committed_at"], e["operation"],
-             {k: str(v) for k, v in e["summary"].items()}, e["data_added"], e["removals_added"], e["resets"], e["schema_json"])
+             {k: str(v) for k, v in e["summary"].items()}, e["data_added"], e["removals_added"], e["resets"], e["schema_json"],
+             e["folder"])
             for i, e in enumerate(entries)
         ]
         self._append_log(self.log_versions, VERSIONS_SCHEMA, vrows)
 
-    def _entry_dict(self, version: int, parent: int | None, operation: str, summary: dict, adds_data: bool,
+    def _entry_dict(self, version: int, folder: str | None, parent: int | None, operation: str, summary: dict, adds_data: bool,
                     adds_removals: bool, schema: TableSchema, committed_at: _dt.datetime | None, resets: bool = False) -> dict:
         return {
             "version": version, "parent": parent, "committed_at": committed_at or _now(), "operation": operation,
             "summary": summary, "data_added": [version] if adds_data else [], "removals_added": [version] if adds_removals else [],
-            "resets": resets, "schema_json": schema.to_json(),
+            "resets": resets, "schema_json": schema.to_json(), "folder": folder,
         }
 
     def _total(self, entry) -> int:
@@ -360,10 +392,10 @@ class VersionedTable:
         schema = TableSchema.from_struct(df.schema)
         version = self._next_version()  # 1, unless a first write failed and left data behind
         obs = Observation(f"create_{uuid.uuid4().hex[:8]}")
-        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": 0, "total-records": n}
-        self._commit([self._entry_dict(version, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
+        self._commit([self._entry_dict(version, folder, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
     def replace(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
@@ -385,10 +417,10 @@ class VersionedTable:
         if schema.to_json() != self.current_schema().to_json():
             self._change_schema(schema)
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
-        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
-        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, n > 0, False, schema, committed_at, resets=True)])
+        self._commit([self._entry_dict(version, folder, parent["version"], "overwrite", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
     def append(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
@@ -397,10 +429,10 @@ class VersionedTable:
         schema = self.current_schema()
         version = self._next_version()
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-        self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": 0, "total-records": self._total(parent) + n}
-        self._commit([self._entry_dict(version, parent["version"], "append", summary, n > 0, False, schema, committed_at)])
+        self._commit([self._entry_dict(version, folder, parent["version"], "append", summary, n > 0, False, schema, committed_at)])
         return version
 
     def append_batches(
@@ -438,7 +470,7 @@ class VersionedTable:
             e = F.col(c).eqNullSafe(F.col(f"_batch_{c}"))
             cond = e if cond is None else cond & e
         tagged = df.join(mapping, cond, "inner").drop(*[f"_batch_{c}" for c in batch_cols])
-        self._write_tagged(tagged, schema)
+        folder = self._write_tagged(tagged, schema)
         entries, total = [], self._total(parent) if parent is not None else 0
         prev = parent["version"] if parent is not None else None
         out_rows = []
@@ -447,7 +479,7 @@ class VersionedTable:
             n = int(r["added_records"])
             total += n
             when = r["_commit_time"] if commit_time_col else None
-            entries.append(self._entry_dict(v, prev, "append", {"added-records": n, "deleted-records": 0, "total-records": total},
+            entries.append(self._entry_dict(v, folder, prev, "append", {"added-records": n, "deleted-records": 0, "total-records": total},
                                             n > 0, False, schema, when, resets=prev is None))
             out_rows.append((v, *[r[c] for c in batch_cols], n, total))
             prev = v
@@ -458,13 +490,14 @@ class VersionedTable:
         )
         return self.spark.createDataFrame(out_rows, out_schema)
 
-    def _write_tagged(self, tagged: DataFrame, schema: TableSchema) -> None:
+    def _write_tagged(self, tagged: DataFrame, schema: TableSchema) -> str:
+        """Store rows of many versions in one folder, clustered by version so that reads can skip."""
         cols = []
         for c in schema.columns:
             src = F.col(c["name"]) if c["name"] in tagged.columns else F.lit(None)
             cols.append(src.cast(schema.data_type(c)).alias(c["phys"]))
-        out = tagged.select(*cols, F.col(VERSION)).hint("rebalance", F.col(VERSION)).withColumn(ROW_ID, F.monotonically_increasing_id())
-        out.write.mode("append").partitionBy(VERSION).parquet(self.data)
+        clustered = tagged.select(*cols, F.col(VERSION)).hint("rebalance", F.col(VERSION)).sortWithinPartitions(VERSION)
+        return self._write_folder(clustered.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column], committed_at: _dt.datetime | None = None) -> int:
         """Replace values on rows where ``condition`` is true (null counts as false), as one new version.
@@ -478,10 +511,10 @@ class VersionedTable:
         current = self._logical(self._physical_rows(parent), schema, keep_ids=True)
         matched = current.where(F.coalesce(condition, F.lit(False)))
         changed = matched.withColumns(dict(assignments)).drop(VERSION, ROW_ID)
-        self._write_rows(self._to_physical(changed, schema), version)
+        folder = self._write_rows(self._to_physical(changed, schema), version)
         n = self._write_removed(matched, version)
         summary = {"added-records": n, "deleted-records": n, "total-records": self._total(parent), "changed-records": n}
-        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, n > 0, n > 0, schema, committed_at)])
+        self._commit([self._entry_dict(version, folder, parent["version"], "overwrite", summary, n > 0, n > 0, schema, committed_at)])
         return version
 
     def delete_where(self, condition: Column | None = None, committed_at: _dt.datetime | None = None) -> tuple[int, int]:
@@ -496,7 +529,7 @@ class VersionedTable:
         doomed = current if condition is None else current.where(F.coalesce(condition, F.lit(False)))
         n = self._write_removed(doomed, version)
         summary = {"added-records": 0, "deleted-records": n, "total-records": self._total(parent) - n}
-        self._commit([self._entry_dict(version, parent["version"], "delete", summary, False, n > 0, schema, committed_at)])
+        self._commit([self._entry_dict(version, None, parent["version"], "delete", summary, False, n > 0, schema, committed_at)])
         return version, n
 
     def merge(
@@ -521,12 +554,12 @@ class VersionedTable:
         inserts = changes.where(F.col(key).isNotNull() & (F.col(action_col) != F.lit(delete_value)))
         inserts = inserts.select(*[c for c in inserts.columns if c in schema.names()])
         obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-        self._write_rows(self._to_physical(inserts, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(self._to_physical(inserts, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         added = int(obs.get.get("n", 0))
         removed = self._write_removed(hit, version)
         summary = {"added-records": added, "deleted-records": removed, "total-records": self._total(parent) + added - removed}
         summary.update(tag or {})
-        self._commit([self._entry_dict(version, parent["version"], "overwrite", summary, added > 0, removed > 0, schema, committed_at)])
+        self._commit([self._entry_dict(version, folder, parent["version"], "overwrite", summary, added > 0, removed > 0, schema, committed_at)])
         return version
 
     def rollback(self, version: int, at: _dt.datetime | None = None) -> None:
@@ -559,14 +592,14 @@ class VersionedTable:
         parent = self._entry(self.current_version())
         schema = self.current_schema()
         version = self._next_version()
-        size = sum(b for v in parent["data_versions"] for _, b in sinks.list_files(self.spark, f"{self.data}/{VERSION}={v}"))
+        size = sum(b for f in {self._folders()[v] for v in parent["data_versions"]} for _, b in sinks.list_files(self.spark, f"{self.data}/{f}"))
         n_files = max(1, math.ceil(size / target_file_bytes))
         rows = self._physical_rows(parent).select(*[c["phys"] for c in schema.columns])
         obs = Observation(f"compact_{uuid.uuid4().hex[:8]}")
-        self._write_rows(rows.repartition(n_files).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(rows.repartition(n_files).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
-        self._commit([self._entry_dict(version, parent["version"], "replace", summary, n > 0, False, schema, committed_at, resets=True)])
+        self._commit([self._entry_dict(version, folder, parent["version"], "replace", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
     def expire(self, retain_last: int = 1, older_than: _dt.datetime | None = None, at: _dt.datetime | None = None) -> list[int]:
@@ -574,65 +607,48 @@ class VersionedTable:
 
         With ``older_than``, only versions committed before that instant expire.
 
-        Data partitions no retained version uses are deleted, and partitions that
-        still hold rows every retained version has removed are rewritten without
-        them, so no data file keeps an erased row.  Only ``_version=N`` partitions
-        written by this table's own commits (N in its log) and staging folders made
-        in this call are ever removed.  Returns the expired versions.
+        Folders that hold rows no retained version shows are rewritten without
+        them.  Old folders are deleted if this object wrote them; those of earlier
+        runs are left to the storage's owner and listed by ``unused_folders``.
+        A stop at any step leaves every retained version readable, and the next
+        expiry finishes the work.  Returns the expired versions.
         """
-        self._restore_partitions()
-        versions = self._versions()
-        expired_before = self._expired()
+        versions, expired_before = self._versions(), self._expired()
         live = sorted(v for v in versions if v not in expired_before)
         keep = set(live[-retain_last:]) | {self.current_version()}
         if older_than is not None:
             cutoff = older_than.astimezone().replace(tzinfo=None) if older_than.tzinfo else older_than
             keep |= {v for v in live if versions[v]["committed_at"] >= cutoff}
         to_expire = [v for v in live if v not in keep]
-        kept_entries = [self._resolved(v) for v in keep]
-        needed = sorted({p for e in kept_entries for p in e["data_versions"]})
-        # Row ids visible in at least one retained version.
-        visible = None
-        for e in kept_entries:
-            ids = self._physical_rows(e).select(VERSION, ROW_ID)
-            visible = ids if visible is None else visible.unionByName(ids)
-        affected = []
-        if sinks.path_exists(self.spark, self.removed):
-            removal_parts = sorted({p for e in kept_entries for p in (e["removal_versions"] or [])})
-            if removal_parts:
-                rows = (
-                    self.spark.read.parquet(self.removed).where(F.col(VERSION).isin(removal_parts))
-                    .select(SRC_VERSION).distinct().collect()
-                )
-                affected = sorted({r[SRC_VERSION] for r in rows} & set(needed))
-        token = uuid.uuid4().hex[:12]
-        if affected and visible is not None:
-            staging = f"{self.root}/rewrite-{token}"
-            stored = self.spark.read.schema(self._all_physical()).parquet(self.data).where(F.col(VERSION).isin(affected))
-            stored.join(visible.distinct(), [VERSION, ROW_ID], "left_semi").write.partitionBy(VERSION).parquet(staging)
-            # Swap each rewritten partition in; the old one is set aside first and
-            # deleted only after every swap, so a failure never loses live rows.
-            aside = f"{self.root}/erased-{token}"
-            sinks.mkdirs(self.spark, aside)
-            for p in (a for a in affected if a in versions):
-                part = f"{self.data}/{VERSION}={p}"
-                sinks.rename(self.spark, part, f"{aside}/{VERSION}={p}")
-                new_part = f"{staging}/{VERSION}={p}"
-                if sinks.path_exists(self.spark, new_part):
-                    sinks.rename(self.spark, new_part, part)
-                else:  # no row is left, but retained versions still name the partition
-                    sinks.mkdirs(self.spark, part)
-            sinks.delete_own(self.spark, aside)
-            sinks.delete_own(self.spark, staging)
-        if sinks.path_exists(self.spark, self.data):
-            for name in sinks.list_dirs(self.spark, self.data):
-                part = int(name.split("=", 1)[1]) if name.startswith(VERSION + "=") else None
-                if part is not None and part in versions and part not in needed:
-                    sinks.delete_own(self.spark, f"{self.data}/{name}")
         if to_expire:
             self._append_log(self.log_expired, EXPIRED_SCHEMA, [(v, at or _now()) for v in to_expire])
+        entries = [self._resolved(v) for v in sorted(keep)]
+        needed = {v for e in entries for v in e["data_versions"]}
+        folders = self._folders()
+        used = sorted({folders[v] for v in needed})
+        if used:
+            key = [VERSION, ROW_ID]
+            visible = reduce(DataFrame.unionByName, [self._physical_rows(e).select(*key) for e in entries])
+            stored = self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{f}" for f in used])
+            folder_of = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
+            stale = {r["folder"] for r in stored.select(*key, folder_of).join(visible, key, "left_anti").select("folder").distinct().collect()}
+            if stale:
+                rows = self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{f}" for f in sorted(stale)])
+                clean = self._write_folder(rows.join(visible, key, "left_semi"))
+                seq = self._next_seq()
+                self._append_log(self.log_moved, MOVED_SCHEMA, [(seq, v, clean) for v in sorted(needed) if folders[v] in stale])
+        for folder in self._made.intersection(self.unused_folders()):
+            sinks.delete_own(self.spark, f"{self.data}/{folder}")
         return to_expire
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that no readable version needs: left by expiries, or by writes that failed."""
+        if not sinks.path_exists(self.spark, self.data):
+            return []
+        expired, folders = self._expired(), self._folders()
+        needed = {folders[p] for v in self._versions() if v not in expired for p in self._resolved(v)["data_versions"]}
+        return sorted(set(sinks.list_dirs(self.spark, self.data)) - needed)
+
     def diff(self, old: int, new: int, where: Column | None = None) -> DataFrame:
         """Rows that differ between two versions as multisets, labelled 'removed' or 'added'.
 
@@ -649,22 +665,21 @@ class VersionedTable:
         if descends:
             # Only touched partitions are read: those added since ``old``, and the
             # source partitions of the rows retired since ``old``.
-            physical = self._all_physical()
             new_parts = sorted(set(n["data_versions"]) - set(o["data_versions"]))
             new_removals = sorted(set(n["removal_versions"] or []) - set(o["removal_versions"] or []))
             retired = (
-                self._read_parts(self.removed, new_removals, REMOVED_SCHEMA).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
+                self._read_removed(new_removals).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
                 if new_removals else None
             )
-            added = self._read_parts(self.data, new_parts, physical) if new_parts else None
+            added = self._read_data(new_parts) if new_parts else None
             if added is not None and retired is not None:
                 added = added.join(retired, [VERSION, ROW_ID], "left_anti")
             removed = None
             if retired is not None:
                 sources = {r[0] for r in retired.select(VERSION).distinct().collect()} & set(o["data_versions"])
                 if sources:
-                    removed = self._read_parts(self.data, sorted(sources), physical).join(retired, [VERSION, ROW_ID], "left_semi")
-            empty = self.spark.createDataFrame([], physical)
+                    removed = self._read_data(sorted(sources)).join(retired, [VERSION, ROW_ID], "left_semi")
+            empty = self.spark.createDataFrame([], self._all_physical())
             added_rows = self._logical(added if added is not None else empty, schema)
             removed_rows = self._logical(removed if removed is not None else empty, schema)
         else:
@@ -728,8 +743,9 @@ class VersionedTable:
         or expired.
         """
         entry = self._entry(self.current_version())
-        rows = self.spark.read.schema(self._all_physical()).parquet(self.data).where(F.col(VERSION).isin(list(entry["data_versions"])))
-        return rows.select(
+        if not entry["data_versions"]:
+            return self.spark.createDataFrame([], "file_path string, file_size_in_bytes bigint, record_count bigint")
+        return self._read_data(entry["data_versions"]).select(
             F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size_in_bytes")
         ).groupBy("file_path", "file_size_in_bytes").agg(F.count(F.lit(1)).alias("record_count"))
 

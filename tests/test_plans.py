@@ -50,16 +50,18 @@ def test_global_top_k_is_a_per_task_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in _plan(df)
 
 
-def test_version_reads_list_only_their_partitions(spark, tmp_path):
+def test_version_reads_push_a_filter_into_the_folder_of_their_write(spark, tmp_path):
     from lakeloom.plans.versioned import VersionedTable
 
     t = VersionedTable(spark, str(tmp_path / "t"))
-    t.create(spark.createDataFrame([(1, "a")], "id long, s string"))
-    t.append(spark.createDataFrame([(2, "b")], "id long, s string"))
-    files = t.read(1).inputFiles()
-    assert files and all("/_version=1/" in f for f in files)
-    assert [r["id"] for r in t.read(1).collect()] == [1]
-    assert sorted(r["id"] for r in t.read().collect()) == [1, 2]
+    t.append_batches(spark.createDataFrame([(i, f"load {i}") for i in range(1, 9)], "id long, s string"), ["s"], ["s"], create=True)
+    t.append(spark.createDataFrame([(9, "b")], "id long, s string"))
+    assert len(list((tmp_path / "t" / "data").iterdir())) == 2
+    early = t.read(3)
+    assert len({f.rsplit("/", 2)[1] for f in early.inputFiles()}) == 1
+    assert "LessThanOrEqual(_version,3)" in _plan(early)
+    assert sorted(r["id"] for r in early.collect()) == [1, 2, 3]
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(1, 10))
 
 
 def test_sales_dataset_serves_pruned_and_filtered_reads(spark, data_root):

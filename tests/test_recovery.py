@@ -37,10 +37,34 @@ def test_expiry_of_a_batch_that_was_deleted_whole(spark, table):
     assert rows(spark.read.parquet(*files).select(F.count("*"))) == [(1,)]
 
 
-def test_read_after_an_expiry_stopped_between_two_renames(spark, table):
-    sinks.mkdirs(spark, f"{table.root}/erased-x")
-    sinks.rename(spark, f"{table.data}/_version=1", f"{table.root}/erased-x/_version=1")
-    assert rows(table.read()) == [(1, "a")]
+def test_expiry_stopped_at_any_log_write_can_be_repeated(spark, table, monkeypatch):
+    table.append(spark.createDataFrame([(2, None), (3, "b")], ROWS))
+    table.delete_where(F.col("region").isNull())
+    write = table._append_log
+    for log in (table.log_expired, table.log_moved):
+
+        def stop(path, *rest, log=log):
+            if path == log:
+                raise OSError("stopped")
+            write(path, *rest)
+
+        monkeypatch.setattr(table, "_append_log", stop)
+        with pytest.raises(OSError, match="stopped"):
+            table.expire()
+        assert rows(table.read()) == [(1, "a"), (3, "b")]
+    monkeypatch.setattr(table, "_append_log", write)
+    table.expire()
+    assert rows(table.read()) == [(1, "a"), (3, "b")]
+    assert rows(spark.read.parquet(*[f"{table.data}/{f}" for f in sinks.list_dirs(spark, table.data)]).select("c1")) == [(1,), (3,)]
+
+
+def test_expiry_leaves_folders_of_earlier_runs_to_their_owner(spark, table):
+    table.append(spark.createDataFrame([(2, None)], ROWS))
+    later = VersionedTable(spark, table.root)
+    later.delete_where(F.col("region").isNull())
+    later.expire()
+    assert rows(later.read()) == [(1, "a")]
+    assert len(later.unused_folders()) == 1 and set(later.unused_folders()) <= set(sinks.list_dirs(spark, table.data))
 
 
 def test_merge_rejects_two_changes_for_one_key(spark, table):
