@@ -386,3 +386,28 @@ SELECT id, sale_date, product, category, quantity, unit_price, region, source_fi
 UNION ALL
 SELECT id, sale_date, product, category, quantity, unit_price, region, file_name, CAST(NULL AS TIMESTAMP) FROM p WHERE kind = 'parsed'
 """
+
+
+def redelivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For files delivered more than once, the lines that differ: tells double uploads from corrected ones."""
+    return D.redelivery_differences(read_table(spark, data_dir, "delivery_lines").unionByName(read_table(spark, data_dir, "resent_lines")))
+
+
+REDELIVERY_DIFFERENCES_SQL = r"""
+WITH feed AS (SELECT file_name, arrived_at, regexp_replace(line, '\r$', '') AS line
+              FROM (SELECT file_name, arrived_at, line FROM delivery_lines
+                    UNION ALL SELECT file_name, arrived_at, line FROM resent_lines)),
+d AS (SELECT file_name, arrived_at, LAG(arrived_at) OVER (PARTITION BY file_name ORDER BY arrived_at) AS before
+      FROM (SELECT DISTINCT file_name, arrived_at FROM feed)),
+c AS (SELECT file_name, arrived_at, line, COUNT(*) AS n FROM feed
+      WHERE line <> '' AND ltrim(line, chr(65279)) <> 'id,sale_date,product,category,quantity,unit_price,region' GROUP BY ALL),
+later AS (SELECT d.*, c.line, c.n FROM d JOIN c USING (file_name, arrived_at) WHERE before IS NOT NULL),
+earlier AS (SELECT d.*, c.line, c.n FROM d JOIN c ON c.file_name = d.file_name AND c.arrived_at = d.before),
+diff AS (SELECT file_name, before, arrived_at, line, COALESCE(l.n, 0) - COALESCE(e.n, 0) AS n
+         FROM later l FULL JOIN earlier e USING (file_name, before, arrived_at, line))
+SELECT file_name, before AS previous_arrived_at, arrived_at, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change,
+       line, abs(n) AS copies FROM diff WHERE n <> 0
+UNION ALL
+SELECT file_name, before, arrived_at, 'repeat', NULL, 0 FROM d
+WHERE before IS NOT NULL AND (file_name, arrived_at) NOT IN (SELECT (file_name, arrived_at) FROM diff WHERE n <> 0)
+"""

@@ -9,6 +9,7 @@ from lakeloom.functions.calendar import utc_date, year_month
 from lakeloom.functions.money import as_double, line_profit, line_total
 from lakeloom.jobs.common import SILVER_CTE_SQL, product_dim, sales
 from lakeloom.jobs.medallion import _DELIVERY_PARSE_SQL
+from lakeloom.operators.joins import enrich
 from lakeloom.plans import medallion as M
 from lakeloom.plans.versioned import latest_change_per_key
 from lakeloom.session import session_time_zone, work_dir
@@ -64,10 +65,12 @@ FROM dup LEFT JOIN v ON v.product = dup.product
 
 
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver sales, revenue and profit per supplier and month (null supplier: product not in the dimension)."""
-    silver = M.silver_frame(sales(spark, data_dir), product_dim(spark, data_dir))
+    """Silver sales, revenue and profit per supplier and month; ``in_dimension`` tells unmatched products from a null supplier."""
+    dim = product_dim(spark, data_dir).withColumn("in_dimension", F.lit(True))
+    silver = enrich(M.valid_sales(sales(spark, data_dir)), dim, columns=("supplier", "margin_pct", "in_dimension"))
+    known = F.coalesce("in_dimension", F.lit(False)).alias("in_dimension")
     t = line_total()
-    return silver.groupBy("supplier", year_month("sale_date").alias("year_month")).agg(
+    return silver.groupBy("supplier", known, year_month("sale_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("sales"),
         as_double(F.sum(t)).alias("revenue"),
         as_double(F.sum(line_profit(t, "margin_pct"))).alias("profit"),
@@ -76,9 +79,10 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUPPLIER_PERFORMANCE_SQL = f"""
 WITH {SILVER_CTE_SQL}
-SELECT supplier, strftime(sale_date, '%Y-%m') AS year_month, COUNT(*) AS sales,
+SELECT supplier, EXISTS (SELECT 1 FROM product_dim d WHERE d.product = silver.product) AS in_dimension,
+       strftime(sale_date, '%Y-%m') AS year_month, COUNT(*) AS sales,
        CAST(SUM(total_exact) AS DOUBLE) AS revenue, CAST(SUM(profit_exact) AS DOUBLE) AS profit
-FROM silver GROUP BY 1, 2
+FROM silver GROUP BY 1, 2, 3
 """
 
 

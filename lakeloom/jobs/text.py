@@ -123,3 +123,18 @@ SELECT file_name, COUNT(*) AS lines, CAST(SUM(strlen(line) + 1) AS BIGINT) AS by
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent normalised words and estimated counts from one bounded-memory pass."""
     return W.approx_top_words(_lines(spark, data_dir))
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store where each word occurs, ordered by word so that a lookup skips all other parts; return the index."""
+    path = work_dir(spark, "word_index") + "/index"
+    index = W.word_index(_lines(spark, data_dir))
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+WORD_INDEX_SQL = f"""
+WITH t AS ({_NORMALIZED_TOKENS_SQL.replace("AS word FROM (", "AS word, file_name, line_no FROM (").replace("AS t", "AS t, file_name, line_no")})
+SELECT word, file_name, COUNT(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM t WHERE word <> '' GROUP BY word, file_name
+"""

@@ -11,17 +11,19 @@ from __future__ import annotations
 import datetime as _dt
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions.money import as_double, line_total
-from lakeloom.jobs.common import sales
+from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sales
+from lakeloom.plans import medallion as M
 from lakeloom.plans.versioned import VersionedTable, VersionNotReadable, latest_change_per_key
 from lakeloom.session import work_dir
 from lakeloom.sources import sinks
-from lakeloom.sources.tables import read_table
+from lakeloom.sources.tables import BRONZE_SCHEMA, read_table
 
 STORED_COLUMNS = ["id", "sale_date", "product", "category", "quantity", "unit_price", "region", "source_file", "ingestion_ts", "total"]
 LOAD_KEYS = ["source_file", "ingestion_ts"]
@@ -144,13 +146,18 @@ SELECT {_COLS} FROM h WHERE NOT COALESCE(region = 'Centro' AND category = 'Acces
 MERGED_COLUMNS = ["id", "sale_date", "product", "category", "quantity", "unit_price", "region", "discount"]
 
 
-def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the correction feed by sale id: latest change wins, deletes remove, upserts replace or insert."""
-    table, _ = load_history(spark, data_dir, "merge_corrections")
+def _merge_feed(spark: SparkSession, data_dir: str, table: VersionedTable) -> None:
+    """Merges the correction feed as one version; corrections without an id are set aside."""
     feed = read_table(spark, data_dir, "sale_corrections")
     feed.where(F.col("id").isNull()).write.mode("overwrite").parquet(table.root + "_set_aside")
     table.add_column("discount", T.DecimalType(5, 4))
     table.merge(latest_change_per_key(feed, "id", ["changed_at", "correction_id"]), key="id")
+
+
+def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the correction feed by sale id: latest change wins, deletes remove, upserts replace or insert."""
+    table, _ = load_history(spark, data_dir, "merge_corrections")
+    _merge_feed(spark, data_dir, table)
     return table.read().select(*MERGED_COLUMNS)
 
 
@@ -166,6 +173,60 @@ SELECT id, sale_date, product, category, quantity, unit_price, region, discount
 """
 
 
+def gold_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the correction feed into the sales table, then replace Silver and Gold from it; return Gold."""
+    root, dim = work_dir(spark, "corrected_gold"), product_dim(spark, data_dir)
+    table = VersionedTable(spark, root + "/sales")
+    table.create(sales(spark, data_dir))
+    _merge_feed(spark, data_dir, table)
+    M.build_silver(spark, table.read().select(*BRONZE_SCHEMA.fieldNames()), dim, root + "/silver")
+    M.build_gold(spark, spark.read.parquet(root + "/silver"), root + "/gold")
+    return spark.read.parquet(root + "/gold")
+
+
+GOLD_AFTER_CORRECTIONS_SQL = f"""
+WITH merged AS ({MERGE_CORRECTIONS_SQL.replace("FROM sale_rows", "FROM main.sale_rows")}),
+sale_rows AS (SELECT *, NULL AS source_file, NULL AS ingestion_ts FROM merged),
+{SILVER_CTE_SQL.strip()}, {GOLD_CTE_SQL.strip()}
+SELECT region, category, year, month, year_month, revenue, profit, transactions, avg_ticket, units, CAST(NULL AS TIMESTAMP) AS gold_ts
+FROM gold
+"""
+
+
+def rebuild_versioned_gold(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Gold of the first k loads (default: half, rounded up), replaced by Gold of all loads; each metric in both versions."""
+    rows, dim = sales(spark, data_dir), product_dim(spark, data_dir)
+    loads = rows.select("ingestion_ts", "source_file").distinct()
+    k = k or math.ceil(loads.count() / 2)
+    last = loads.orderBy("ingestion_ts", "source_file").offset(max(k - 1, 0)).first()
+    at = F.col("ingestion_ts")
+    early = rows.where((at < last[0]) | ((at == last[0]) & (F.col("source_file") <= last[1]))) if last else rows
+    table = VersionedTable(spark, work_dir(spark, "versioned_gold") + "/gold")
+    versions = {
+        "before": table.create(M.gold_frame(M.silver_frame(early, dim))),
+        "after": table.replace(M.gold_frame(M.silver_frame(rows, dim))),
+    }
+    both = reduce(DataFrame.unionByName, [table.read(v).withColumn("side", F.lit(side)) for side, v in versions.items()])
+    metrics = [
+        F.max(F.when(F.col("side") == side, F.col(metric))).alias(f"{metric}_{side}")
+        for metric in ("revenue", "profit", "transactions") for side in versions
+    ]
+    return both.groupBy("region", "category", "year_month").agg(*metrics)
+
+
+_EARLY_GOLD_SQL = f"""
+WITH l AS (SELECT *, ROW_NUMBER() OVER (ORDER BY ingestion_ts, source_file) AS v, COUNT(*) OVER () AS n
+           FROM (SELECT DISTINCT ingestion_ts, source_file FROM main.sale_rows)),
+sale_rows AS (SELECT s.* FROM main.sale_rows s JOIN l USING (ingestion_ts, source_file) WHERE v <= CEIL(n / 2.0)),
+{SILVER_CTE_SQL.strip()}, {GOLD_CTE_SQL.strip()} SELECT * FROM gold"""
+REBUILD_VERSIONED_GOLD_SQL = f"""
+WITH b AS ({_EARLY_GOLD_SQL}), a AS (WITH {SILVER_CTE_SQL}, {GOLD_CTE_SQL} SELECT * FROM gold)
+SELECT a.region, a.category, a.year_month, b.revenue AS revenue_before, a.revenue AS revenue_after, b.profit AS profit_before,
+       a.profit AS profit_after, b.transactions AS transactions_before, a.transactions AS transactions_after
+FROM a LEFT JOIN b ON a.region = b.region AND a.category IS NOT DISTINCT FROM b.category AND a.year_month = b.year_month
+"""
+
+
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between the latest load version and the price update after it."""
     table, _ = load_history(spark, data_dir, "compare_versions")

@@ -36,6 +36,14 @@ def word_count(lines: DataFrame, col: str = "line", strip_chars: str = STRIP_CHA
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Per normalised word and file: how often it occurs, and the numbers of the lines that hold it."""
+    found = lines.select("file_name", "line_no", F.explode(normalized_tokens("line")).alias("word"))
+    return found.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
 def top_words(counts: DataFrame, n: int = 30) -> DataFrame:
     """The n most frequent words with rank 1..n (ties by word, code-point order)."""
     w = Window.orderBy(F.desc("occurrences"), F.asc("word"))

@@ -16,7 +16,7 @@ or malformed; text fields are kept exactly, empty becoming null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEADER = "id,sale_date,product,category,quantity,unit_price,region"
@@ -118,6 +118,33 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_differences(lines: DataFrame) -> DataFrame:
+    """Lines that differ between each delivery of a file and the one before it, or one ``repeat`` row if none does.
+
+    Blank and header lines, line ends and line order make no difference.  Each
+    delivery counts its lines for itself and against the next one, so all pairs of
+    deliveries are compared in a single aggregate.
+    """
+    order = Window.partitionBy("file_name").orderBy("arrived_at")
+    deliveries = lines.select("file_name", "arrived_at").distinct().select(
+        "file_name", "arrived_at", F.lag("arrived_at").over(order).alias("before"), F.lead("arrived_at").over(order).alias("after")
+    )
+    content = classify(lines).where(~F.col("kind").isin(KIND_BLANK, KIND_HEADER))
+    counted = content.groupBy("file_name", "arrived_at", "text").agg(F.count(F.lit(1)).alias("n")).join(deliveries, ["file_name", "arrived_at"])
+    own = F.struct(F.col("before").alias("previous_arrived_at"), F.col("arrived_at"), F.col("n"))
+    against = F.struct(F.col("arrived_at").alias("previous_arrived_at"), F.col("after").alias("arrived_at"), (-F.col("n")).alias("n"))
+    pairs = counted.select("file_name", "text", F.inline(F.array(own, against))).where("previous_arrived_at is not null and arrived_at is not null")
+    key = ["file_name", "previous_arrived_at", "arrived_at"]
+    changed = pairs.groupBy(*key, "text").agg(F.sum("n").alias("n")).where("n <> 0").select(
+        *key, F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.col("text").alias("line"), F.abs("n").alias("copies")
+    )
+    resent = deliveries.where("before is not null").select("file_name", F.col("before").alias("previous_arrived_at"), "arrived_at")
+    same = resent.join(changed.select("file_name", "arrived_at").distinct(), ["file_name", "arrived_at"], "left_anti")
+    return changed.unionByName(
+        same.select(*key, F.lit("repeat").alias("change"), F.lit(None).cast("string").alias("line"), F.lit(0).cast("bigint").alias("copies"))
+    )
+
+
 def delivery_key(file_name: str | Column = "file_name", arrived_at: str | Column = "arrived_at") -> Column:
     """A stable path-safe key of one delivery (file name and arrival instant)."""
     fn = F.col(file_name) if isinstance(file_name, str) else file_name

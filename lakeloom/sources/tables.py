@@ -84,6 +84,7 @@ SCHEMAS = {
     "sale_rows": BRONZE_SCHEMA,
     "product_dim": PRODUCT_DIM_SCHEMA,
     "delivery_lines": DELIVERY_SCHEMA,
+    "resent_lines": DELIVERY_SCHEMA,
     "sale_corrections": CORRECTION_SCHEMA,
     "corpus_lines": CORPUS_SCHEMA,
     "snapshot_log": SNAPSHOT_LOG_SCHEMA,

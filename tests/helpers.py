@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["sale_rows", "product_dim", "delivery_lines", "sale_corrections", "corpus_lines", "snapshot_log", "snapshot_refs"]
+TABLES = ["sale_rows", "product_dim", "delivery_lines", "resent_lines", "sale_corrections", "corpus_lines", "snapshot_log", "snapshot_refs"]
 
 
 def _norm(v):
