@@ -1,9 +1,9 @@
 """The five-section sales report as one long table (section, item, metric, value).
 
 The summary, region, category and price sections come from one aggregate over
-grouping sets ((), (region), (category)): the sales table is scanned once and
-partially aggregated on every task before the shuffle.  The top-sales section
-is a separate top-k.  Each section is unpivoted into (metric, value) rows.
+grouping sets ((), (region), (category)), partially aggregated on every task before
+the shuffle; each group turns into the rows of its sections.  The top-sales section
+is a top-k with a scan of its own, so the sales table is read twice.
 """
 
 from __future__ import annotations
@@ -22,13 +22,11 @@ def _mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, as_double(total) / F.col(count))
 
 
-def _section(df: DataFrame, section: str, item: Column | None, metrics: dict[str, Column]) -> DataFrame:
-    wide = df.select(
-        F.lit(section).alias("section"),
-        (item if item is not None else F.lit(None)).cast("string").alias("item"),
-        *[c.cast("double").alias(m) for m, c in metrics.items()],
-    )
-    return wide.unpivot(["section", "item"], list(metrics), "metric", "value")
+def _section(section: str, item: Column, metrics: dict[str, Column]) -> list[Column]:
+    return [
+        F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"), F.lit(m).alias("metric"), c.cast("double").alias("value"))
+        for m, c in metrics.items()
+    ]
 
 
 def sales_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
@@ -50,23 +48,16 @@ def sales_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
         "sales": F.col("sales"), "units": F.col("units"), "revenue": as_double("_rev"),
         "avg_total": _mean("_rev", "_n"), "avg_price": _mean("_psum", "_pn"),
     }
-    total = stats.where(F.col("_gid") == _TOTAL)
-    by_region = stats.where(F.col("_gid") == _BY_REGION)
-    by_category = stats.where(F.col("_gid") == _BY_CATEGORY)
-    top = ranking.top_sales(sales, top_n)
-    parts = [
-        _section(total, "summary", None, {
-            "transactions": F.col("transactions"), "units": F.col("units"), "revenue": as_double("_rev"),
-            "avg_total": _mean("_rev", "_n"),
-        }),
-        _section(by_region, "region", F.col("region"), group_stats),
-        _section(by_category, "category", F.col("category"), group_stats),
-        _section(top, "top_sales", F.col("rank"), {"id": F.col("id"), "total": F.col("total")}),
-        _section(by_category, "prices", F.col("category"), {
-            "min_price": as_double("_pmin"), "avg_price": _mean("_psum", "_pn"), "max_price": as_double("_pmax"),
-        }),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    summary = _section("summary", F.lit(None), {
+        "transactions": F.col("transactions"), "units": F.col("units"), "revenue": as_double("_rev"), "avg_total": _mean("_rev", "_n"),
+    })
+    prices = _section("prices", F.col("category"), {
+        "min_price": as_double("_pmin"), "avg_price": _mean("_psum", "_pn"), "max_price": as_double("_pmax"),
+    })
+    rows = (
+        F.when(F.col("_gid") == _TOTAL, F.array(*summary))
+        .when(F.col("_gid") == _BY_REGION, F.array(*_section("region", F.col("region"), group_stats)))
+        .when(F.col("_gid") == _BY_CATEGORY, F.array(*_section("category", F.col("category"), group_stats), *prices))
+    )
+    top = F.array(*_section("top_sales", F.col("rank"), {"id": F.col("id"), "total": F.col("total")}))
+    return stats.select(F.inline(rows)).unionByName(ranking.top_sales(sales, top_n).select(F.inline(top)))

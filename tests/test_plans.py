@@ -79,3 +79,7 @@ def test_sales_dataset_serves_pruned_and_filtered_reads(spark, data_root):
 def test_frequent_words_take_one_scan_without_python(spark, data_root):
     plan = _plan(text.approx_top_words(spark, f"{data_root}/sf0.001"))
     assert plan.count("FileScan") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_sales_report_reads_the_sales_twice(spark, data_root):
+    assert _plan(sales.sales_report(spark, f"{data_root}/sf0.001")).count("FileScan") == 2
