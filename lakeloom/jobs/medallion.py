@@ -173,9 +173,10 @@ ORDER BY column_name
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the Silver table from Bronze and the dimension; return the stored table."""
+    """Replace the Silver table from Bronze and the dimension, with its row counts beside it; return the stored table."""
     path = work_dir(spark, "silver") + "/silver"
-    M.build_silver(spark, sales(spark, data_dir), product_dim(spark, data_dir), path)
+    built = M.build_silver(spark, sales(spark, data_dir), product_dim(spark, data_dir), path)
+    spark.createDataFrame([built.report]).coalesce(1).write.parquet(path + "_report")
     return spark.read.parquet(path)
 
 
@@ -320,9 +321,10 @@ p AS (
 
 
 def ingest_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every raw CSV delivery into Bronze (malformed lines quarantined); return Bronze."""
+    """Parse every raw CSV delivery into Bronze (malformed lines quarantined, rows per delivery reported); return Bronze."""
     root = work_dir(spark, "ingest_bronze")
-    I.ingest_deliveries(spark, read_table(spark, data_dir, "delivery_lines"), root + "/bronze", root + "/quarantine")
+    loaded = I.ingest_deliveries(spark, read_table(spark, data_dir, "delivery_lines"), root + "/bronze", root + "/quarantine")
+    loaded.report.write.parquet(root + "/report")
     return I.read_bronze(spark, root + "/bronze")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.plans.versioned import VersionedTable
+from lakeloom.session import work_dir
 from lakeloom.sources.tables import CORRECTION_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
@@ -36,11 +37,10 @@ def apply_batch(table: VersionedTable, winners: DataFrame, batch_id: int) -> Non
     """Merge one micro-batch's winners as a table version, unless that batch is already committed."""
     if str(batch_id) in table.commit_tags(BATCH_TAG):
         return
-    winners = winners.persist()  # the merge reads it several times; the state behind it is updated once
-    try:
-        table.merge(winners, key="id", tag={BATCH_TAG: str(batch_id)})
-    finally:
-        winners.unpersist()
+    # The merge reads the winners several times; written once, they update the state behind them once.
+    path = work_dir(table.spark, "correction_batch")
+    winners.write.parquet(path)
+    table.merge(table.spark.read.schema(winners.schema).parquet(path), key="id", tag={BATCH_TAG: str(batch_id)})
 
 
 def corrections_stream(
