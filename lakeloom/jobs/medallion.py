@@ -15,6 +15,7 @@ from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sale
 from lakeloom.operators.joins import unmatched_keys
 from lakeloom.plans import medallion as M
 from lakeloom.plans import ingest as I
+from lakeloom.plans.versioned import VersionedTable
 from lakeloom.sources import delivery as D
 from lakeloom.sources.tables import read_table
 from lakeloom.session import work_dir
@@ -390,6 +391,25 @@ SELECT id, sale_date, product, category, quantity, unit_price, region, file_name
 """
 
 
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first deliveries and then the later ones into Bronze; a file sent again replaces its earlier rows."""
+    root = work_dir(spark, "replace_resent")
+    bronze = VersionedTable(spark, root + "/bronze")
+    for feed in ("delivery_lines", "resent_lines"):
+        I.replace_resent_files(bronze, read_table(spark, data_dir, feed), root + "/ledger", root + "/quarantine")
+    return bronze.read()
+
+
+REPLACE_RESENT_FILES_SQL = f"""
+WITH feed AS (SELECT * FROM main.delivery_lines UNION ALL SELECT * FROM resent_lines),
+delivery_lines AS (SELECT * FROM feed QUALIFY arrived_at = MAX(arrived_at) OVER (PARTITION BY file_name)),
+{_DELIVERY_PARSE_SQL.strip()}
+SELECT id, sale_date, product, category, quantity, unit_price, region, file_name AS source_file,
+       CAST(NULL AS TIMESTAMP) AS ingestion_ts
+FROM p WHERE kind = 'parsed'
+"""
+
+
 def redelivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For files delivered more than once, the lines that differ: tells double uploads from corrected ones."""
     return D.redelivery_differences(read_table(spark, data_dir, "delivery_lines").unionByName(read_table(spark, data_dir, "resent_lines")))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lakeloom.functions.money import as_double, line_total
 from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sales
 from lakeloom.plans import medallion as M
+from lakeloom.plans.erasure import erase_sales
 from lakeloom.plans.versioned import VersionedTable, VersionNotReadable, latest_change_per_key
 from lakeloom.session import work_dir
 from lakeloom.sources import sinks
@@ -382,3 +383,30 @@ def table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path, size and record count of every data file behind the table's current version."""
     table, _ = load_history(spark, data_dir, "table_files")
     return table.files()
+
+
+def erase_sales_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the sales whose latest correction is a delete from all layers and their history; rows and revenue lost."""
+    root = work_dir(spark, "erase_sales")
+    dim = product_dim(spark, data_dir)
+    bronze, silver, gold = (VersionedTable(spark, f"{root}/{layer}") for layer in ("bronze", "silver", "gold"))
+    bronze.create(sales(spark, data_dir))
+    silver.create(M.silver_frame(bronze.read(), dim))
+    gold.create(M.gold_frame(silver.read()))
+    latest = latest_change_per_key(read_table(spark, data_dir, "sale_corrections"), "id", ["changed_at", "correction_id"])
+    return erase_sales(bronze, silver, gold, dim, latest.where("action = 'delete'"))
+
+
+_LAYER_SIZES_SQL = f"""
+WITH {SILVER_CTE_SQL}, {GOLD_CTE_SQL}
+SELECT 'bronze' AS layer, COUNT(*) AS n, CAST(NULL AS DOUBLE) AS revenue FROM sale_rows
+UNION ALL SELECT 'silver', COUNT(*), CAST(COALESCE(SUM(total_exact), 0) AS DOUBLE) FROM silver
+UNION ALL SELECT 'gold', COUNT(*), CAST(COALESCE(SUM(revenue_exact), 0) AS DOUBLE) FROM gold"""
+ERASE_SALES_EVERYWHERE_SQL = f"""
+WITH withdrawn AS (SELECT id FROM sale_corrections WHERE id IS NOT NULL GROUP BY id
+                   HAVING arg_max(action, (changed_at, correction_id)) = 'delete'),
+b AS ({_LAYER_SIZES_SQL}),
+a AS (WITH sale_rows AS (SELECT * FROM main.sale_rows WHERE id IS NULL OR id NOT IN (SELECT id FROM withdrawn))
+      SELECT * FROM ({_LAYER_SIZES_SQL}))
+SELECT layer, b.n AS rows_before, a.n AS rows_after, b.revenue AS revenue_before, a.revenue AS revenue_after FROM b JOIN a USING (layer)
+"""

@@ -545,21 +545,33 @@ class VersionedTable:
         repeated = changes.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").first()
         if repeated:
             raise ValueError(f"{repeated['count']} changes for {key} {repeated[key]}")
+        keyed = changes.where(F.col(key).isNotNull())
+        inserts = keyed.where(F.col(action_col) != F.lit(delete_value))
+        inserts = inserts.select(*[c for c in inserts.columns if c in self.current_schema().names()])
+        return self.replace_matching(keyed.select(key), inserts, committed_at, tag)
+
+    def replace_matching(
+        self, keys: DataFrame, rows: DataFrame | None = None, committed_at: _dt.datetime | None = None,
+        tag: Mapping[str, str] | None = None,
+    ) -> int:
+        """Remove the rows whose values are listed in ``keys`` and add ``rows``, as one new version.
+
+        ``keys`` holds one or more of the table's columns; null values never match.
+        """
         parent = self._entry(self.current_version())
         schema = self.current_schema()
         version = self._next_version()
-        keys = changes.where(F.col(key).isNotNull()).select(key)
-        current = self._logical(self._physical_rows(parent), schema, keep_ids=True)
-        hit = current.where(F.col(key).isNotNull()).join(keys, key, "left_semi")
-        inserts = changes.where(F.col(key).isNotNull() & (F.col(action_col) != F.lit(delete_value)))
-        inserts = inserts.select(*[c for c in inserts.columns if c in schema.names()])
-        obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-        folder = self._write_rows(self._to_physical(inserts, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
-        added = int(obs.get.get("n", 0))
+        hit = self._logical(self._physical_rows(parent), schema, keep_ids=True).join(keys, keys.columns, "left_semi")
+        folder, added = None, 0
+        if rows is not None:
+            obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+            folder = self._write_rows(self._to_physical(rows, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
+            added = int(obs.get.get("n", 0))
         removed = self._write_removed(hit, version)
         summary = {"added-records": added, "deleted-records": removed, "total-records": self._total(parent) + added - removed}
         summary.update(tag or {})
-        self._commit([self._entry_dict(version, folder, parent["version"], "overwrite", summary, added > 0, removed > 0, schema, committed_at)])
+        operation = "delete" if rows is None else "overwrite"
+        self._commit([self._entry_dict(version, folder, parent["version"], operation, summary, added > 0, removed > 0, schema, committed_at)])
         return version
 
     def rollback(self, version: int, at: _dt.datetime | None = None) -> None:

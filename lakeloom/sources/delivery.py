@@ -16,8 +16,9 @@ or malformed; text fields are kept exactly, empty becoming null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 HEADER = "id,sale_date,product,category,quantity,unit_price,region"
 BOM = "\ufeff"
@@ -118,6 +119,23 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of every file below ``folder``, read by ``spark.read`` or ``spark.readStream``.
+
+    A line ends only at a newline, also inside quotes, so large files are split
+    among tasks.  ``file_name`` is the file's own name without folders and
+    ``arrived_at`` its modification time; lines are not numbered.  Files whose names
+    begin with an underscore or a dot are skipped, as Spark does everywhere.
+    """
+    lines = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    # Spark gives the name URL-encoded, but leaves a plus sign as it is.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        name.alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
 def redelivery_differences(lines: DataFrame) -> DataFrame:
     """Lines that differ between each delivery of a file and the one before it, or one ``repeat`` row if none does.
 
@@ -143,10 +161,3 @@ def redelivery_differences(lines: DataFrame) -> DataFrame:
     return changed.unionByName(
         same.select(*key, F.lit("repeat").alias("change"), F.lit(None).cast("string").alias("line"), F.lit(0).cast("bigint").alias("copies"))
     )
-
-
-def delivery_key(file_name: str | Column = "file_name", arrived_at: str | Column = "arrived_at") -> Column:
-    """A stable path-safe key of one delivery (file name and arrival instant)."""
-    fn = F.col(file_name) if isinstance(file_name, str) else file_name
-    ts = F.col(arrived_at) if isinstance(arrived_at, str) else arrived_at
-    return F.substring(F.sha2(F.concat_ws("|", fn, F.unix_micros(ts).cast("string")), 256), 1, 32)

@@ -17,6 +17,7 @@ OPEN_COLUMNS = {
     "run_medallion": ("gold_ts",),
     "ingest_bronze_batches": ("ingestion_ts",),
     "idempotent_batch_append": ("ingestion_ts",),
+    "replace_resent_files": ("ingestion_ts",),
 }
 
 

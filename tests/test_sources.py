@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from lakeloom.plans import ingest as I
+from lakeloom.plans.versioned import VersionedTable
 from lakeloom.sources import delivery as D
 from lakeloom.sources import sinks
 from lakeloom.sources import text as TX
 from lakeloom.sources.tables import DELIVERY_SCHEMA
+from lakeloom.streaming.bronze import csv_folder_stream
 
 T0 = _dt.datetime(2024, 1, 8, 10, 0, tzinfo=_dt.timezone.utc)
 T1 = _dt.datetime(2024, 1, 9, 10, 0, tzinfo=_dt.timezone.utc)
@@ -83,9 +86,54 @@ def test_bronze_loads_are_idempotent_per_delivery(spark, tmp_path):
     assert bronze.count() == 3
     assert bronze.where(F.col("source_file") == "a.csv").count() == 2
     assert spark.read.parquet(root + "/quarantine").count() == 1
-    # A rerun of a delivery rewrites its partition instead of adding rows.
-    I.write_bronze(I.keyed_bronze(lines, None), root + "/bronze", replace=False)
+    # A run written again, as after a stop before it was recorded, replaces its rows instead of adding some.
+    I.write_run(D.bronze_rows(lines, F.current_timestamp()), root + "/bronze", "load-0")
     assert I.read_bronze(spark, root + "/bronze").count() == 3
+    # A later delivery gets a folder of its own.
+    late = _lines(spark, [("c.csv", 1, "3,2024-01-02,A,B,1,1.00,C", T1)])
+    assert I.append_new_deliveries(spark, lines.unionByName(late), root + "/bronze", root + "/ledger", root + "/quarantine") == 1
+    assert I.read_bronze(spark, root + "/bronze").count() == 4
+
+
+def test_resent_files_replace_their_earlier_rows(spark, tmp_path):
+    # Made-up deliveries: a.csv is corrected, b.csv is emptied, c.csv stays.
+    first = [("a.csv", 1, "1,2024-01-02,A,B,1,1.00,C", T0), ("b.csv", 1, "2,2024-01-02,A,B,1,1.00,C", T0),
+             ("c.csv", 1, "3,2024-01-02,A,B,1,1.00,C", T0)]
+    again = [("a.csv", 1, "1,2024-01-02,A,B,5,1.00,C", T1), ("a.csv", 2, "1,2024-01-02,A,B,5,1.00,C", T1),
+             ("a.csv", 3, "bad", T1), ("b.csv", 1, D.HEADER, T1)]
+    want = [(1, 5), (1, 5), (3, 1)]
+    for case, feeds in {"in order": [first, again, again], "late": [again, first], "at once": [first + again]}.items():
+        root = str(tmp_path / case.replace(" ", "_"))
+        table = VersionedTable(spark, root + "/bronze")
+        for feed in feeds:
+            I.replace_resent_files(table, _lines(spark, feed), root + "/ledger", root + "/quarantine")
+        assert sorted((r["id"], r["quantity"]) for r in table.read().collect()) == want, case
+        assert spark.read.parquet(root + "/quarantine").count() == 1
+    # A run that stopped before it was recorded is repeated with the same result.
+    I.replace_resent_files(table, _lines(spark, first + again), root + "/other_ledger", root + "/quarantine")
+    assert sorted((r["id"], r["quantity"]) for r in table.read().collect()) == want
+
+
+def test_folder_of_csv_files_loads_each_file_once(spark, tmp_path):
+    # Made-up uploads: the same name in two folders, an empty file, a quoted comma, carriage returns.
+    root, uploads = str(tmp_path), tmp_path / "uploads"
+    files = {
+        "mon/a+b %1.csv": f"{D.BOM}{D.HEADER}\r\n1,2024-01-02,A,B,1,1.00,C\r\n", "tue/a+b %1.csv": f"{D.HEADER}\n1,2024-01-02,A,B,1,1.00,C",
+        "mon/empty.csv": "", "mon/header.csv": D.HEADER + "\n", "wed/deep/c.csv": '2,2024-01-02,"A, x",B,1,1.00,C\nbad\n',
+    }
+    for names in (["mon/a+b %1.csv", "mon/empty.csv", "mon/header.csv"], ["tue/a+b %1.csv", "wed/deep/c.csv"], []):
+        for name in names:
+            (uploads / name).parent.mkdir(parents=True, exist_ok=True)
+            (uploads / name).write_bytes(files[name].encode())
+            os.utime(uploads / name, (1_600_000_000 - 10**7 * len(name),) * 2)  # old files count as well
+        csv_folder_stream(spark, str(uploads), root + "/bronze", root + "/quarantine", root + "/checkpoint", 2)
+    want = [(1, "A", "a+b %1.csv"), (1, "A", "a+b %1.csv"), (2, "A, x", "c.csv")]
+    streamed = I.read_bronze(spark, root + "/bronze").collect()
+    assert sorted((r["id"], r["product"], r["source_file"]) for r in streamed) == want
+    assert [r["file_name"] for r in spark.read.parquet(root + "/quarantine").collect()] == ["c.csv"]
+    I.ingest_deliveries(spark, D.read_csv_folder(spark.read, str(uploads)), root + "/at_once", root + "/set_aside")
+    at_once = I.read_bronze(spark, root + "/at_once").collect()
+    assert sorted((r["id"], r["product"], r["source_file"]) for r in at_once) == want
 
 
 def test_count_files_round_trip_losslessly(spark, tmp_path):
