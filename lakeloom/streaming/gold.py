@@ -16,6 +16,7 @@ from lakeloom.functions.calendar import year_month_of
 from lakeloom.functions.money import as_double, line_profit, line_total, mean_half_up
 from lakeloom.plans import medallion as M
 from lakeloom.operators.joins import enrich
+from lakeloom.session import work_dir
 from lakeloom.sources.tables import BRONZE_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
@@ -34,9 +35,12 @@ def gold_state(bronze_stream: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def publish_gold(state: DataFrame, gold_path: str) -> None:
+def publish_gold(spark: SparkSession, state: DataFrame, gold_path: str) -> None:
     """Overwrite the Gold table with the complete, updated aggregate."""
-    gold = state.select(
+    # Sorting reads its input twice; written once, the aggregate updates the state behind it once.
+    path = work_dir(spark, "gold_state")
+    state.write.parquet(path)
+    gold = spark.read.schema(state.schema).parquet(path).select(
         "region", "category", "year", "month", year_month_of("year", "month").alias("year_month"),
         as_double("_revenue").alias("revenue"), as_double("_profit").alias("profit"), "transactions",
         mean_half_up(F.col("_revenue"), F.col("transactions")).alias("avg_ticket"), "units",
@@ -51,5 +55,5 @@ def gold_stream(
     """Update Gold from every load available in ``landing``, resuming from ``checkpoint``; waits until done."""
     loads = read_landing(spark, landing, BRONZE_SCHEMA, max_files_per_trigger).select(*BRONZE_SCHEMA.fieldNames())
     state = gold_state(loads, dim)
-    writer = state.writeStream.outputMode("complete").foreachBatch(lambda b, _id: publish_gold(b, gold_path))
+    writer = state.writeStream.outputMode("complete").foreachBatch(lambda b, _id: publish_gold(spark, b, gold_path))
     return run_available(writer, checkpoint)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.words import word_count
 from lakeloom.plans import ingest as I
+from lakeloom.plans import medallion as M
+from lakeloom.plans.versioned import VersionedTable
 from lakeloom.sources import delivery as D
-from lakeloom.sources.tables import BRONZE_SCHEMA, CORPUS_SCHEMA, DELIVERY_SCHEMA, PRODUCT_DIM_SCHEMA
-from lakeloom.streaming import bronze, windows, words
+from lakeloom.sources.tables import BRONZE_SCHEMA, CORPUS_SCHEMA, CORRECTION_SCHEMA, DELIVERY_SCHEMA, PRODUCT_DIM_SCHEMA
+from lakeloom.streaming import audit, bronze, corrections, gold, windows, words
 
 
 def _land(df, landing, unit):
@@ -77,3 +79,48 @@ def test_closed_weeks_match_a_batch_aggregate(spark, tmp_path):
             want[start] += float(s[4] * s[5])
             counts[start] += 1
     assert got == {k: (want[k], counts[k]) for k in want}
+
+
+def _sale(i, day, load, quantity=1):
+    at = _dt.datetime(2024, 3, load, tzinfo=_dt.timezone.utc)
+    return (i, day, "A", "c", quantity, Decimal("2.50"), "N", f"load{load}.csv", at)
+
+
+def test_gold_and_audit_streams_resume_and_replay(spark, tmp_path):
+    jan, feb, later = _dt.date(2024, 1, 5), _dt.date(2024, 2, 28), _dt.date(2024, 5, 1)
+    phases = [[_sale(1, jan, 1), _sale(2, feb, 1)], [_sale(3, jan, 2, 4), _sale(4, None, 2), _sale(5, later, 2)]]
+    dim = spark.createDataFrame([("A", "c", "s", 0.2)], PRODUCT_DIM_SCHEMA)
+    root = str(tmp_path)
+    for n, rows in enumerate(phases):
+        _land(spark.createDataFrame(rows, BRONZE_SCHEMA).withColumn("unit", F.lit(f"u{n}")), root + "/landing", "unit")
+        gold.gold_stream(spark, root + "/landing", dim, root + "/gold", root + "/cp_gold", 1)
+        audit.audit_stream(spark, root + "/landing", root + "/audit", root + "/cp_audit", 1)
+    everything = spark.createDataFrame(phases[0] + phases[1], BRONZE_SCHEMA)
+    want = M.gold_frame(M.silver_frame(everything, dim)).drop("gold_ts")
+    assert Counter(spark.read.parquet(root + "/gold").drop("gold_ts").collect()) == Counter(want.collect())
+    counts = {"load1.csv": (2, 1, 0, 0), "load2.csv": (3, 1, 1, 1)}
+    audit.audit_batch(spark.createDataFrame(phases[1], BRONZE_SCHEMA), 1, root + "/audit", "UTC")  # the second batch once more
+    assert {r["source_file"]: tuple(r)[2:] for r in audit.read_audit(spark, root + "/audit").collect()} == counts
+
+
+def test_corrections_stream_keeps_the_latest_change_and_skips_replays(spark, tmp_path):
+    at, day = _dt.datetime(2024, 3, 1, tzinfo=_dt.timezone.utc), _dt.date(2024, 1, 5)
+
+    def change(n, i, action, quantity, hours):
+        return (n, i, action, day, "A", "c", quantity, Decimal("1.00"), "N", None, at + _dt.timedelta(hours=hours))
+
+    phases = [[change(1, 1, "upsert", 10, 5), change(2, 2, "delete", None, 1), change(3, None, "upsert", 9, 1)],
+              [change(4, 1, "upsert", 20, 2), change(5, 3, "upsert", 30, 1)]]  # the change to sale 1 comes late
+    root = str(tmp_path)
+    table = VersionedTable(spark, root + "/table")
+    table.create(spark.createDataFrame([_sale(1, day, 1), _sale(2, day, 1)], BRONZE_SCHEMA))
+    table.add_column("discount", "decimal(5,4)")
+    for n, rows in enumerate(phases):
+        _land(spark.createDataFrame(rows, CORRECTION_SCHEMA).withColumn("unit", F.lit(f"u{n}")), root + "/landing", "unit")
+        corrections.corrections_stream(spark, root + "/landing", table, root + "/aside", root + "/cp", 1)
+    want = [(1, 10), (3, 30)]
+    assert sorted((r["id"], r["quantity"]) for r in table.read().collect()) == want
+    assert [r["correction_id"] for r in spark.read.parquet(root + "/aside").collect()] == [3]
+    version = table.current_version()
+    corrections.apply_batch(table, spark.createDataFrame(phases[0][:1], CORRECTION_SCHEMA), 0)
+    assert table.current_version() == version
