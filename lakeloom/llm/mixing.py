@@ -2,12 +2,12 @@
 
 Each source is cut into blocks by a hash of its document ids.  Its target decides
 how many of its blocks the mix draws, whole epochs first; one more block is drawn
-in part.  The quotas of all sources are then split between two halves of the
+in part, and further ones if its documents do not fill the target.  The quotas of all sources are then split between two halves of the
 output shards by a multivariate hypergeometric draw, and again within each half,
 so every shard gets the share that drawing blocks at random would give it.  Shards
 take disjoint blocks in a permuted order and shuffle their documents locally.
 
-Only per-block word totals, at most ``BLOCKS`` for each source, reach the driver.
+Only totals of blocks, at most ``BLOCKS`` for each source, reach the driver.
 """
 
 from __future__ import annotations
@@ -56,11 +56,67 @@ def _fill(block: pd.DataFrame) -> pd.DataFrame:
     """The documents of a block, largest first, that still fit into what the source lacks."""
     docs = block.groupby("id", as_index=False)["size"].sum().sort_values(["size", "id"], ascending=[False, True])
     left, taken = float(block["lacks"].iloc[0]), []
-    for i, size in zip(docs["id"], docs["size"], strict=True):
-        if size <= left:
-            left -= size
-            taken.append(i)
-    return pd.DataFrame({"id": taken}, dtype="int64")
+    for size in docs["size"]:
+        taken.append(size <= left)
+        left -= size if taken[-1] else 0
+    docs = docs[np.array(taken, bool)]
+    return docs.assign(source=block["source"].iloc[0], block=block["block"].iloc[0])[["source", "block", "id", "size"]]
+
+
+def _at_blocks(docs: DataFrame, blocks: list[tuple], column: str, how: str = "inner") -> DataFrame:
+    """``docs`` joined to (source, block, value), with the value in ``column``."""
+    table = docs.sparkSession.createDataFrame(blocks, f"of string, at int, {column}")
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))
+    return docs.join(broadcast_if_small(table), same, how).drop("of", "at")
+
+
+def _choose(sized: DataFrame, later: dict[str | None, list[int]], lacks: dict[str | None, float]) -> DataFrame:
+    """(source, block, id): documents of the blocks ``later`` that fill up what each source ``lacks``.
+
+    The first block is too large to be taken whole and gives what fits.  If that is
+    too little, as next to a very long document, the following blocks give all their
+    documents of up to half the lack, until one block is again too large for that and
+    gives what fits.  So each pass halves the lack at least, and at the end no
+    document left out would fit.
+    """
+    spark, kind = sized.sparkSession, "source string, block int, id bigint, size bigint"
+    later, lacks = dict(later), dict(lacks)
+    crossed = [(s, later[s][0], lacks[s]) for s in later]
+    later = {s: blocks[1:] for s, blocks in later.items()}
+    chosen, whole, rest = spark.createDataFrame([], kind), [], None
+    while crossed:
+        filled = stored(_at_blocks(sized, crossed, "lacks double").groupBy("source", "block").applyInPandas(_fill, kind), "chosen")
+        chosen = chosen.unionByName(filled)
+        lacks |= {s: left for s, _, left in crossed}
+        for r in filled.groupBy("source").agg(F.sum("size").alias("size")).collect():
+            lacks[r["source"]] -= r["size"]
+        still = [(s, lacks[s]) for s, _, _ in crossed if lacks[s] >= 1 and later[s]]
+        crossed = []
+        if not still:
+            break
+        lack = F.broadcast(spark.createDataFrame(still, "of string, lack double"))
+        if rest is None:
+            per_id = sized.join(lack, F.col("source").eqNullSafe(F.col("of"))).groupBy("source", "block", "id", "lack").agg(F.sum("size").alias("size"))
+            rest = stored(per_id.where("size <= lack").drop("lack"), "rest")
+        small = F.col("size") <= F.col("lack") / 2
+        sums = rest.join(lack, F.col("source").eqNullSafe(F.col("of"))).groupBy("source", "block")
+        found = {(r["source"], r["block"]): r for r in sums.agg(F.sum(F.when(small, F.col("size"))).alias("small"), F.min(F.when(~small, F.col("size"))).alias("least")).collect()}
+        for s, left in still:
+            blocks = [b for b in later[s] if (s, b) in found]
+            words = np.array([found[s, b]["small"] or 0 for b in blocks], np.int64)
+            n = int(np.searchsorted(np.cumsum(words), left, side="right"))
+            spare = left - int(words[:n].sum())
+            later[s] = blocks[n + 1 :]
+            if n == len(blocks):  # at most one larger document fits as well
+                n = next((i for i, b in enumerate(blocks) if (found[s, b]["least"] or np.inf) <= spare), n)
+                spare += int(words[n]) if n < len(blocks) else 0
+                whole += [(s, b, left / 2) for b, size in zip(blocks[n + 1 :], words[n + 1 :], strict=True) if size]
+            whole += [(s, b, left / 2) for b, size in zip(blocks[:n], words[:n], strict=True) if size]
+            if n < len(blocks):
+                crossed.append((s, blocks[n], spare))
+    if whole:
+        chosen = chosen.unionByName(_at_blocks(rest, whole, "most double").where("size <= most").drop("most"))
+    return stored(chosen.drop("size"), "chosen")
 
 
 def plan_mix(
@@ -109,7 +165,8 @@ def plan_mix(
     for r in sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
         words[r["source"]][r["block"]] = r["size"]
     draws: dict[str | None, list[int]] = {}
-    lacks = []
+    later: dict[str | None, list[int]] = {}
+    lacks: dict[str | None, float] = {}
     for s in sources:
         epochs = int(targets[s] // sizes[s]) if sizes[s] else 0
         order = random.permutation(blocks[s])
@@ -117,8 +174,11 @@ def plan_mix(
         whole = int(np.searchsorted(np.cumsum(words[s][order]), left, side="right")) if left > 0 else 0
         draws[s] = [int(b) for _ in range(epochs) for b in random.permutation(blocks[s])] + order[:whole].tolist()
         if 0 < left and whole < blocks[s]:
-            draws[s].append(int(order[whole]))
-            lacks.append((s, int(order[whole]), float(left - words[s][order[:whole]].sum())))
+            later[s], lacks[s] = order[whole:].tolist(), float(left - words[s][order[:whole]].sum())
+    chosen = _choose(sized, later, lacks)
+    partial = sorted(((r["source"], r["block"]) for r in chosen.select("source", "block").distinct().collect()), key=lambda x: (x[0] is None, x))
+    for s, block in partial:
+        draws[s].append(block)
 
     quotas = np.array([len(draws[s]) for s in sources], np.int64)
     shares = split_quotas(quotas, max(1, min(shards, int(quotas.sum()))), random) if len(sources) else np.zeros((1, 0), int)
@@ -126,19 +186,13 @@ def plan_mix(
     for s, share_of in zip(sources, shares.T, strict=True):
         for block, shard in zip(draws[s], np.repeat(np.arange(len(share_of)), share_of).tolist(), strict=True):
             taken.setdefault((s, block), []).append(shard)
-    plan = spark.createDataFrame([(s, b, x) for (s, b), x in taken.items()], "of string, at int, shards array<int>")
-    partial = spark.createDataFrame(lacks, "of string, at int, lacks double")
-
-    def per_block(table: DataFrame, how: str) -> DataFrame:
-        same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))
-        return sized.join(broadcast_if_small(table), same, how).drop("of", "at")
-
-    chosen = stored(per_block(partial, "inner").groupBy("source", "block").applyInPandas(_fill, "id bigint"), "chosen").distinct()
-    sized = per_block(plan, "left")
-    mine = per_block(partial, "left").join(broadcast_if_small(chosen.withColumn("chosen", F.lit(True))), "id", "left")
+    planned = _at_blocks(sized, [(s, b, x) for (s, b), x in taken.items()], "shards array<int>", "left")
+    planned = _at_blocks(planned, [(s, b, True) for s, b in partial], "partial boolean", "left")
+    chosen = broadcast_if_small(chosen.select(F.col("source").alias("of"), F.col("id").alias("own"), F.lit(True).alias("chosen")))
+    mine = planned.join(chosen, F.col("source").eqNullSafe(F.col("of")) & F.col("id").eqNullSafe(F.col("own")), "left")
     copies = F.coalesce("shards", F.array().cast("array<int>"))
     # The last draw of a partial block takes only the chosen documents.
-    copies = F.when(F.col("lacks").isNotNull() & F.col("chosen").isNull(), F.slice(copies, 1, F.size(copies) - 1)).otherwise(copies)
+    copies = F.when(F.col("partial") & F.col("chosen").isNull(), F.slice(copies, 1, F.size(copies) - 1)).otherwise(copies)
     return mine.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", copies.alias("shards"))
 
 

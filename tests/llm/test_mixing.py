@@ -27,6 +27,19 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert sorted(map(str, plan_mix(docs, shards=8).collect())) == sorted(map(str, found))
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    rng = random.Random(5)
+    sizes = {(s, i): rng.randrange(5, 40) for s in range(12) for i in range(400)}
+    for s in range(12):
+        sizes[s, 0] = sum(sizes[s, i] for i in range(1, 400)) * 3 // 7  # 30 percent of the source
+    docs = spark.createDataFrame([(1000 * s + i, "w " * n, str(s)) for (s, i), n in sizes.items()], "doc_id bigint, text string, source string")
+    plan = plan_mix(docs, {str(s): 1 for s in range(12)}, share=0.5)
+    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.size("shards")).alias("words")).collect()
+    assert len(taken) == 12
+    for r in taken:
+        assert r.target - 5 < r.words <= r.target
+
+
 def test_targets_reshare_what_exceeds_the_limit():
     assert share_targets({"a": 100, "b": 10, "c": 0}, {"a": 1, "b": 1, "c": 5}, 165, 2) == {"a": 145, "b": 20, "c": 0}
 
