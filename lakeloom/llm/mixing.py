@@ -16,7 +16,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.storage import stored
@@ -52,6 +52,11 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
     return np.concatenate([split_quotas(left, half, random), split_quotas(quotas - left, shards - half, random)])
 
 
+def _key(id_column: str, text_column: str) -> Column:
+    """What tells the documents of a source apart: the id, or a hash of the text where there is none."""
+    return F.coalesce(F.col(id_column).cast("bigint"), F.xxhash64(text_column))
+
+
 def _fill(block: pd.DataFrame) -> pd.DataFrame:
     """The documents of a block, largest first, that still fit into what the source lacks."""
     docs = block.groupby("id", as_index=False)["size"].sum().sort_values(["size", "id"], ascending=[False, True])
@@ -131,7 +136,7 @@ def plan_mix(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """One row per document: its id, ``size``, ``source_size``, ``target`` and ``shards``.
+    """One row per document: its id, ``key``, ``source``, ``size``, ``source_size``, ``target`` and ``shards``.
 
     The mix holds ``share`` times the words of all documents, shared by ``weights``
     (by default 3, 1, 2, repeating over the sources in code point order, null last)
@@ -140,11 +145,13 @@ def plan_mix(
     space.  The same input and seed give the same plan.
 
     Null and empty texts have size 0 and come along with their block.  Rows that
-    repeat an id share one fate, each with its own row.  A null source is a source.
+    repeat an id in a source share one fate, each with its own row; so do rows
+    without an id that repeat a text.  A null source is a source.
     """
     spark, random = docs.sparkSession, np.random.default_rng(seed)
     sized = docs.select(
-        F.col(id_column).cast("bigint").alias("id"),
+        F.col(id_column).cast("bigint").alias("given"),
+        _key(id_column, text_column).alias("id"),
         F.col(source_column).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
     )
@@ -193,10 +200,12 @@ def plan_mix(
     copies = F.coalesce("shards", F.array().cast("array<int>"))
     # The last draw of a partial block takes only the chosen documents.
     copies = F.when(F.col("partial") & F.col("chosen").isNull(), F.slice(copies, 1, F.size(copies) - 1)).otherwise(copies)
-    return mine.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", copies.alias("shards"))
+    return mine.select(F.col("given").alias(id_column), F.col("id").alias("key"), "source", "size", "source_size", "target", copies.alias("shards"))
 
 
-def draw_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+def draw_mix(
+    docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 0
+) -> DataFrame:
     """The mix itself: a row for each copy of a document, with its ``shard``, shuffled within shards.
 
     A shard of more than ``PART_WORDS`` words is dealt at random to several tasks,
@@ -204,7 +213,9 @@ def draw_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", see
     """
     words, shards = plan.agg(F.sum(F.col("size") * F.size("shards")), F.max(F.array_max("shards"))).first()
     parts = 1 + (words or 0) // (PART_WORDS * ((shards or 0) + 1))
-    taken = plan.where(F.size("shards") > 0).select(F.col(id_column).alias("_id"), F.col("shards").alias("_shards")).dropDuplicates(["_id"])
-    rows = docs.drop("shard").join(taken, docs[id_column] == taken["_id"]).select("*", F.posexplode("_shards").alias("_copy", "shard"))
+    taken = plan.where(F.size("shards") > 0).select(F.col("key").alias("_id"), F.col("source").alias("_source"), F.col("shards").alias("_shards"))
+    taken = taken.dropDuplicates(["_id", "_source"])
+    planned = (_key(id_column, text_column) == F.col("_id")) & F.col(source_column).cast("string").eqNullSafe(F.col("_source"))
+    rows = docs.drop("shard").join(taken, planned).select("*", F.posexplode("_shards").alias("_copy", "shard"))
     rows = rows.withColumn("_order", F.xxhash64("_id", "_copy", F.lit(seed))).withColumn("_part", F.pmod("_order", F.lit(parts)))
-    return rows.repartition("shard", "_part").sortWithinPartitions("shard", "_part", "_order").drop("_id", "_shards", "_copy", "_order", "_part")
+    return rows.repartition("shard", "_part").sortWithinPartitions("shard", "_part", "_order").drop("_id", "_source", "_shards", "_copy", "_order", "_part")

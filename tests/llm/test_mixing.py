@@ -40,6 +40,17 @@ def test_a_very_long_document_leaves_no_gap(spark):
         assert r.target - 5 < r.words <= r.target
 
 
+def test_rows_without_an_id_are_drawn(spark):
+    rows = [(i if i % 3 == 0 else None, f"w{i // 2} " * (1 + i % 7), ("a", None)[i % 2]) for i in range(600)]
+    rows += [(None, "same words", "a"), (None, "same words", None), (None, None, "a"), (3, "same id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    plan = plan_mix(docs, share=0.7)
+    copies = sorted((str(r.source), r.doc_id or -1, r.size) for r in plan.collect() for _ in r.shards)
+    mix = draw_mix(docs, plan).collect()
+    assert sorted((str(r.source), r.doc_id or -1, len((r.text or "").split())) for r in mix) == copies
+    assert 200 < len({r.text for r in mix if r.doc_id is None}) < 400
+
+
 def test_targets_reshare_what_exceeds_the_limit():
     assert share_targets({"a": 100, "b": 10, "c": 0}, {"a": 1, "b": 1, "c": 5}, 165, 2) == {"a": 145, "b": 20, "c": 0}
 
