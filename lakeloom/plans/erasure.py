@@ -24,8 +24,11 @@ def erase_sales(
     """Erase the sales whose ids ``withdrawn`` lists, and report what each layer lost.
 
     Every Bronze row with such an id goes; rows without an id stay.  Silver and Gold
-    are rebuilt from the rest, and then all earlier versions expire, which rewrites or
-    deletes the data files that still hold an erased sale.  Erasing again changes nothing.
+    are rebuilt from the rest, and then all earlier versions expire, so no readable
+    version shows an erased sale.  Data folders that these table objects wrote are
+    deleted.  Those of earlier runs still hold the erased sales: the storage's owner
+    must delete the folders that each layer's ``unused_folders`` lists.  Erasing again
+    changes nothing.
     """
     layers = {"bronze": bronze, "silver": silver, "gold": gold}
     before = {name: layer_size(table, REVENUE_COLUMN[name]) for name, table in layers.items()}
