@@ -44,6 +44,11 @@ def word_index(lines: DataFrame) -> DataFrame:
     )
 
 
+def look_up_word(index: DataFrame, word: str) -> DataFrame:
+    """The rows of a stored ``word_index`` for one normalised word; the scan skips the parts that cannot hold it."""
+    return index.where(F.col("word") == word)
+
+
 def top_words(counts: DataFrame, n: int = 30) -> DataFrame:
     """The n most frequent words with rank 1..n (ties by word, code-point order)."""
     w = Window.orderBy(F.desc("occurrences"), F.asc("word"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import ranking, snapshots
 from lakeloom.operators.joins import unmatched_keys
-from lakeloom.operators.words import approx_top_words
+from lakeloom.operators.words import approx_top_words, look_up_word
+from lakeloom.jobs.text import word_index
 from lakeloom.operators import sales as S
 from lakeloom.plans import medallion as M
 from lakeloom.sources.tables import BRONZE_SCHEMA, PRODUCT_DIM_SCHEMA, SNAPSHOT_LOG_SCHEMA
@@ -150,3 +151,11 @@ def test_gold_always_reconciles_with_silver(spark, rows):
     silver = M.silver_frame(bronze, dim)
     result = M.reconcile_layers(silver, M.gold_frame(silver)).collect()
     assert all(r["matches"] for r in result)
+
+
+def test_word_lookup_filters_in_the_scan(spark, tmp_path):
+    lines = [("a.txt", 1, "The end"), ("a.txt", 2, "of the, the day"), ("b.txt", 7, "the"), ("b.txt", 8, "then")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    found = look_up_word(word_index(spark, str(tmp_path)), "the")
+    assert sorted((r.file_name, r.occurrences, r.line_nos) for r in found.collect()) == [("a.txt", 3, [1, 2]), ("b.txt", 1, [7])]
+    assert "EqualTo(word,the)" in found._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
