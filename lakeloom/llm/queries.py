@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.decontamination import find_leaks, words_hit
+from lakeloom.llm.filter_audit import audit_filters
+from lakeloom.llm.graph_search import search_graphs
 from lakeloom.llm.main_text import main_text
 from lakeloom.llm.mixing import plan_mix
 from lakeloom.llm.near_duplicates import near_duplicates
@@ -107,3 +109,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = table(spark, data_dir, "pages")
     return pages.select("page_id", "url", main_text(spark, "html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector among all others."""
+    return search_graphs(table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def filter_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes from each source, in every order they could run in."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
