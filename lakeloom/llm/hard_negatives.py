@@ -34,15 +34,13 @@ class Bucket:
         unit = vectors / np.maximum(length, 1e-300)[:, None]
         self.order = np.argsort(unit, axis=0)
         self.sorted = np.take_along_axis(unit, self.order, axis=0)
-        self.of_label = {label: np.flatnonzero(labels == label) for label in np.unique(labels)}
 
-    def reaching(self, anchor: np.ndarray, focus: np.ndarray, least: float) -> np.ndarray:
-        """Positions of all vectors whose score with ``anchor`` may reach ``least``."""
-        length = np.sqrt((anchor**2).sum())
+    def reaching(self, anchor: np.ndarray, length: float, focus: np.ndarray, least: float) -> np.ndarray:
+        """Flags of all vectors whose score with ``anchor`` may reach ``least``."""
         if least <= 0:  # no range follows from it
-            return np.arange(len(self.ids))
+            return np.ones(len(self.ids), bool)
         if least > length * self.longest * (1 + 1e-9):
-            return np.zeros(0, np.int64)
+            return np.zeros(len(self.ids), bool)
         angle = np.arccos(min(1.0, least / (length * self.longest))) + 1e-6
         hits = np.zeros(len(self.ids), np.int8)
         for f in focus:
@@ -50,23 +48,36 @@ class Bucket:
             low, high = np.cos(min(own + angle, np.pi)) - 1e-9, np.cos(max(own - angle, 0)) + 1e-9
             at = np.searchsorted(self.sorted[:, f], [low, high], side="left")
             hits[self.order[at[0] : at[1], f]] += 1
-        return np.flatnonzero(hits == len(focus))
-
-    def best(self, anchor: np.ndarray, mine: np.ndarray, k: int, least: float = -np.inf, most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the ``k`` best of ``mine`` (flags) with a score from ``least`` to ``most``."""
-        focus = np.argsort(-np.abs(anchor))[:FOCUS]
-        first = np.flatnonzero(mine)
-        if len(first) > 4 * k:  # those that do best on the focus alone set a first score to beat
-            first = first[np.argpartition(self.vectors[np.ix_(first, focus)] @ -anchor[focus], 4 * k)[: 4 * k]]
-        scores = whole_scores(self.vectors[first], anchor)
-        inside = np.sort(scores[(scores >= least) & (scores <= most)])
-        near = self.reaching(anchor, focus, float(inside[-k]) if len(inside) >= k else least)
-        near = near[mine[near]]
-        scores = whole_scores(self.vectors[near], anchor)
-        fits = (scores >= least) & (scores <= most)
-        near, scores = near[fits], scores[fits]
-        top = np.lexsort((self.ids[near], -scores))[:k]
-        return near[top], scores[top]
+        return hits == len(focus)
+
+    def scores(self, anchor: np.ndarray, length: float, rows: np.ndarray) -> np.ndarray:
+        """Exact scores of ``anchor`` with some rows."""
+        if length * self.longest >= 2.0**52:
+            return whole_scores(self.vectors[rows], anchor)
+        if 4 * len(rows) > len(self.ids):  # reading them all in place is faster than copying these
+            return (self.vectors @ anchor)[rows].astype(np.int64)
+        return (self.vectors[rows] @ anchor).astype(np.int64)
+
+    def best(self, anchor: np.ndarray, mine: np.ndarray, k: int, ranges: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each range of scores, the ids and scores of the ``k`` best of ``mine`` (flags) inside it."""
+        length, focus = np.sqrt((anchor**2).sum()), np.argsort(-np.abs(anchor))[:FOCUS]
+        # The vectors that do best on the largest coordinate set a first score to beat.
+        end = self.order[:, focus[0]]
+        first = end[-16 * k :] if anchor[focus[0]] > 0 else end[: 16 * k]
+        first = np.sort(self.scores(anchor, length, first[mine[first]]))
+        to_beat = []
+        for least, most in ranges:
+            inside = first[(first >= least) & (first <= most)]
+            to_beat.append(inside[-k] if len(inside) >= k else least)
+        near = np.flatnonzero(self.reaching(anchor, length, focus, float(min(to_beat))) & mine)
+        scores, found = self.scores(anchor, length, near), []
+        for least, (_, most) in zip(to_beat, ranges, strict=True):
+            fits = np.flatnonzero((scores >= least) & (scores <= most))
+            if len(fits) > k:
+                fits = fits[scores[fits] >= np.partition(scores[fits], -k)[-k]]
+            top = fits[np.lexsort((self.ids[near[fits]], -scores[fits]))[:k]]
+            found.append((self.ids[near[top]], scores[top]))
+        return found
 
 
 def _bucket(rows: pa.Table, scale: float) -> Bucket:
@@ -84,8 +95,8 @@ def _positives(k: int, scale: float):
         if len(rows) and len(anchors):
             bucket = _bucket(rows, scale)
             for own, label, anchor in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), np.floor(scale * matrix(anchors["vector"])), strict=True):
-                found, scores = bucket.best(anchor, (bucket.labels == label) & (bucket.ids != own), k)
-                out += [(own, int(i), int(score)) for i, score in zip(bucket.ids[found], scores, strict=True)]
+                [(ids, scores)] = bucket.best(anchor, (bucket.labels == label) & (bucket.ids != own), k, [(-np.inf, np.inf)])
+                out += [(own, i, score) for i, score in zip(ids.tolist(), scores.tolist(), strict=True)]
         return _table(out, ["anchor_id", "positive_id", "score"])
 
     return match
@@ -99,13 +110,10 @@ def _negatives(k: int, low: int, high: int, scale: float):
             vectors = np.floor(scale * matrix(anchors["vector"]))
             for own, label, positives, anchor in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), anchors["positives"].to_pylist(), vectors, strict=True):
                 others = (bucket.labels != label) & (bucket.ids != own)
-                for number, positive in enumerate(positives):
-                    # Whole bounds: the least score with 100 * score >= low * positive, the largest with 100 * score <= high * positive.
-                    least, most = -(-low * positive["score"] // 100), high * positive["score"] // 100
-                    if least > most:
-                        continue
-                    found, scores = bucket.best(anchor, others, k, least, most)
-                    out += [(own, number, positive["id"], positive["score"], int(i), int(score)) for i, score in zip(bucket.ids[found], scores, strict=True)]
+                # Whole bounds: the least score with 100 * score >= low * positive, the largest with 100 * score <= high * positive.
+                ranges = [(-(-low * positive["score"] // 100), high * positive["score"] // 100) for positive in positives]
+                for number, (positive, (ids, scores)) in enumerate(zip(positives, bucket.best(anchor, others, k, ranges), strict=True)):
+                    out += [(own, number, positive["id"], positive["score"], i, score) for i, score in zip(ids.tolist(), scores.tolist(), strict=True)]
         return _table(out, ["anchor_id", "number", "positive_id", "positive_score", "negative_id", "negative_score"])
 
     return match
