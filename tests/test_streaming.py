@@ -56,31 +56,6 @@ def test_word_count_stream_restart_equals_batch(spark, tmp_path):
     assert got == want == {"hola": 2, "mundo": 3, "¿qué": 1, "fin": 1}
 
 
-def test_closed_weeks_match_a_batch_aggregate(spark, tmp_path):
-    ts = _dt.datetime(2024, 4, 1, tzinfo=_dt.timezone.utc)
-    day = _dt.date(2024, 1, 1)
-    sales = [
-        (i, day + _dt.timedelta(days=3 * i), "A", "c", 1 + i % 3, Decimal("10.50"), "N", "load.csv", ts)
-        for i in range(30)
-    ]
-    loads = spark.createDataFrame(sales, BRONZE_SCHEMA).withColumn("unit", F.lit("u1"))
-    dim = spark.createDataFrame([("A", "c", "s", 0.2)], PRODUCT_DIM_SCHEMA)
-    root = str(tmp_path)
-    _land(loads, root + "/landing", "unit")
-    windows.weekly_stream(spark, root + "/landing", dim, root + "/weeks", root + "/cp", "14 days")
-    got = {r["week_start"]: (r["revenue"], r["sales"]) for r in spark.read.parquet(root + "/weeks").collect()}
-    # One micro-batch: nothing is late, and the weeks that end before the watermark are closed.
-    watermark = max(s[1] for s in sales) - _dt.timedelta(days=14)
-    want = Counter()
-    counts = Counter()
-    for s in sales:
-        start = s[1] - _dt.timedelta(days=s[1].weekday())
-        if start + _dt.timedelta(days=7) <= watermark:
-            want[start] += float(s[4] * s[5])
-            counts[start] += 1
-    assert got == {k: (want[k], counts[k]) for k in want}
-
-
 def _sale(i, day, load, quantity=1):
     at = _dt.datetime(2024, 3, load, tzinfo=_dt.timezone.utc)
     return (i, day, "A", "c", quantity, Decimal("2.50"), "N", f"load{load}.csv", at)
@@ -124,3 +99,34 @@ def test_corrections_stream_keeps_the_latest_change_and_skips_replays(spark, tmp
     version = table.current_version()
     corrections.apply_batch(table, spark.createDataFrame(phases[0][:1], CORRECTION_SCHEMA), 0)
     assert table.current_version() == version
+
+
+def test_weeks_close_by_load_date_and_survive_a_restart(spark, tmp_path):
+    monday = _dt.date(2024, 1, 1)
+
+    def sale(i, days, loaded, quantity=1):
+        at = _dt.datetime(2024, 1, 1, 9, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=loaded)
+        return (i, None if days is None else monday + _dt.timedelta(days=days), "A", "c", quantity, Decimal("2.50"), "N", f"load{loaded}.csv", at)
+
+    # Sale day and load day, counted from a Monday: on time, a year too early, just in time, one day too late, undated.
+    loads = [[sale(1, 0, 3), sale(2, 2, 3, 4), sale(3, 365, 3)], [sale(4, 6, 20), sale(5, 15, 20), sale(6, -1, 20)], [sale(7, 0, 21), sale(8, 15, 21), sale(9, None, 21)],
+             [sale(10, 70, 90)], [sale(11, 88, 91, 3), sale(12, 365, 91)]]
+    dim = spark.createDataFrame([("A", "c", "s", 0.2), ("A", "c", "t", 0.3)], PRODUCT_DIM_SCHEMA)  # listed twice: each sale counts twice
+    want = {}
+    for _, day, _, _, quantity, price, _, _, at in (row for load in loads for row in load):
+        start = day and day - _dt.timedelta(days=day.weekday())
+        if day and start + _dt.timedelta(days=6 + 14) >= at.date():
+            revenue, count = want.get(start, (0, 0))
+            want[start] = (revenue + 2 * quantity * float(price), count + 2)
+    root = str(tmp_path)
+    for n, rows in enumerate(loads):
+        _land(spark.createDataFrame(rows, BRONZE_SCHEMA).withColumn("unit", F.lit(f"u{n}")), root + "/landing", "unit")
+        if n != 1:  # the second and third load arrive together
+            windows.weekly_stream(spark, root + "/landing", dim, root + "/weeks", root + "/cp")
+    found = windows.read_weeks(spark, root + "/weeks").collect()
+    assert {r.week_start: (r.revenue, r.transactions) for r in found} == want
+    assert len(want) == 5 and want[monday] == (2 * 6 * 2.5, 6)
+    still_open = {r.week_start for r in found if not r.closed}
+    assert still_open == {start for start in want if start + _dt.timedelta(days=21) > _dt.date(2024, 4, 1)}
+    state = spark.read.format("statestore").option("stateVarName", "totals").load(root + "/cp")
+    assert {r.key.week_start for r in state.select("key").collect()} == still_open
