@@ -298,9 +298,9 @@ SELECT CAST(MAX(v) + 1 AS INTEGER), TRUE, (SELECT COUNT(*) FROM h WHERE region I
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table into fewer files as a new version with the same rows."""
+    """Rewrite the table into fewer files, close in date and region, as a new version with the same rows."""
     table, _ = load_history(spark, data_dir, "compact")
-    table.compact()
+    table.compact(near=("sale_date", "region"))
     return table.read()
 
 

@@ -401,6 +401,7 @@ class VersionedTable:
     def replace(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
         """Replace all rows and columns by those of ``df`` as a new version; earlier versions stay readable.
 
+        The new columns take effect with the commit, so a failed replacement changes nothing.
         Columns of the same name and type keep their identity; others are new.
         """
         parent = self._entry(self.current_version())
@@ -414,8 +415,6 @@ class VersionedTable:
                 schema = schema.with_column(name, kind)
         schema.columns.sort(key=lambda c: df.columns.index(c["name"]))
         version = self._next_version()
-        if schema.to_json() != self.current_schema().to_json():
-            self._change_schema(schema)
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
@@ -599,21 +598,54 @@ class VersionedTable:
 
     # ------------------------------------------------------------------ maintenance
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, committed_at: _dt.datetime | None = None) -> int:
-        """Rewrite the current rows into fewer, larger files as a new version logged as ``replace``."""
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES, committed_at: _dt.datetime | None = None, near: Sequence[str] = ()) -> int:
+        """Rewrite the current rows into fewer, larger files as a new version logged as ``replace``.
+
+        Rows that are alike in the columns ``near`` go to the same files, whichever of
+        them a later filter names, so such a filter skips most files.
+        """
         parent = self._entry(self.current_version())
         schema = self.current_schema()
         version = self._next_version()
         size = sum(b for f in {self._folders()[v] for v in parent["data_versions"]} for _, b in sinks.list_files(self.spark, f"{self.data}/{f}"))
         n_files = max(1, math.ceil(size / target_file_bytes))
-        rows = self._physical_rows(parent).select(*[c["phys"] for c in schema.columns])
+        rows = self._physical_rows(parent)
+        if near and n_files > 1:
+            columns = [c["phys"] for c in schema.columns if c["name"] in near]
+            place = curve_position(rows, columns)
+            # The row ids also part rows that are alike in all of these columns.
+            rows = rows.withColumn("_place", place).repartitionByRange(n_files, "_place", *columns, ROW_ID).sortWithinPartitions("_place", *columns)
+        else:
+            rows = rows.repartition(n_files)
         obs = Observation(f"compact_{uuid.uuid4().hex[:8]}")
-        folder = self._write_rows(rows.repartition(n_files).observe(obs, F.count(F.lit(1)).alias("n")), version)
+        folder = self._write_rows(rows.select(*[c["phys"] for c in schema.columns]).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
         summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
         self._commit([self._entry_dict(version, folder, parent["version"], "replace", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
+    def _lifetimes(self, rows: DataFrame, versions: Sequence[int]) -> DataFrame:
+        """``rows`` as stored, with ``_shown_in``: those of ``versions`` in which each row is visible.
+
+        One pass over the rows, however many versions are asked for.
+        """
+        shown: dict[int, list[int]] = {}
+        hidden: dict[int, list[int]] = {}
+        for v in versions:
+            entry = self._resolved(v)
+            for lists, parts in ((shown, entry["data_versions"]), (hidden, entry["removal_versions"])):
+                for part in parts:
+                    lists.setdefault(part, []).append(v)
+        table = lambda lists, name: broadcast_if_small(self.spark.createDataFrame(list(lists.items()), f"{VERSION} int, {name} array<int>"))
+        rows = rows.join(table(shown, "_shown"), VERSION, "left")
+        none = F.array().cast("array<int>")
+        visible = F.coalesce("_shown", none)
+        if hidden:
+            gone = self._read_removed(sorted(hidden)).join(table(hidden, "_in"), VERSION).groupBy(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
+            rows = rows.join(gone.agg(F.flatten(F.collect_list("_in")).alias("_hidden")), [VERSION, ROW_ID], "left")
+            visible = F.array_except(visible, F.coalesce("_hidden", none))
+        return rows.withColumn("_shown_in", visible).drop("_shown", "_hidden")
+
     def expire(self, retain_last: int = 1, older_than: _dt.datetime | None = None, at: _dt.datetime | None = None) -> list[int]:
         """Expire all but the ``retain_last`` newest versions (the current one always stays).
 
@@ -634,19 +666,17 @@ class VersionedTable:
         to_expire = [v for v in live if v not in keep]
         if to_expire:
             self._append_log(self.log_expired, EXPIRED_SCHEMA, [(v, at or _now()) for v in to_expire])
-        entries = [self._resolved(v) for v in sorted(keep)]
-        needed = {v for e in entries for v in e["data_versions"]}
+        needed = {part for v in keep for part in self._resolved(v)["data_versions"]}
         folders = self._folders()
         used = sorted({folders[v] for v in needed})
         if used:
-            key = [VERSION, ROW_ID]
-            visible = reduce(DataFrame.unionByName, [self._physical_rows(e).select(*key) for e in entries])
-            stored = self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{f}" for f in used])
+            read = lambda names: self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{f}" for f in names])
             folder_of = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
-            stale = {r["folder"] for r in stored.select(*key, folder_of).join(visible, key, "left_anti").select("folder").distinct().collect()}
+            unseen = self._lifetimes(read(used).select(VERSION, ROW_ID, folder_of), sorted(keep)).where(F.size("_shown_in") == 0)
+            stale = {r["folder"] for r in unseen.select("folder").distinct().collect()}
             if stale:
-                rows = self.spark.read.schema(self._all_physical()).parquet(*[f"{self.data}/{f}" for f in sorted(stale)])
-                clean = self._write_folder(rows.join(visible, key, "left_semi"))
+                seen = self._lifetimes(read(sorted(stale)), sorted(keep)).where(F.size("_shown_in") > 0).select(*self._all_physical().fieldNames())
+                clean = self._write_folder(seen.hint("rebalance", F.col(VERSION)).sortWithinPartitions(VERSION))
                 seq = self._next_seq()
                 self._append_log(self.log_moved, MOVED_SCHEMA, [(seq, v, clean) for v in sorted(needed) if folders[v] in stale])
         for folder in self._made.intersection(self.unused_folders()):
@@ -661,63 +691,81 @@ class VersionedTable:
         needed = {folders[p] for v in self._versions() if v not in expired for p in self._resolved(v)["data_versions"]}
         return sorted(set(sinks.list_dirs(self.spark, self.data)) - needed)
 
-    def diff(self, old: int, new: int, where: Column | None = None) -> DataFrame:
-        """Rows that differ between two versions as multisets, labelled 'removed' or 'added'.
+    def _steps(self, old: int, new: int) -> tuple[list[int], list[int]] | None:
+        """The versions that lead from a common ancestor to ``old`` and to ``new``; None if there is none.
 
-        When ``new`` descends from ``old`` only the rows the versions between them
-        wrote or retired are compared; otherwise both versions are read whole.
-        Rows are compared on all columns of the newer version, nulls equal.
+        A compaction holds the rows of its parent, so the way leads through it without a step.
+        """
+        raw, expired = self._versions(), self._expired()
+
+        def ancestors(version: int) -> list[int]:
+            chain = [version]
+            while raw[chain[-1]]["parent"] is not None and (not raw[chain[-1]]["resets"] or raw[chain[-1]]["operation"] == "replace"):
+                chain.append(raw[chain[-1]]["parent"])
+            return chain
+
+        mine, theirs = ancestors(new), ancestors(old)
+        common = next((v for v in mine if v in set(theirs)), None)
+        if common is None:
+            return None
+        ways = [chain[: chain.index(common)] for chain in (theirs, mine)]
+        compacted = [v for way in ways for v in way if raw[v]["resets"]]
+        if compacted and expired.intersection([common, *ways[0], *ways[1]]):
+            return None  # an expiry may have erased rows that only the versions before the compaction held
+        return tuple([v for v in way if v not in compacted] for way in ways)
+
+    def changes(self, old: int, new: int) -> DataFrame:
+        """Rows with ``_change``: 1 for each that ``new`` gained and -1 for each that it lost since ``old``.
+
+        Only what the versions between the two wrote or retired is read; a row may come
+        with both signs and then has not changed.  Versions without a common ancestor are
+        read whole.  Columns are those of ``new``.
         """
         o, n = self._entry(old), self._entry(new)
         schema = TableSchema.from_json(n["schema_json"])
-        names = schema.names()
-        descends = set(o["data_versions"]) <= set(n["data_versions"]) and set(o["removal_versions"] or []) <= set(
-            n["removal_versions"] or []
-        )
-        if descends:
-            # Only touched partitions are read: those added since ``old``, and the
-            # source partitions of the rows retired since ``old``.
-            new_parts = sorted(set(n["data_versions"]) - set(o["data_versions"]))
-            new_removals = sorted(set(n["removal_versions"] or []) - set(o["removal_versions"] or []))
-            retired = (
-                self._read_removed(new_removals).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
-                if new_removals else None
-            )
-            added = self._read_data(new_parts) if new_parts else None
-            if added is not None and retired is not None:
-                added = added.join(retired, [VERSION, ROW_ID], "left_anti")
-            removed = None
-            if retired is not None:
-                sources = {r[0] for r in retired.select(VERSION).distinct().collect()} & set(o["data_versions"])
-                if sources:
-                    removed = self._read_data(sorted(sources)).join(retired, [VERSION, ROW_ID], "left_semi")
-            empty = self.spark.createDataFrame([], self._all_physical())
-            added_rows = self._logical(added if added is not None else empty, schema)
-            removed_rows = self._logical(removed if removed is not None else empty, schema)
-        else:
+        steps = self._steps(old, new)
+        if steps is None:
             # Stored names never change, so a column renamed in between still lines up.
-            added_rows = self._logical(self._physical_rows(n), schema)
-            removed_rows = self._logical(self._physical_rows(o), schema)
-        if where is not None:
-            added_rows, removed_rows = added_rows.where(where), removed_rows.where(where)
-        gone = removed_rows.exceptAll(added_rows).select(F.lit("removed").alias("side"), *names)
-        came = added_rows.exceptAll(removed_rows).select(F.lit("added").alias("side"), *names)
-        return gone.unionByName(came)
+            parts = [(self._physical_rows(n), 1), (self._physical_rows(o), -1)]
+        else:
+            parts = [part for versions, sign in zip(steps, (-1, 1), strict=True) for part in self._written(versions, sign)]
+        signed = [self._logical(rows, schema).withColumn("_change", F.lit(sign)) for rows, sign in parts]
+        return reduce(DataFrame.unionByName, signed) if signed else self.read(new).limit(0).withColumn("_change", F.lit(0))
+
+    def _written(self, versions: Sequence[int], sign: int) -> list[tuple[DataFrame, int]]:
+        """The rows that ``versions`` added, and those that they retired with the opposite sign."""
+        raw = self._versions()
+        added = sorted(part for v in versions for part in raw[v]["data_added"] or [])
+        removals = sorted(part for v in versions for part in raw[v]["removals_added"] or [])
+        parts = [(self._read_data(added), sign)] if added else []
+        if removals:
+            retired = self._read_removed(removals).select(F.col(SRC_VERSION).alias(VERSION), ROW_ID)
+            sources = sorted(r[0] for r in retired.select(VERSION).distinct().collect())
+            parts.append((self._read_data(sources).join(retired, [VERSION, ROW_ID], "left_semi"), -sign))
+        return parts
+
+    def diff(self, old: int, new: int, where: Column | None = None) -> DataFrame:
+        """Rows that differ between two versions as multisets, labelled 'removed' or 'added'.
+
+        Rows are compared on all columns of the newer version, nulls equal.
+        """
+        rows = self.changes(old, new)
+        names = [c for c in rows.columns if c != "_change"]
+        net = (rows if where is None else rows.where(where)).groupBy(*names).agg(F.sum("_change").alias("_net")).where("_net <> 0")
+        copies = F.explode(F.array_repeat(F.when(F.col("_net") > 0, "added").otherwise("removed"), F.abs("_net").cast("int")))
+        return net.select(copies.alias("side"), *names)
 
     def readability(self) -> DataFrame:
         """Per version: whether it can still be read, and its row count when it can."""
-        versions = sorted(self._versions())
         expired = self._expired()
-        rows = self.spark.createDataFrame([(v, v not in expired) for v in versions], "version int, readable boolean")
-        counts = None
-        for v in versions:
-            if v in expired:
-                continue
-            c = self.read(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("version"), "row_count")
-            counts = c if counts is None else counts.unionByName(c)
-        if counts is None:
-            return rows.withColumn("row_count", F.lit(None).cast("long"))
-        return rows.join(counts, "version", "left").select("version", "readable", "row_count")
+        live = [v for v in sorted(self._versions()) if v not in expired]
+        rows = self.spark.createDataFrame([(v, v not in expired) for v in sorted(self._versions())], "version int, readable boolean")
+        parts = sorted({part for v in live for part in self._resolved(v)["data_versions"]})
+        if not parts:
+            return rows.withColumn("row_count", F.when(F.col("readable"), F.lit(0).cast("bigint")))
+        seen = self._lifetimes(self._read_data(parts).select(VERSION, ROW_ID), live).select(F.explode("_shown_in").alias("version"))
+        counted = rows.join(seen.groupBy("version").agg(F.count(F.lit(1)).alias("row_count")), "version", "left")
+        return counted.select("version", "readable", F.when(F.col("readable"), F.coalesce("row_count", F.lit(0))).alias("row_count"))
 
     # ------------------------------------------------------------------ metadata
 
@@ -762,6 +810,25 @@ class VersionedTable:
         ).groupBy("file_path", "file_size_in_bytes").agg(F.count(F.lit(1)).alias("record_count"))
 
 
+def curve_position(rows: DataFrame, columns: Sequence[str], bits: int = 5, sample: int = 2000) -> Column:
+    """The place of a row on a curve that fills the space of ``columns``, so that close places are close in each column.
+
+    Each column is cut into up to ``2 ** bits`` ranges with about as many rows, judged by
+    ``sample`` rows, and the bits of the ranges alternate in the place.  Nulls are in the
+    lowest range.
+    """
+    seen = rows.orderBy(F.xxhash64(VERSION, ROW_ID)).limit(sample).select(*columns).collect()
+    place = F.lit(0).cast("bigint")
+    for n, column in enumerate(columns):
+        values = sorted(row[column] for row in seen if row[column] is not None)
+        cuts = {values[len(values) * part >> bits] for part in range(1, 1 << bits)} if values else set()
+        number = sum((F.coalesce(F.col(column) >= F.lit(cut), F.lit(False)).cast("bigint") for cut in sorted(cuts)), F.lit(0))
+        number = F.floor(number * (1 << bits) / (len(cuts) + 1))  # few values spread over all bits too
+        for bit in range(bits):
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(columns) + n))
+    return place
+
+
 def _int(v) -> int | None:
     try:
         return int(v) if v is not None else None
