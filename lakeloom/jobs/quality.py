@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lakeloom.functions.calendar import utc_date, year_month
 from lakeloom.functions.money import as_double, line_profit, line_total
 from lakeloom.jobs.common import SILVER_CTE_SQL, product_dim, sales
-from lakeloom.jobs.medallion import _DELIVERY_PARSE_SQL
+from lakeloom.jobs.medallion import _DELIVERY_PARSE_SQL, UNMATCHED_PRODUCTS_SQL, unmatched_products
 from lakeloom.operators.joins import enrich
+from lakeloom.operators.matching import comparable, most_similar
+from lakeloom.operators.summaries import add_summaries, estimate_period
 from lakeloom.plans import medallion as M
 from lakeloom.plans.versioned import latest_change_per_key
 from lakeloom.session import session_time_zone, work_dir
@@ -198,3 +200,40 @@ FROM silver s JOIN first_load f USING (source_file)
 WHERE s.sale_date < date_trunc('week', timezone('UTC', s.ingestion_ts)) - INTERVAL 7 DAY OR f.first_ts < s.ingestion_ts
 GROUP BY 1, 2, 3
 """
+
+
+def match_unmatched_products(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
+    """Each sold product that the dimension lacks, with the most similar products that it has."""
+    root = work_dir(spark, "product_matches")
+    unmatched_products(spark, data_dir).withColumn("text", comparable("product")).write.parquet(root)
+    missing = spark.read.parquet(root)
+    listed = product_dim(spark, data_dir).where("product is not null").select(F.col("product").alias("dim_product"), comparable("product").alias("match")).distinct()
+    found = most_similar(missing.select("text").distinct(), listed.select(F.col("match").alias("text")).distinct(), min_similarity)
+    return missing.join(found.join(listed, "match"), "text", "left").select("product", "row_count", "dim_product", "similarity")
+
+
+_SPACES_SQL = r"[\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _pieces_sql(table: str) -> str:
+    return f"""
+SELECT product, list_distinct([t[i:i + 2] FOR i IN range(1, greatest(length(t) - 2, 1) + 1)]) AS pieces
+FROM (SELECT product, trim(regexp_replace(lower(product), '{_SPACES_SQL}', ' ', 'g'), ' ') AS t FROM {table})"""
+
+
+MATCH_UNMATCHED_PRODUCTS_SQL = f"""
+WITH missing AS ({UNMATCHED_PRODUCTS_SQL}), m AS ({_pieces_sql("missing")}),
+d AS ({_pieces_sql("(SELECT DISTINCT product FROM product_dim WHERE product IS NOT NULL)")}),
+pairs AS (SELECT m.product, d.product AS dim_product, len(list_intersect(m.pieces, d.pieces)) AS common, len(m.pieces) + len(d.pieces) AS either FROM m, d),
+best AS (SELECT product, dim_product, CAST(common AS DOUBLE) / (either - common) AS similarity FROM pairs
+         WHERE CAST(common AS DOUBLE) / (either - common) >= 0.7
+         QUALIFY RANK() OVER (PARTITION BY product ORDER BY CAST(common AS DOUBLE) / (either - common) DESC) = 1)
+SELECT missing.product, missing.row_count, dim_product, similarity FROM missing LEFT JOIN best ON missing.product = best.product
+"""
+
+
+def estimates_for_any_period(spark: SparkSession, data_dir: str, first_month: str = "2023-01", last_month: str = "2023-12") -> DataFrame:
+    """Distinct products and price quantiles per region for a run of months, estimated from stored summaries."""
+    path = work_dir(spark, "sales_summaries")
+    add_summaries(spark, sales(spark, data_dir), path)
+    return estimate_period(spark.read.parquet(path), first_month, last_month)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators import phrases as P
 from lakeloom.operators import words as W
 from lakeloom.session import work_dir
 from lakeloom.sources import text as TX
@@ -138,3 +139,20 @@ WITH t AS ({_NORMALIZED_TOKENS_SQL.replace("AS word FROM (", "AS word, file_name
 SELECT word, file_name, COUNT(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM t WHERE word <> '' GROUP BY word, file_name
 """
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "de la") -> DataFrame:
+    """Every line that holds ``phrase``, found from a stored index of word positions."""
+    path = work_dir(spark, "phrase_index")
+    P.store_positions(_lines(spark, data_dir), path)
+    return P.find_phrase(spark, path, phrase)
+
+
+_LINE_WORDS_SQL = """
+SELECT *, [w FOR w IN [regexp_replace(t, '^[.,;:!?"''()\\[\\]]+|[.,;:!?"''()\\[\\]]+$', '', 'g') FOR t IN regexp_split_to_array(lower(line),
+    '[\\x{0009}-\\x{000D}\\x{001C}-\\x{001F}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+')]
+    IF w <> ''] AS words FROM corpus_lines"""
+PHRASE_SEARCH_SQL = f"""
+SELECT * FROM (SELECT file_name, line_no, len([i FOR i IN range(1, len(words)) IF words[i] = 'de' AND words[i + 1] = 'la']) AS occurrences, line
+               FROM ({_LINE_WORDS_SQL})) WHERE occurrences > 0
+"""

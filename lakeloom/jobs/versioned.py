@@ -13,13 +13,14 @@ import math
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions.money import as_double, line_total
 from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sales
 from lakeloom.plans import medallion as M
+from lakeloom.plans.current_gold import current_gold, refresh_gold
 from lakeloom.plans.erasure import erase_sales
 from lakeloom.plans.versioned import VersionedTable, VersionNotReadable, latest_change_per_key
 from lakeloom.session import work_dir
@@ -194,14 +195,19 @@ FROM gold
 """
 
 
-def rebuild_versioned_gold(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    """Gold of the first k loads (default: half, rounded up), replaced by Gold of all loads; each metric in both versions."""
-    rows, dim = sales(spark, data_dir), product_dim(spark, data_dir)
+def _first_loads(rows: DataFrame, k: int | None = None) -> Column:
+    """Whether a row belongs to the first ``k`` loads (default: half of them, rounded up)."""
     loads = rows.select("ingestion_ts", "source_file").distinct()
     k = k or math.ceil(loads.count() / 2)
     last = loads.orderBy("ingestion_ts", "source_file").offset(max(k - 1, 0)).first()
     at = F.col("ingestion_ts")
-    early = rows.where((at < last[0]) | ((at == last[0]) & (F.col("source_file") <= last[1]))) if last else rows
+    return (at < last[0]) | ((at == last[0]) & (F.col("source_file") <= last[1])) if last else F.lit(True)
+
+
+def rebuild_versioned_gold(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Gold of the first k loads (default: half, rounded up), replaced by Gold of all loads; each metric in both versions."""
+    rows, dim = sales(spark, data_dir), product_dim(spark, data_dir)
+    early = rows.where(_first_loads(rows, k))
     table = VersionedTable(spark, work_dir(spark, "versioned_gold") + "/gold")
     versions = {
         "before": table.create(M.gold_frame(M.silver_frame(early, dim))),
@@ -228,6 +234,47 @@ FROM a LEFT JOIN b ON a.region = b.region AND a.category IS NOT DISTINCT FROM b.
 """
 
 
+def keep_gold_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after late loads, corrections and a delete, updated after each of them from the changed sales only."""
+    root, dim, rows = work_dir(spark, "current_gold"), product_dim(spark, data_dir), sales(spark, data_dir)
+    table, sums = VersionedTable(spark, root + "/sales"), VersionedTable(spark, root + "/gold_sums")
+    early = _first_loads(rows)
+    steps = [
+        lambda: table.create(rows.where(early)),
+        lambda: table.append(rows.where(~early)),
+        lambda: _merge_feed(spark, data_dir, table),
+        lambda: table.delete_where(F.col("product") == PRICE_PRODUCT),
+    ]
+    for change in steps:
+        change()
+        refresh_gold(table, dim, sums)
+    return current_gold(sums.read())
+
+
+def _gold_of_sql(rows: str) -> str:
+    return f"WITH sale_rows AS ({rows}), {SILVER_CTE_SQL}, {GOLD_CTE_SQL} SELECT * FROM gold"
+
+
+_LATEST_SQL = """SELECT * FROM sale_corrections WHERE id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY changed_at DESC, correction_id DESC) = 1"""
+_CORRECTED_ROWS_SQL = f"""
+SELECT * FROM main.sale_rows WHERE id IS NULL OR id NOT IN (SELECT id FROM ({_LATEST_SQL}))
+UNION ALL SELECT id, sale_date, product, category, quantity, unit_price, region, NULL, NULL FROM ({_LATEST_SQL}) WHERE action = 'upsert'"""
+_SAME_GROUP_SQL = "{0}.region = {1}.region AND {0}.category IS NOT DISTINCT FROM {1}.category AND {0}.year_month = {1}.year_month"
+_SAME_METRICS_SQL = " AND ".join(f"{{0}}.{metric} IS NOT DISTINCT FROM {{1}}.{metric}" for metric in ("revenue", "profit", "transactions", "avg_ticket", "units"))
+KEEP_GOLD_CURRENT_SQL = f"""
+WITH g1 AS ({_EARLY_GOLD_SQL}), g2 AS ({_gold_of_sql("SELECT * FROM main.sale_rows")}), g3 AS ({_gold_of_sql(_CORRECTED_ROWS_SQL)}),
+g4 AS ({_gold_of_sql(f"SELECT * FROM ({_CORRECTED_ROWS_SQL}) WHERE product IS DISTINCT FROM '{PRICE_PRODUCT}'")})
+SELECT g4.region, g4.category, g4.year, g4.month, g4.year_month, g4.revenue, g4.profit, g4.transactions, g4.avg_ticket, g4.units,
+       CASE WHEN g3.region IS NULL OR NOT ({_SAME_METRICS_SQL.format("g4", "g3")}) THEN 4
+            WHEN g2.region IS NULL OR NOT ({_SAME_METRICS_SQL.format("g3", "g2")}) THEN 3
+            WHEN g1.region IS NULL OR NOT ({_SAME_METRICS_SQL.format("g2", "g1")}) THEN 2 ELSE 1 END AS last_changed,
+       CAST(NULL AS TIMESTAMP) AS gold_ts
+FROM g4 LEFT JOIN g3 ON {_SAME_GROUP_SQL.format("g4", "g3")} LEFT JOIN g2 ON {_SAME_GROUP_SQL.format("g4", "g2")}
+LEFT JOIN g1 ON {_SAME_GROUP_SQL.format("g4", "g1")}
+"""
+
+
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between the latest load version and the price update after it."""
     table, _ = load_history(spark, data_dir, "compare_versions")

@@ -385,7 +385,9 @@ class VersionedTable:
     def _total(self, entry) -> int:
         return int(entry["summary"].get("total-records", "0"))
 
-    def create(self, df: DataFrame, committed_at: _dt.datetime | None = None, operation: str = "append") -> int:
+    def create(
+        self, df: DataFrame, committed_at: _dt.datetime | None = None, operation: str = "append", tag: Mapping[str, str] | None = None,
+    ) -> int:
         """Create the table from ``df`` as version 1; fails if the table exists."""
         if self.exists():
             raise FileExistsError(f"table {self.root} already exists")
@@ -394,11 +396,11 @@ class VersionedTable:
         obs = Observation(f"create_{uuid.uuid4().hex[:8]}")
         folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
-        summary = {"added-records": n, "deleted-records": 0, "total-records": n}
+        summary = {"added-records": n, "deleted-records": 0, "total-records": n} | dict(tag or {})
         self._commit([self._entry_dict(version, folder, None, operation, summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
-    def replace(self, df: DataFrame, committed_at: _dt.datetime | None = None) -> int:
+    def replace(self, df: DataFrame, committed_at: _dt.datetime | None = None, tag: Mapping[str, str] | None = None) -> int:
         """Replace all rows and columns by those of ``df`` as a new version; earlier versions stay readable.
 
         The new columns take effect with the commit, so a failed replacement changes nothing.
@@ -418,7 +420,7 @@ class VersionedTable:
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         folder = self._write_rows(self._to_physical(df, schema).observe(obs, F.count(F.lit(1)).alias("n")), version)
         n = int(obs.get.get("n", 0))
-        summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n}
+        summary = {"added-records": n, "deleted-records": self._total(parent), "total-records": n} | dict(tag or {})
         self._commit([self._entry_dict(version, folder, parent["version"], "overwrite", summary, n > 0, False, schema, committed_at, resets=True)])
         return version
 
@@ -714,6 +716,17 @@ class VersionedTable:
             return None  # an expiry may have erased rows that only the versions before the compaction held
         return tuple([v for v in way if v not in compacted] for way in ways)
 
+    def versions_since(self, version: int | None) -> list[int]:
+        """The versions that lead from ``version`` (None: from before the first) to the current one, oldest first."""
+        current = self.current_version()
+        if version is None:
+            raw, line = self._versions(), [current]
+            while (parent := raw[line[-1]]["parent"]) is not None and parent not in self._expired():
+                line.append(parent)
+            return line[::-1]
+        steps = self._steps(version, current)
+        return [] if version == current else (steps and steps[1][::-1]) or [current]
+
     def changes(self, old: int, new: int) -> DataFrame:
         """Rows with ``_change``: 1 for each that ``new`` gained and -1 for each that it lost since ``old``.
 

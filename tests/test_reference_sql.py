@@ -14,6 +14,7 @@ OPEN_COLUMNS = {
     "build_silver": ("silver_ts",),
     "build_gold": ("gold_ts",),
     "gold_after_corrections": ("gold_ts",),
+    "keep_gold_current": ("gold_ts",),
     "run_medallion": ("gold_ts",),
     "ingest_bronze_batches": ("ingestion_ts",),
     "idempotent_batch_append": ("ingestion_ts",),
