@@ -157,3 +157,9 @@ def words_hit(leaks: str = "leaks"):
     edges = F.col(leaks)["ranges"]
     signed = F.transform(edges, lambda x, i: F.when(i % 2 == 0, -x).otherwise(x))
     return F.aggregate(signed, F.lit(0).cast("bigint"), lambda total, x: total + x)
+
+
+def longest_stretch(leaks: str = "leaks"):
+    """The most consecutive words of a document that its leaks cover; null without leaks."""
+    edges = F.col(leaks)["ranges"]
+    return F.array_max(F.transform(edges, lambda x, i: F.when(i % 2 == 1, x - F.get(edges, i - 1))))

@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.storage import stored
+from lakeloom.llm.vectors import whole_scores
 
 #: Queries matched in one pass, and those whose scores a task holds at a time.
 PASS_QUERIES, HELD_QUERIES = 20_000, 512
 _CELL_BITS = 5
-#: Components are below 2 ** 26 in size, so that scores fit a long.
-_LARGEST = 1 << 26
 
 
 def approximate(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.RecordBatch]:
@@ -41,13 +40,12 @@ def approximate(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.
             if i is None or values is None or values.null_count or not len(values):
                 continue
             exact = np.floor(scale * values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if not np.all(np.abs(exact) < _LARGEST):  # also false for NaN
+            if not np.all(np.isfinite(exact)):
                 continue
-            exact = exact.astype(np.int32)
-            width = 1 << max(0, int(np.abs(exact).max()).bit_length() + 1 - _CELL_BITS)
-            rows.append((i, len(exact), width, (exact // width).astype(np.int8).tobytes(), exact.tobytes()))
+            width = 2.0 ** max(0, int(np.frexp(np.abs(exact).max())[1]) + 1 - _CELL_BITS)
+            rows.append((i, len(exact), width, np.floor(exact / width).astype(np.int8).tobytes(), exact.tobytes()))
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int32(), pa.float64(), pa.binary(), pa.binary()]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "dims", "width", "cells", "exact"])
 
 
@@ -60,15 +58,17 @@ class _Queries:
 
     def __init__(self, ids: list[int], vectors: list[bytes]) -> None:
         self.ids = np.array(ids)
-        self.exact = np.frombuffer(b"".join(vectors), np.int32).reshape(len(ids), -1)
-        self.above = np.maximum(self.exact, 0).sum(axis=1, dtype=np.float64)
-        self.below = np.minimum(self.exact, 0).sum(axis=1, dtype=np.float64)
+        self.exact = np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
+        self.above = np.maximum(self.exact, 0).sum(axis=1)
+        self.below = np.minimum(self.exact, 0).sum(axis=1)
 
-    def products(self, part: slice, cells: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """Width times query times cells; exact, as cells are small and doubles hold 53 bits."""
-        single = np.abs(self.exact[part]).max() * cells.shape[1] * (1 << _CELL_BITS) < 1 << 24
+    def bounds(self, cells: np.ndarray, width: np.ndarray, side: np.ndarray, sign: int) -> np.ndarray:
+        """The lowest (``side`` below, ``sign`` -1) or highest scores that the cells allow, and a little more for rounding."""
+        single = np.abs(self.exact).max() * cells.shape[1] * (1 << _CELL_BITS) < 1 << 24
         kind = np.float32 if single else np.float64
-        return (self.exact[part].astype(kind) @ cells.T.astype(kind)).astype(np.float64) * width
+        products = (self.exact.astype(kind) @ cells.T.astype(kind)).astype(np.float64) * width
+        rounding = np.outer(self.above - self.below, width) * ((1 << _CELL_BITS) * 1e-13)
+        return products + np.outer(side, width - 1) + sign * rounding
 
 
 def top_matches(vectors: DataFrame, is_query, *, k: int = 20, scale: float = 64, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -76,15 +76,16 @@ def top_matches(vectors: DataFrame, is_query, *, k: int = 20, scale: float = 64,
 
     Components count as ``floor(scale * x)``.  ``is_query`` is a condition on the
     column ``id``.  Equal scores go to the smaller id.  Vectors that are null or
-    empty, or hold a null, non-finite or huge component (2 ** 26 scaled), take no
-    part, and only vectors of equal length are compared.  A repeated id is matched
-    once for each of its rows, and never with itself.
+    empty, or hold a null or non-finite component, take no part, and only vectors of
+    equal length are compared.  A candidate's score that does not fit 64 bits is an
+    error.  A repeated id is matched once for each of its rows, and never with
+    itself; of its vectors the smallest by stored bytes is the query.
     """
     spark = vectors.sparkSession
     named = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
-    kind = "id bigint, dims int, width int, cells binary, exact binary"
+    kind = "id bigint, dims int, width double, cells binary, exact binary"
     table = stored(named.mapInArrow(lambda batches: approximate(batches, scale), kind), "cells")
-    asked = table.where(is_query).select("id", "dims", "exact").dropDuplicates(["id", "dims"])
+    asked = table.where(is_query).groupBy("id", "dims").agg(F.min("exact").alias("exact"))
 
     found, block = [], []
     for row in asked.toLocalIterator():
@@ -118,7 +119,7 @@ def _match_block(spark, table: DataFrame, block: list, k: int) -> DataFrame:
                 if not len(mine):
                     continue
                 width = batch["width"].to_numpy()[mine]
-                low = held.products(slice(None), _matrix(batch["cells"].take(pa.array(mine)), np.int8), width) + np.outer(held.below, width - 1)
+                low = held.bounds(_matrix(batch["cells"].take(pa.array(mine)), np.int8), width, held.below, -1)
                 low[held.ids[:, None] == ids[mine]] = -np.inf
                 low = np.concatenate([best[n], low], axis=1) if n in best else low
                 best[n] = np.partition(low, -k, axis=1)[:, -k:] if low.shape[1] > k else low
@@ -144,10 +145,10 @@ def _match_block(spark, table: DataFrame, block: list, k: int) -> DataFrame:
                 if not len(mine):
                     continue
                 width = batch["width"].to_numpy()[mine]
-                high = held.products(slice(None), _matrix(batch["cells"].take(pa.array(mine)), np.int8), width) + np.outer(held.above, width - 1)
+                high = held.bounds(_matrix(batch["cells"].take(pa.array(mine)), np.int8), width, held.above, 1)
                 high[held.ids[:, None] == ids[mine]] = -np.inf
                 exact, out = batch["exact"].take(pa.array(mine)), []
-                hopeful = high >= np.maximum(least.value[n], -1e300)[:, None]
+                hopeful = high >= np.maximum(least.value[n], np.finfo(float).min)[:, None]
                 for q in np.flatnonzero(hopeful.any(axis=1)):
                     order = np.flatnonzero(hopeful[q])
                     order = order[np.argsort(-high[q, order], kind="stable")]
@@ -168,8 +169,8 @@ def _read_in_order(query: np.ndarray, exact: pa.Array, ids: np.ndarray, order: n
     for i in range(0, len(order), step):
         if len(scores) >= k and high[i] < np.partition(scores, -k)[-k]:
             break
-        vectors = _matrix(exact.take(pa.array(order[i : i + step])), np.int32)
-        scores = np.append(scores, vectors.astype(np.int64) @ query.astype(np.int64))
+        vectors = _matrix(exact.take(pa.array(order[i : i + step])), np.float64)
+        scores = np.append(scores, whole_scores(vectors, query))
     found = ids[order[: len(scores)]]
     best = np.lexsort((found, -scores))[:k]
     return np.full(len(best), own, np.int64), found[best], scores[best]

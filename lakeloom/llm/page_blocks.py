@@ -12,10 +12,14 @@ import pyarrow as pa
 
 from lakeloom.llm.words import ALPHANUMERIC, U64, split_words
 
-#: Elements that stay inside a block of text.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that stay inside a block of text, formulas and the text in place of an object among them.
+INLINE = frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark object q s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Elements without text of their own, and those that have no end tag.
-SILENT = frozenset("script style template noscript title head select textarea button iframe object svg math".split())
+SILENT = frozenset("script style template noscript title head select textarea button iframe svg annotation".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an element of the same kind ends.
 _SIBLINGS = frozenset("p li dt dd tr td th option".split())
@@ -37,7 +41,8 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.parts: list[str] = []
-        self.silent = self.links = self.linked = 0
+        self.silent = False
+        self.links = self.linked = 0
 
     def end_block(self) -> None:
         if self.parts:
@@ -55,30 +60,28 @@ class _Reader(HTMLParser):
         self.links = 0
         if tag in VOID:
             return
-        if tag in SILENT:
-            self.silent += tag != "head"
         if tag == "body":  # ends a head that was left open
-            self.silent, self.open = 0, []
+            self.silent, self.open = False, []
         if "p" in (names := [name for name, _ in self.open]) and tag not in SILENT:
             self._close("p")
         if tag in _SIBLINGS and tag in names[-2:]:
             self._close(tag)
         words = [f"{name}={word}" for name, value in attrs if name in ("class", "id", "role") for word in (value or "").lower().replace("-", " ").replace("_", " ").split()]
         self.open.append((tag, (tag, *words)))
+        self.silent |= tag in SILENT and tag != "head"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        if tag in SILENT and tag != "head":
-            self.silent = max(0, self.silent - 1)
         self._close(tag)
 
     def _close(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
+                self.silent = any(name in SILENT and name != "head" for name, _ in self.open)
                 return
 
     def handle_data(self, data: str) -> None:

@@ -65,6 +65,10 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
         yield rows
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A logistic score over the features."""
@@ -73,7 +77,7 @@ class Classifier:
     bias: float
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(rows @ self.weights + self.bias, -50, 50).astype(np.float64)))
+        return _logistic((rows @ self.weights + self.bias).astype(np.float64))
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 250, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
@@ -87,7 +91,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
         zp, zu = positive @ w + b, unlabelled @ w + b
-        sp, su = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
+        sp, su = _logistic(zp), _logistic(zu)
         bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         gp, gu = -prior * sp / len(sp), su / len(su)
         if bad_risk < 0:  # step back from over-fitting
@@ -102,6 +106,21 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return Classifier(weights.astype(np.float32), float(b - centre @ weights))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, judged by how many score like positives.
+
+    Above any score lie at least as many unlabelled texts as the good ones among them,
+    so the least ratio to the share of positives above it is the estimate.  Half of the
+    texts teach the scores and the other half are counted.
+    """
+    if min(len(positive), len(unlabelled)) < 20:
+        return 0.5
+    scores = fit(positive[::2], unlabelled[::2], 0.5)
+    good, every = scores.score(positive[1::2]), scores.score(unlabelled[1::2])
+    ratios = [(every >= cut).mean() / (good >= cut).mean() for cut in np.quantile(good, np.linspace(0.02, 0.5, 13))]
+    return float(np.clip(min(ratios), 0.01, 0.99))
+
+
 @F.arrow_udf(BinaryType())
 def _feature_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
@@ -123,13 +142,13 @@ def learn_quality(
     """Fits a classifier on ``docs``, the unlabelled text, and the documents that ``labels`` marks 1.
 
     At most ``most`` documents of each kind are read, chosen by a hash of their id.
-    The share of good documents is estimated from all labels; labels other than 0
-    and 1 are ignored.  Without usable texts every score is that share.
+    Other labels are not used: the share of good documents is estimated from the
+    texts.  With too few texts of a kind it counts as one half, and without any every
+    score is that share.
     """
-    good, known = labels.where(F.col(label_column).isin(0, 1)).agg(F.coalesce(F.sum(label_column), F.lit(0)), F.count("*")).first()
-    prior = (good + 1) / (known + 2)
     positive = _sample(docs, labels.where(F.col(label_column) == 1), id_column, text_column, most)
-    return fit(positive, _sample(docs, docs, id_column, text_column, most), prior)
+    unlabelled = _sample(docs, docs, id_column, text_column, most)
+    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def quality_score(text: str | Column, classifier: Classifier) -> Column:

@@ -38,9 +38,11 @@ ASSIGN = Rule("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x
 ACCESS = Rule("access", r"AKIA[A-Z0-9]+", 0, 20)
 HEX = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+#: The rest of a private key after its first line: up to the last line, or, with header lines or cut off, as far as it looks like one.
+_KEY_BODY = r"(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----|(?:\s*[A-Za-z-]+: [^\r\n]*+)*+(?:\s*[A-Za-z0-9+/]{16,}+=*+)*+(?:(?:\s*[A-Za-z0-9+/]++=*+)?\s*-----END [A-Z ]*PRIVATE KEY-----)?)"
 #: Credentials with a form of their own.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
@@ -80,7 +82,7 @@ def trigram_query(pattern: str, most: int = 64) -> list[set[bytes]]:
 
     queries = []
     for runs_ in follow(regex_tree.parse(pattern), [""]):
-        parts = [part.lower().encode() for part in runs_.split("\0")]
+        parts = [part.encode().lower() for part in runs_.split("\0")]  # ASCII letters only, as in the index
         queries.append({part[i : i + 3] for part in parts for i in range(len(part) - 2)})
     return queries if all(queries) else []
 

@@ -33,3 +33,8 @@ def test_text_of_pages(spark):
 def test_blocks_keep_their_path_and_links():
     blocks = read_blocks("<div class='a-b' id=c><p>x <a>link</a></div>tail")
     assert [(b.path, b.text, b.linked) for b in blocks] == [(("div", "class=a", "class=b", "id=c", "p"), "x link", 4), ((), "tail", 0)]
+
+
+def test_formulas_and_objects_keep_their_text_and_silence_ends_with_the_parent():
+    page = "<p>Energy is <math><mi>E</mi><mo>=</mo><mi>mc</mi></math> said he<div><object data=x>a map</object> of it</div><div><button>press</div><p>rest <object>of <b>it</b>"
+    assert [b.text for b in read_blocks(page)] == ["Energy is E=mc said he", "a map of it", "rest of it"]

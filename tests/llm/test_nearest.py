@@ -26,5 +26,13 @@ def test_matches_equal_those_of_all_pairs(spark, monkeypatch):
     assert not found
 
 
+def test_large_components_take_part(spark):
+    rows = [(0, [2.0**21, 1.0]), (1, [2.0**22, -1.0]), (2, [2.0**22, 3.0]), (3, [1.0, 1.0]), (4, [-(2.0**40), 0.5]), (5, [2.0**22, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = top_matches(table, F.col("id") == 0, k=4).orderBy("rank").collect()
+    scores = sorted((-sum(math.floor(64 * a) * math.floor(64 * b) for a, b in zip(rows[0][1], v, strict=True)), i) for i, v in rows[1:])
+    assert [(r.vec_id, r.score) for r in found] == [(i, -s) for s, i in scores[:4]]
+
+
 def test_empty_table(spark):
     assert top_matches(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.lit(True)).count() == 0

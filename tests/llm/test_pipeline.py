@@ -31,7 +31,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         kept[name] = [r for r in docs.collect() if r.text]
     good = {r.doc_id for r in kept["quality"]}
     assert len(good & set(texts)) >= 230 and len(good & set(junk)) <= 5
-    assert sorted(r.doc_id for r in kept["near_duplicates"] if r.doc_id < 240) == sorted(good - {200} - set(junk))
+    single = [r.doc_id for r in kept["near_duplicates"] if r.doc_id < 240]
+    assert len({7, 200} & set(single)) == 1 and sorted({*single, 7, 200}) == sorted(good - set(junk)) and len(single) == len(set(single))
     assert {r.doc_id for r in kept["near_duplicates"]} - {r.doc_id for r in kept["benchmark_leaks"]} == {201}
     final = {r.doc_id: r for r in kept["secrets"]}
     assert final[202].text.endswith(" <assign>") and final[202].n_chars == len(final[202].text)
@@ -43,11 +44,20 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert abs(size(mix) - 1.5 * size(final.values())) < 200
 
 
-def test_rows_that_share_an_id(spark, tmp_path):
-    one, two = (prose(random.Random(i), 50) for i in (1, 2))
-    docs = spark.createDataFrame([(3, one, "", "", 0), (5, one, "", "", 0), (5, two, "", "", 0), (5, two, "", "", 0), (None, one, "", "", 0), (8, None, "", "", 0)], KIND)
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
-    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(3, one), (5, two), (0, one), (8, "")])
+def test_rows_that_share_an_id_count_by_their_text(spark, tmp_path):
+    one, two = (prose(random.Random(i), 500) for i in (1, 2))
+    docs = [(3, one), (5, one + " more"), (5, two), (5, two), (None, one), (8, None), (8, None), (9, "")]
+    rows = spark.createDataFrame([(i, t, "", "", 0) for i, t in docs], KIND)
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, str(tmp_path)).collect()
+    texts = sorted((r.text or "")[:20] for r in kept)
+    assert texts == sorted(["", "", one[:20], two[:20]])
+
+
+def test_a_short_benchmark_item_costs_only_texts_made_of_it(spark, tmp_path):
+    spark.createDataFrame([("q1", "Yes"), ("q2", " ".join(f"w{i}" for i in range(12)))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["yes, that is a long answer", "Yes", "so w0 w1 w2 w3 w4 w5 w6 w7 w8 w9 " + "and " * 90, None, "", "w0 w1 w2 w3 w4 w5 w6 w7 w8 but not more"]
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], KIND)
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {0, 3, 4, 5}
 
 
 def test_empty_tables(spark, tmp_path):

@@ -23,6 +23,7 @@ def test_held_out_accuracy_with_bad_texts_only_among_the_unlabelled(spark):
     right = np.mean([(s >= 0.7) == good for s, good in zip(scores[400:], truth[400:], strict=True)])
     assert right > 0.97
     assert learn_quality(docs, labels).bias == model.bias
+    assert learn_quality(docs, labels.where("quality = 1")).bias == model.bias  # trusted positives are all it needs
 
 
 def test_odd_texts_and_missing_labels(spark):

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakeloom.llm.secret_scan import ASSIGN, RULES, redacted, secret_spans, trigram_query
+from lakeloom.llm.secret_scan import ASSIGN, RULES, Rule, redacted, secret_spans, trigram_query
 
 # Credentials made up for the test.
 TEXTS = [
@@ -41,3 +41,22 @@ def test_trigram_queries():
     assert trigram_query("foo|x.z") == []
     assert {b"pas", b"ass", b"ssw", b"swd"} in [q & {b"pas", b"ass", b"ssw", b"swd"} for q in trigram_query(ASSIGN.pattern)]
     assert trigram_query("Key_?s") == [{b"key", b"eys"}, {b"key", b"ey_", b"y_s"}]
+
+
+def test_encrypted_and_cut_off_keys(spark):
+    # Made-up keys.
+    line = "MIIEpAIBAAKCAQEA7bq"
+    head = "-----BEGIN RSA PRIVATE KEY-----"
+    plain = f"{head}\n{line}\n{line}\nshort==\n-----END RSA PRIVATE KEY-----"
+    encrypted = f"{head}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{line}\nab==\n-----END RSA PRIVATE KEY-----"
+    cut = f"{head}\n{line}\n{line}"
+    texts = [f"see {plain} end", f"see {encrypted} end", f"see {cut} and then nothing-", f"{head} {'A' * 200_000}!"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", secret_spans("text").alias("found")).collect()
+    found = {r.text: [r.text[x.start : x.end] for x in r.found if x.kind == "private_key"] for r in rows}
+    assert [found[t] for t in texts[:3]] == [[plain], [encrypted], [cut]] and len(found[texts[3]][0]) > 200_000
+
+
+def test_a_rule_with_a_capital_outside_ascii(spark):
+    rule = Rule("own", "CLAVEÑ[0-9]+")
+    [row] = spark.createDataFrame([("x CLAVEÑ123",)], "text string").select(secret_spans("text", (rule,)).alias("found")).collect()
+    assert [(x.start, x.end) for x in row.found] == [(2, 11)]
