@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.money import as_double, line_total
 from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sales
-from lakeloom.operators.joins import unmatched_keys
+from lakeloom.operators.joins import enrich, unmatched_keys
 from lakeloom.plans import medallion as M
 from lakeloom.plans import ingest as I
 from lakeloom.plans.versioned import VersionedTable
@@ -254,17 +254,11 @@ def batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Gold revenue is the exact sum of Silver totals, so the Gold total after a
     load is the running sum of per-load Silver revenue; no Gold is rebuilt per load.
     """
-    bronze = sales(spark, data_dir)
-    loads = bronze.select("source_file", "ingestion_ts").distinct()
-    per_load = (
-        M.silver_frame(bronze, product_dim(spark, data_dir))
-        .groupBy("source_file", "ingestion_ts")
-        .agg(F.count(F.lit(1)).alias("silver_rows_added"), F.sum(line_total()).alias("_added"))
-    )
-    joined = loads.join(per_load, ["source_file", "ingestion_ts"], "left").select(
-        "source_file", "ingestion_ts",
-        F.coalesce("silver_rows_added", F.lit(0)).alias("silver_rows_added"),
-        F.coalesce("_added", F.lit(0).cast("decimal(38,2)")).alias("_added"),
+    # Rows that Silver drops stay in, uncounted, so that a load of such rows is listed too.
+    rows = enrich(sales(spark, data_dir), product_dim(spark, data_dir), on="product", columns=("supplier",))
+    joined = rows.groupBy("source_file", "ingestion_ts").agg(
+        F.count_if(M.is_valid_sale()).alias("silver_rows_added"),
+        F.coalesce(F.sum(F.when(M.is_valid_sale(), line_total())), F.lit(0).cast("decimal(38,2)")).alias("_added"),
     )
     # One row per load: the running window covers the (small) load list only.
     w = Window.orderBy("ingestion_ts", "source_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)

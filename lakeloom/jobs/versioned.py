@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lakeloom.functions.money import as_double, line_total
 from lakeloom.jobs.common import GOLD_CTE_SQL, SILVER_CTE_SQL, product_dim, sales
+from lakeloom.operators.transforms import set_where
 from lakeloom.plans import medallion as M
 from lakeloom.plans.current_gold import current_gold, refresh_gold
 from lakeloom.plans.erasure import erase_sales
@@ -411,10 +412,8 @@ def rewrite_dataset_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update prices in a plain Parquet copy of the sales by rewriting it whole, then swapping."""
     path = work_dir(spark, "plain_sales") + "/sales"
     sinks.write_parquet(sales(spark, data_dir), path)
-    cond = F.col("product") == F.lit(PRICE_PRODUCT)
-    sinks.rewrite_dataset(
-        spark, path, lambda df: df.withColumn("unit_price", F.when(cond, F.lit(NEW_PRICE).cast("decimal(12,2)")).otherwise(F.col("unit_price")))
-    )
+    price = {"unit_price": F.lit(NEW_PRICE).cast("decimal(12,2)")}
+    sinks.rewrite_dataset(spark, path, lambda df: set_where(df, F.col("product") == PRICE_PRODUCT, price))
     return spark.read.parquet(path)
 
 

@@ -235,8 +235,9 @@ def monthly_change(sales: DataFrame) -> DataFrame:
 def fastest_growing_region(sales: DataFrame, year: int = 2023) -> DataFrame:
     """Region(s) with the largest percent growth from January to their own best month."""
     t = line_total()
+    in_year = F.col("sale_date").between(F.lit(f"{year:04d}-01-01").cast("date"), F.lit(f"{year:04d}-12-31").cast("date"))  # reaches the scan
     monthly = (
-        sales.where((F.year("sale_date") == year) & t.isNotNull() & F.col("region").isNotNull())
+        sales.where(in_year & t.isNotNull() & F.col("region").isNotNull())
         .groupBy("region", F.month("sale_date").alias("month"))
         .agg(F.sum(t).alias("_rev"))
     )

@@ -70,7 +70,7 @@ def current_ancestors(log: DataFrame, current: DataFrame) -> DataFrame:
         new = _checkpoint(new)
         if new.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(new))
+        reached = reached.unionByName(new)  # each part is stored already
         a, b = lift.alias("a"), lift.alias("b")
         lift = _checkpoint(
             a.join(b, F.col("a.up") == F.col("b.node"), "inner").select(F.col("a.node").alias("node"), F.col("b.up").alias("up"))

@@ -1,56 +1,14 @@
-"""Small row-level transforms shared by the jobs: projections, conditional updates,
-audit and calendar columns, counts and previews.
-"""
+"""Conditional updates of a plain DataFrame."""
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lakeloom.functions.calendar import year_month
-
-
-def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
-    """Literal rows as a table with an explicit schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Picks and orders columns."""
-    return df.select(*columns)
 
 
 def set_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Replaces values on rows where ``condition`` is true; rows where it is false or null keep theirs."""
     hit = F.coalesce(condition, F.lit(False))
     return df.withColumns({name: F.when(hit, value).otherwise(F.col(name)) for name, value in assignments.items()})
-
-
-def with_audit_columns(df: DataFrame, ts_col: str, source_file: str | Column | None = None,
-                       now: _dt.datetime | None = None) -> DataFrame:
-    """Stamps processing time (``now`` pins it) and, when given, the source file name."""
-    out = df.withColumn(ts_col, F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))
-    if source_file is not None:
-        out = out.withColumn("source_file", source_file if isinstance(source_file, Column) else F.lit(source_file))
-    return out
-
-
-def with_calendar(df: DataFrame, date_col: str = "sale_date") -> DataFrame:
-    """Adds year, month and 'yyyy-MM' of a date column."""
-    d = F.col(date_col).cast("date")
-    return df.withColumns({"year": F.year(d), "month": F.month(d), "year_month": year_month(d)})
-
-
-def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
-    """One-row count, optionally of the rows where ``where`` is true."""
-    rows = df if where is None else df.where(where)
-    return rows.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """Any n rows, or the first n in a given order (a top-k, not a full sort)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

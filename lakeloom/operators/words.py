@@ -51,10 +51,10 @@ def look_up_word(index: DataFrame, word: str) -> DataFrame:
 
 def top_words(counts: DataFrame, n: int = 30) -> DataFrame:
     """The n most frequent words with rank 1..n (ties by word, code-point order)."""
-    w = Window.orderBy(F.desc("occurrences"), F.asc("word"))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
-        F.col("rank").cast("int").alias("rank"), "word", "occurrences"
-    )
+    order = [F.desc("occurrences"), F.asc("word")]
+    # Only the n words that are left get numbered in one task.
+    top = counts.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "occurrences")
 
 
 def compare_counts(raw: DataFrame, normalized: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import ranking, snapshots
 from lakeloom.operators.joins import unmatched_keys
+from lakeloom.operators.transforms import set_where
 from lakeloom.operators.words import approx_top_words, look_up_word
 from lakeloom.jobs.text import word_index
 from lakeloom.operators import sales as S
@@ -109,18 +110,10 @@ def test_frequent_words_bound_the_error(spark):
     assert all(abs(c - exact[w]) <= 0.01 * len(words) for w, c in found.items())
 
 
-def test_row_transforms(spark):
-    from lakeloom.operators import transforms as TR
-
+def test_conditional_updates(spark):
     df = spark.createDataFrame([(1, "N", 10), (2, None, 20)], "id long, region string, price int")
-    out = TR.set_where(df, F.col("region") == "N", {"price": F.lit(0)}).orderBy("id").collect()
+    out = set_where(df, F.col("region") == "N", {"price": F.lit(0)}).orderBy("id").collect()
     assert [r["price"] for r in out] == [0, 20]
-    assert TR.count_rows(df, F.col("price") > 15).first()["row_count"] == 1
-    cal = TR.with_calendar(spark.createDataFrame([(_dt.date(2024, 3, 9),)], "sale_date date")).first()
-    assert (cal["year"], cal["month"], cal["year_month"]) == (2024, 3, "2024-03")
-    assert [r["id"] for r in TR.preview(df, 1, [F.desc("id")]).collect()] == [2]
-    stamped = TR.with_audit_columns(df, "ingestion_ts", "x.csv", _dt.datetime(2024, 1, 1)).first()
-    assert stamped["source_file"] == "x.csv" and stamped["ingestion_ts"] == _dt.datetime(2024, 1, 1)
 
 
 from hypothesis import HealthCheck, given, settings
