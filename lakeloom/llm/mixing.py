@@ -13,6 +13,7 @@ Only totals of blocks, at most ``BLOCKS`` for each source, reach the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -124,6 +125,33 @@ def _choose(sized: DataFrame, later: dict[str | None, list[int]], lacks: dict[st
     return stored(chosen.drop("size"), "chosen")
 
 
+@dataclass(frozen=True)
+class MixPlan:
+    """Which documents a mix takes and how often, as small tables of sources, blocks and single documents."""
+
+    documents: DataFrame
+    sources: DataFrame
+    draws: DataFrame
+    chosen: DataFrame
+    seed: int
+
+
+def _with_shards(rows: DataFrame, sources: DataFrame, draws: DataFrame, chosen: DataFrame, seed: int) -> DataFrame:
+    """Adds ``_shards``, ``_source_size`` and ``_target`` to rows with ``_id`` and ``_source``.
+
+    All three tables are broadcast, so the rows stay where they are.
+    """
+    same = F.col("_source").eqNullSafe(F.col("of"))
+    rows = rows.join(broadcast_if_small(sources), same).drop("of")
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64("_id", F.lit(seed)), "_blocks").cast("int"))
+    rows = rows.join(broadcast_if_small(draws), same & (F.col("_block") == F.col("at")), "left").drop("of", "at")
+    rows = rows.join(broadcast_if_small(chosen), same & (F.col("_id") == F.col("own")), "left")
+    copies = F.coalesce("_drawn", F.array().cast("array<int>"))
+    # The last draw of a partial block takes only the chosen documents.
+    copies = F.when(F.col("_partial") & F.col("own").isNull(), F.slice(copies, 1, F.size(copies) - 1)).otherwise(copies)
+    return rows.withColumn("_shards", copies).drop("of", "own", "_blocks", "_block", "_drawn", "_partial")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -135,8 +163,8 @@ def plan_mix(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-) -> DataFrame:
-    """One row per document: its id, ``key``, ``source``, ``size``, ``source_size``, ``target`` and ``shards``.
+) -> MixPlan:
+    """A plan whose ``documents`` have a row each: id, ``source``, ``size``, ``source_size``, ``target`` and ``shards``.
 
     The mix holds ``share`` times the words of all documents, shared by ``weights``
     (by default 3, 1, 2, repeating over the sources in code point order, null last)
@@ -162,11 +190,12 @@ def plan_mix(
     weights = weights or {s: (3, 1, 2)[i % 3] for i, s in enumerate(sources)}
     targets = share_targets(sizes, weights, share * sum(sizes.values()), most)
 
-    kind = "of string, blocks int, source_size bigint, target double"
+    kind = "of string, _blocks int, _source_size bigint, _target double"
     blocks = {s: min(BLOCKS, max(1, totals[s]["docs"] // BLOCK_DOCUMENTS)) for s in sources}
     table = spark.createDataFrame([(s, blocks[s], sizes[s], targets[s]) for s in sources], kind)
-    sized = sized.join(broadcast_if_small(table), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    sized = sized.withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), "blocks").cast("int"))
+    narrow = sized
+    sized = sized.join(broadcast_if_small(table), F.col("source").eqNullSafe(F.col("of")))
+    sized = sized.select("id", "source", "size", F.pmod(F.xxhash64("id", F.lit(seed)), "_blocks").cast("int").alias("block"))
 
     words: dict[str | None, np.ndarray] = {s: np.zeros(blocks[s], np.int64) for s in sources}
     for r in sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
@@ -193,29 +222,27 @@ def plan_mix(
     for s, share_of in zip(sources, shares.T, strict=True):
         for block, shard in zip(draws[s], np.repeat(np.arange(len(share_of)), share_of).tolist(), strict=True):
             taken.setdefault((s, block), []).append(shard)
-    planned = _at_blocks(sized, [(s, b, x) for (s, b), x in taken.items()], "shards array<int>", "left")
-    planned = _at_blocks(planned, [(s, b, True) for s, b in partial], "partial boolean", "left")
-    chosen = broadcast_if_small(chosen.select(F.col("source").alias("of"), F.col("id").alias("own"), F.lit(True).alias("chosen")))
-    mine = planned.join(chosen, F.col("source").eqNullSafe(F.col("of")) & F.col("id").eqNullSafe(F.col("own")), "left")
-    copies = F.coalesce("shards", F.array().cast("array<int>"))
-    # The last draw of a partial block takes only the chosen documents.
-    copies = F.when(F.col("partial") & F.col("chosen").isNull(), F.slice(copies, 1, F.size(copies) - 1)).otherwise(copies)
-    return mine.select(F.col("given").alias(id_column), F.col("id").alias("key"), "source", "size", "source_size", "target", copies.alias("shards"))
+    last = set(partial)
+    drawn = [(s, b, shards_of, (s, b) in last) for (s, b), shards_of in taken.items()]
+    draws_table = spark.createDataFrame(drawn, "of string, at int, _drawn array<int>, _partial boolean")
+    chosen = chosen.select(F.col("source").alias("of"), F.col("id").alias("own"))
+    planned = _with_shards(narrow.withColumnsRenamed({"id": "_id", "source": "_source"}), table, draws_table, chosen, seed)
+    names = {"given": id_column, "_source": "source", "size": "size", "_source_size": "source_size", "_target": "target", "_shards": "shards"}
+    return MixPlan(planned.select(*[F.col(old).alias(new) for old, new in names.items()]), table, draws_table, chosen, seed)
 
 
 def draw_mix(
-    docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 0
+    docs: DataFrame, plan: MixPlan, *, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
 ) -> DataFrame:
     """The mix itself: a row for each copy of a document, with its ``shard``, shuffled within shards.
 
-    A shard of more than ``PART_WORDS`` words is dealt at random to several tasks,
-    each of which shuffles its part.
+    Texts move once, to the tasks of their shards.  A shard of more than ``PART_WORDS``
+    words is dealt at random to several tasks, each of which shuffles its part.
     """
-    words, shards = plan.agg(F.sum(F.col("size") * F.size("shards")), F.max(F.array_max("shards"))).first()
+    words, shards = plan.documents.agg(F.sum(F.col("size") * F.size("shards")), F.max(F.array_max("shards"))).first()
     parts = 1 + (words or 0) // (PART_WORDS * ((shards or 0) + 1))
-    taken = plan.where(F.size("shards") > 0).select(F.col("key").alias("_id"), F.col("source").alias("_source"), F.col("shards").alias("_shards"))
-    taken = taken.dropDuplicates(["_id", "_source"])
-    planned = (_key(id_column, text_column) == F.col("_id")) & F.col(source_column).cast("string").eqNullSafe(F.col("_source"))
-    rows = docs.drop("shard").join(taken, planned).select("*", F.posexplode("_shards").alias("_copy", "shard"))
-    rows = rows.withColumn("_order", F.xxhash64("_id", "_copy", F.lit(seed))).withColumn("_part", F.pmod("_order", F.lit(parts)))
-    return rows.repartition("shard", "_part").sortWithinPartitions("shard", "_part", "_order").drop("_id", "_source", "_shards", "_copy", "_order", "_part")
+    keyed = docs.drop("shard").withColumns({"_id": _key(id_column, text_column), "_source": F.col(source_column).cast("string")})
+    rows = _with_shards(keyed, plan.sources, plan.draws, plan.chosen, plan.seed).select("*", F.posexplode("_shards").alias("_copy", "shard"))
+    rows = rows.withColumn("_order", F.xxhash64("_id", "_copy", F.lit(plan.seed))).withColumn("_part", F.pmod("_order", F.lit(parts)))
+    dealt = rows.repartition("shard", "_part").sortWithinPartitions("shard", "_part", "_order")
+    return dealt.select(*[c for c in docs.columns if c != "shard"], "shard")

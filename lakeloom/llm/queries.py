@@ -58,7 +58,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources."""
-    plan = plan_mix(table(spark, data_dir, "documents"))
+    plan = plan_mix(table(spark, data_dir, "documents")).documents
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 

@@ -10,6 +10,7 @@ is listed.  Checking a URL then needs no join and no list of rules.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from lakeloom.llm.storage import stored
 from lakeloom.llm.words import U64, mix
 
-#: Bits and hash functions for each key of a filter.
-KEY_BITS, KEY_HASHES = 8, 4
+#: The least number of hash functions of a filter; there are two bits for each of them and key.
+KEY_HASHES = 4
 #: Keys that one filter takes; longer lists are answered in several passes.
 FILTER_KEYS = 4_000_000
 
@@ -34,22 +35,22 @@ def with_host_and_path(pages: DataFrame, url_column: str = "url") -> DataFrame:
     return pages.withColumns({"host": F.translate(F.regexp_extract(url, form, 1), upper, upper.lower()), "path": F.regexp_extract(url, form, 2)})
 
 
-def _positions(one: np.ndarray, two: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The bits of each key in the filter of a level (keys x KEY_HASHES)."""
+def _positions(one: np.ndarray, two: np.ndarray, level: int, bits: int, hashes: int) -> np.ndarray:
+    """The bits of each key in the filter of a level (keys x hashes)."""
     step = mix(two.view(U64), 2 * level + 1) | U64(1)
-    return (mix(one.view(U64), 2 * level)[:, None] + step[:, None] * np.arange(KEY_HASHES, dtype=U64)) % U64(bits)
+    return (mix(one.view(U64), 2 * level)[:, None] + step[:, None] * np.arange(hashes, dtype=U64)) % U64(bits)
 
 
 class Cascade:
     """Filters that alternately hold listed keys and false positives."""
 
     def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+        self.levels: list[tuple[np.ndarray, int]] = []  # bits and number of hash functions
 
     def accepts(self, one: np.ndarray, two: np.ndarray, level: int) -> np.ndarray:
         """Whether the filter of a level holds each key, given by two hashes."""
-        words = self.levels[level]
-        at = _positions(one, two, level, 64 * len(words))
+        words, hashes = self.levels[level]
+        at = _positions(one, two, level, 64 * len(words), hashes)
         return np.all((words[at >> U64(6)] >> (at & U64(63))) & U64(1), axis=1)
 
     def lists(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -62,20 +63,22 @@ class Cascade:
         return depth % 2 == 1
 
 
-def _add_level(cascade: Cascade, keys: DataFrame, count: int) -> None:
-    level, bits = len(cascade.levels), 64 * max(1, -(-count * KEY_BITS // 64))
+def _add_level(cascade: Cascade, keys: DataFrame, count: int, others: int) -> None:
+    """Adds a filter of ``count`` keys that wrongly accepts about as many of ``others`` keys, so the next filter is no larger."""
+    hashes = max(KEY_HASHES, math.ceil(math.log(max(others, 1) / count) / 0.93))  # each lets 39 percent pass at two bits a hash
+    level, bits = len(cascade.levels), 64 * max(1, -(-count * 2 * hashes // 64))
 
     @F.arrow_udf("array<bigint>")
     def positions(one: pa.Array, two: pa.Array) -> pa.Array:
-        at = _positions(one.to_numpy(zero_copy_only=False), two.to_numpy(zero_copy_only=False), level, bits).view(np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, at.size + 1, KEY_HASHES, dtype=np.int32)), pa.array(at.ravel()))
+        at = _positions(one.to_numpy(zero_copy_only=False), two.to_numpy(zero_copy_only=False), level, bits, hashes).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, at.size + 1, hashes, dtype=np.int32)), pa.array(at.ravel()))
 
     at = keys.select(F.explode(positions("one", "two")).alias("at"))
     bit = F.expr("shiftleft(1L, cast(at % 64 as int))")
     words = np.zeros(bits // 64, np.int64)
     for word, value in at.groupBy(F.expr("at div 64")).agg(F.bit_or(bit)).collect():
         words[word] = value
-    cascade.levels.append(words.view(U64))
+    cascade.levels.append((words.view(U64), hashes))
 
 
 def _accepted(cascade: Cascade, level: int):
@@ -91,10 +94,11 @@ def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
     cascade, key = Cascade(), ["one", "two"]
     inside = stored(corpus.join(listed, key, "left_semi"), "listed")
     outside = corpus.join(listed, key, "left_anti")
+    others = outside.count()
     while count := inside.count():
-        _add_level(cascade, inside, count)
+        _add_level(cascade, inside, count, others)
         accepted = _accepted(cascade, len(cascade.levels) - 1)
-        inside, outside = stored(outside.where(accepted("one", "two")), "accepted"), inside
+        inside, outside, others = stored(outside.where(accepted("one", "two")), "accepted"), inside, count
     return cascade
 
 

@@ -12,7 +12,7 @@ def test_mix_meets_its_targets_and_repeats(spark):
     rows = [(i, "w " * rng.choice([0, 1, 5, 40, 300]), rng.choice(["b", "a", None, "ü", "hot", "hot", "hot"]), "x") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, shard string")
     plan = plan_mix(docs, shards=8)
-    found = plan.collect()
+    found = plan.documents.collect()
     assert len(found) == 3000 and all(r.size == rows[r.doc_id][1].count("w") and len(r.shards) <= 2 for r in found)
     order = ["a", "b", "hot", "ü", None]
     size = {s: sum(r.size for r in found if r.source == s) for s in order}
@@ -24,7 +24,10 @@ def test_mix_meets_its_targets_and_repeats(spark):
     mix = draw_mix(docs, plan)
     assert mix.count() == sum(len(r.shards) for r in found) and mix.columns == ["doc_id", "text", "source", "shard"]
     assert mix.select("shard").distinct().count() == 8
-    assert sorted(map(str, plan_mix(docs, shards=8).collect())) == sorted(map(str, found))
+    assert sorted(map(str, plan_mix(docs, shards=8).documents.collect())) == sorted(map(str, found))
+    moves = [line for line in mix._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    physical = mix._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(moves) == 1 and "SortMergeJoin" not in physical and "ShuffledHashJoin" not in physical  # texts are shuffled once
 
 
 def test_a_very_long_document_leaves_no_gap(spark):
@@ -33,7 +36,7 @@ def test_a_very_long_document_leaves_no_gap(spark):
     for s in range(12):
         sizes[s, 0] = sum(sizes[s, i] for i in range(1, 400)) * 3 // 7  # 30 percent of the source
     docs = spark.createDataFrame([(1000 * s + i, "w " * n, str(s)) for (s, i), n in sizes.items()], "doc_id bigint, text string, source string")
-    plan = plan_mix(docs, {str(s): 1 for s in range(12)}, share=0.5)
+    plan = plan_mix(docs, {str(s): 1 for s in range(12)}, share=0.5).documents
     taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.size("shards")).alias("words")).collect()
     assert len(taken) == 12
     for r in taken:
@@ -45,7 +48,7 @@ def test_rows_without_an_id_are_drawn(spark):
     rows += [(None, "same words", "a"), (None, "same words", None), (None, None, "a"), (3, "same id", "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     plan = plan_mix(docs, share=0.7)
-    copies = sorted((str(r.source), r.doc_id or -1, r.size) for r in plan.collect() for _ in r.shards)
+    copies = sorted((str(r.source), r.doc_id or -1, r.size) for r in plan.documents.collect() for _ in r.shards)
     mix = draw_mix(docs, plan).collect()
     assert sorted((str(r.source), r.doc_id or -1, len((r.text or "").split())) for r in mix) == copies
     assert 200 < len({r.text for r in mix if r.doc_id is None}) < 400
@@ -64,6 +67,6 @@ def test_shards_take_every_block_once():
 
 def test_odd_tables(spark):
     kind = "doc_id bigint, text string, source string"
-    assert plan_mix(spark.createDataFrame([], kind)).count() == 0
-    rows = plan_mix(spark.createDataFrame([(1, None, None), (1, None, None), (None, "a b", "x"), (2, "a b", "x")], kind)).withColumn("n", F.size("shards")).collect()
+    assert plan_mix(spark.createDataFrame([], kind)).documents.count() == 0
+    rows = plan_mix(spark.createDataFrame([(1, None, None), (1, None, None), (None, "a b", "x"), (2, "a b", "x")], kind)).documents.withColumn("n", F.size("shards")).collect()
     assert len(rows) == 4 and all(r.n <= 2 for r in rows)

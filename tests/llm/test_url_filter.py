@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.llm import url_filter
-from lakeloom.llm.url_filter import judge_urls
+from lakeloom.llm.url_filter import build_cascade, judge_urls
 
 
 @pytest.mark.parametrize("most", [4_000_000, 40])
@@ -31,3 +32,12 @@ def test_without_rules_or_pages(spark):
     assert judge_urls(pages, none, otherwise="block").first().verdict == "block"
     rule = spark.createDataFrame([("com", "/", "block")], none.schema)
     assert judge_urls(pages.limit(0), rule).count() == 0
+
+
+def test_later_filters_do_not_grow_with_the_corpus(spark):
+    sizes = []
+    for count in (20_000, 400_000):
+        keys = spark.range(count).select(F.xxhash64("id").alias("one"), F.xxhash64("id", F.lit(1)).alias("two"))
+        cascade = build_cascade(keys.where("one % 97 = 0").limit(100), keys)
+        sizes.append([64 * len(words) for words, _ in cascade.levels[1:]])
+    assert all(sum(later) < 100 * 2 * 4 * 8 for later in sizes)
