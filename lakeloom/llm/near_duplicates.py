@@ -8,13 +8,15 @@ registers become likelier with the Jaccard similarity.
 1.  Documents with equal sets form a class, and one document stands for it.
 2.  Bands of registers are hashed; classes that share a band are candidates, and
     connected candidates form a neighbourhood.
-3.  In a neighbourhood the joint likelihood of two sketches rules out most pairs,
+3.  The joint likelihood of two sketches rules out most pairs of a neighbourhood,
     and the others are confirmed on their full shingle sets.
 4.  Connected links give components; the smallest id of each is kept.
 
-Classes and links stay in Spark tables throughout.  Large neighbourhoods are
-compared block by block, so no task ever holds a whole one, and a block reports
-only the links that join what it had not yet connected.
+Classes and links stay in Spark tables throughout, and no task ever holds a whole
+large neighbourhood.  Its members are first compared in pieces around the classes
+that they share bands with, which connects most copies at a cost in proportion to
+their number.  After that only bands that still hold separate components are
+compared, and only across these, so chains of unlike texts cost what their bands hold.
 """
 
 from __future__ import annotations
@@ -30,14 +32,14 @@ from pyspark.sql import functions as F
 from lakeloom.llm.components import connected
 from lakeloom.llm.storage import stored
 from lakeloom.llm.words import NOT_SPACE, U64, mix, split_words
-from lakeloom.operators.joins import broadcast_if_small
+from lakeloom.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 
 BANDS, ROWS = 48, 8
 REGISTERS = BANDS * ROWS
 _RATE, _LOG_BASE, _TOP = 20.0, np.log(1.1), 255
 _A = np.random.default_rng(11).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _B = np.random.default_rng(12).integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
-#: Members of a neighbourhood that are compared with each other in one piece.
+#: Members that are compared with each other in one piece.
 BLOCK = 128
 
 
@@ -123,11 +125,14 @@ def likely_similarity(size_u: float, size_v: np.ndarray, more: np.ndarray, fewer
     return grid[np.arange(len(grid)), fit.argmax(axis=1)]
 
 
-def links_between(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between ``left`` and ``right`` members that connect them as fully as all their links would."""
+def links_between(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between ``left`` and ``right`` members that connect them as fully as all their links would.
+
+    Members with equal ``labels`` are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     sketches = np.stack([registers(s) for s in sets])
-    group = np.arange(len(ids))
+    group = np.unique(labels, return_inverse=True)[1]
     found: list[tuple[int, int]] = []
     threshold = percent / 100
     slack = 5 * np.sqrt(threshold * (1 - threshold) / REGISTERS)
@@ -164,7 +169,7 @@ def _confirmed(percent: int):
         one, two = members["one"].iloc[0], members["two"].iloc[0]
         block = members["block"].to_numpy()
         sets = [np.frombuffer(x, U64) for x in members["members"]]
-        links = links_between(members["id"].to_numpy(), sets, block == one, block == two, percent)
+        links = links_between(members["id"].to_numpy(), members["label"].to_numpy(), sets, block == one, block == two, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return confirm
@@ -193,11 +198,16 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     banded = heads.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("to"), F.max("id").alias("last")).where("last > to")
     # Members of one neighbourhood share most of their bands' first ids: linking these once keeps the link table short.
-    firsts = banded.join(shared, "band").where("id > to").groupBy("id").agg(F.array_sort(F.collect_set("to")).alias("firsts"))
+    firsts = stored(banded.join(shared, "band").where("id > to").groupBy("id").agg(F.array_sort(F.collect_set("to")).alias("firsts")), "firsts")
     chains = firsts.select(F.get("firsts", F.lit(0)).alias("a"), F.explode(F.array_append("firsts", F.col("id"))).alias("b"))
     near = connected(chains.distinct())
 
-    links = stored(_confirmed_links(docs, near, shingle, percent), "links")
+    large = near.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK)
+    large = stored(near.join(broadcast_if_small(large), "component").select("id"), "large")
+    links = stored(_confirmed_links(docs, _first_places(near, large, firsts), shingle, percent), "links")
+    if not large.isEmpty():
+        mates = banded.join(broadcast_if_small(shared.select("band")), "band").join(broadcast_if_small(large), "id")
+        links = links.union(stored(_confirmed_links(docs, _open_places(mates, connected(links)), shingle, percent), "links"))
     joined = connected(links).withColumnRenamed("id", "class")
     answers = stored(classes.join(joined, "class", "left").select(*key, F.coalesce("component", "class").alias("component")), "answers")
     found = rows.drop("bands").join(answers, key, "left").withColumn("component", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")))
@@ -210,11 +220,47 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     )
 
 
-def _confirmed_links(docs: DataFrame, near: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the members of each neighbourhood in ``near`` (id, component)."""
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    near = stored(near.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "members")
-    members = docs.join(broadcast_if_small(near), "id").select("id", "component", "block", "blocks", _set_bytes(shingle)("text").alias("members"))
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
-    return pairs.groupBy("component", "one", "two").applyInPandas(_confirmed(percent), "a bigint, b bigint")
+def _first_places(near: DataFrame, large: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pieces for a first comparison: each small neighbourhood, and blocks around the first band mates in ``large`` ones."""
+    small = near.join(broadcast_if_small(large), "id", "left_anti").select("id", F.col("component").alias("piece"), F.lit(0).cast("bigint").alias("block"))
+    homes = large.join(firsts, "id", "left").select("id", F.coalesce(F.get("firsts", F.lit(0)), "id").alias("piece"))
+    blocks = stored(homes.groupBy("piece").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "blocks")
+    homes = homes.where("id <> piece").join(broadcast_if_small(blocks), "piece").select("id", "piece", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    spread = small.union(homes).select("id", F.col("id").alias("label"), "piece", "block", F.col("block").alias("low"), F.col("block").alias("high"))
+    # The mate itself joins every block, and so connects them.
+    mates = blocks.select(F.col("piece").alias("id"), F.col("piece").alias("label"), "piece", F.lit(None).cast("bigint"), F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    return spread.union(mates)
+
+
+def _open_places(mates: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pieces for bands of ``mates`` (id, band) whose members ``joined`` leaves in several components.
+
+    The largest component of a band is not compared with itself, and of bands with the same members one counts.
+    """
+    mates = mates.select("id", "band").distinct().join(joined, "id", "left")
+    mates = stored(mates.select("id", "band", F.coalesce("component", "id").alias("label")), "mates")
+    code = F.xxhash64("id")
+    parts = mates.groupBy("band", "label").agg(F.count("*").alias("n"), F.bit_xor(code).alias("x"), F.sum(F.pmod(code, F.lit(1 << 31))).alias("s"))
+    bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.sum("s").alias("s"), F.max(F.struct("n", "label")).alias("top"))
+    bands = bands.where("top.n < n").groupBy("n", "x", "s").agg(F.min(F.struct("band", "top")).alias("one")).select("n", "one.*")
+
+    whole, apart = F.col("n") <= BLOCK, F.col("label") != F.col("top.label")
+    rest, settled = F.ceil((F.col("n") - F.col("top.n")) / BLOCK), F.ceil(F.col("top.n") / BLOCK)
+    block = F.when(whole, 0).when(apart, F.pmod(code, rest)).otherwise(rest + F.pmod(code, settled))
+    high = F.when(whole, 0).when(apart, rest + settled - 1).otherwise(rest - 1)
+    placed = mates.join(broadcast_if_small(stored(bands, "bands")), "band")
+    return placed.select("id", "label", F.col("band").alias("piece"), block.alias("block"), F.lit(0).cast("bigint").alias("low"), high.alias("high"))
+
+
+def _confirmed_links(docs: DataFrame, places: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what meets in ``places`` (id, label, piece, block, low, high).
+
+    In each piece a block meets the blocks from ``low`` to ``high``; a member without a block belongs to all of these.
+    """
+    places = stored(places, "places")
+    held = places.groupBy("id").agg(F.collect_list(F.struct("label", "piece", "block", "low", "high")).alias("places"))
+    held = F.broadcast(held) if estimated_bytes(places) <= DEFAULT_BROADCAST_BYTES else held
+    members = docs.join(held, "id").select("id", "places", _set_bytes(shingle)("text").alias("members"))
+    members = members.select("id", "members", F.inline("places")).withColumn("other", F.explode(F.sequence("low", "high")))
+    members = members.select("id", "label", "members", "piece", F.coalesce("block", "other").alias("block"), F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    return members.groupBy("piece", "one", "two").applyInPandas(_confirmed(percent), "a bigint, b bigint")

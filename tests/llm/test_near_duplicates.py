@@ -2,6 +2,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from lakeloom.llm import near_duplicates as module
 from lakeloom.llm.components import connected
 from lakeloom.llm.near_duplicates import REGISTERS, likely_similarity, near_duplicates, registers
 from tests.llm.helpers import components, shingle_set, similar
@@ -52,3 +55,25 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(500, 499), (499, 499)], "a bigint, b bigint"))
     found = {r.id: r.component for r in connected(links).collect()}
     assert found == {i: 0 for i in range(201)} | {499: 499, 500: 499}
+
+
+def test_comparisons_grow_with_the_texts_that_share_bands(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 16)
+    compare, met = module._confirmed_links, []
+
+    def counted(docs, places, shingle, percent):
+        met.append(places.agg(F.sum(F.expr("high - low + 1"))).first()[0] or 0)
+        return compare(docs, places, shingle, percent)
+
+    monkeypatch.setattr(module, "_confirmed_links", counted)
+    rng, work = random.Random(3), []
+    copied = [f"c{i}" for i in range(200)]
+    for n in (100, 300):
+        # Each text of the chain is a candidate for the next one, but not similar enough.
+        texts = [" ".join(f"w{k}" for k in range(15 * i, 15 * i + 100)) for i in range(n)]
+        texts += [edited(rng, copied, rng.randrange(0, 8)) for _ in range(n)]
+        rows = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], COLUMNS), shingle=2).collect()
+        assert {r.doc_id: r.component_id for r in rows} == {i: min(i, n) for i in range(2 * n)}
+        work.append(sum(met))
+        met.clear()
+    assert work[1] < 3.6 * work[0], work
