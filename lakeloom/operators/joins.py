@@ -36,6 +36,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def hashed_side(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` as the side of an equi-join that is hashed, so that the rows on the other side are never sorted.
+
+    It is broadcast when small.  If not, each partition of it must fit into a task's memory.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df.hint("shuffle_hash")
+
+
 def enrich(
     facts: DataFrame,
     dim: DataFrame,

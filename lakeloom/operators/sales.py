@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.calendar import year_month
 from lakeloom.functions.money import as_double, line_total, mean_half_up
+from lakeloom.operators.joins import hashed_side
 
 
 def with_total(sales: DataFrame, name: str = "total") -> DataFrame:
@@ -195,7 +196,7 @@ def duplicate_ids(bronze: DataFrame) -> DataFrame:
     """
     keyed = bronze.where(F.col("id").isNotNull())
     repeated = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    rows = keyed.join(repeated.select("id"), "id", "left_semi")
+    rows = keyed.join(hashed_side(repeated.select("id")), "id", "left_semi")
     per = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.struct("source_file", "ingestion_ts")).alias("loads"),
