@@ -53,7 +53,8 @@ def classify(lines: DataFrame) -> DataFrame:
 def _unquote(f: Column) -> Column:
     """A field wholly in double quotes without them, ``""`` read as one quote."""
     inner = F.regexp_replace(F.regexp_replace(F.substring(f, 2, 2147483647), '"$', ""), '""', '"')
-    return F.when(f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
+    # Most fields have no quote, which is seen without the pattern.
+    return F.when(f.startswith('"') & f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
 
 
 def _field(i: int) -> Column:
