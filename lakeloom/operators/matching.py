@@ -27,10 +27,10 @@ def pieces(text: str) -> Column:
 
 def _rarest(texts: DataFrame, rows_with: DataFrame, least: float) -> DataFrame:
     """(text, pieces, piece) for the rarest pieces of each text: enough that a match shares one."""
-    ranked = texts.select("text", "pieces", F.explode("pieces").alias("piece")).join(rows_with, "piece")
-    ordered = ranked.groupBy("text", "pieces").agg(F.sort_array(F.collect_list(F.struct("texts", "piece"))).alias("rare"))
+    ranked = texts.select("text", F.explode("pieces").alias("piece")).join(rows_with, "piece")
+    ordered = ranked.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("texts", "piece")))["piece"].alias("pieces"))
     needed = F.size("pieces") - F.ceil(F.size("pieces") * least - 1e-9).cast("int") + 1
-    return ordered.select("text", "pieces", F.explode(F.slice("rare", F.lit(1), needed)["piece"]).alias("piece"))
+    return ordered.select("text", "pieces", F.explode(F.slice("pieces", F.lit(1), needed)).alias("piece"))
 
 
 def most_similar(left: DataFrame, right: DataFrame, least: float = 0.7) -> DataFrame:
@@ -38,9 +38,12 @@ def most_similar(left: DataFrame, right: DataFrame, least: float = 0.7) -> DataF
 
     Both hold distinct non-null values in a column ``text``.  Similarity is the number of
     shared pieces over the number of pieces in either; pairs below ``least`` (above 0)
-    do not count.
+    do not count.  Texts of ``left`` much shorter or longer than all of ``right`` are left out
+    at once: a few very long ones would outweigh all others.
     """
     left, right = (side.select("text", pieces("text").alias("pieces")) for side in (left, right))
+    fewest, most = right.agg(F.min(F.size("pieces")), F.max(F.size("pieces"))).first()
+    left = left.where(F.size("pieces").between((fewest or 0) * least - 1e-9, (most or 0) / least + 1e-9))
     rows_with = left.union(right).select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("texts"))
     rows_with = broadcast_if_small(rows_with)
     one, two = _rarest(left, rows_with, least), _rarest(right, rows_with, least)

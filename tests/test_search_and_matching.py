@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.operators import phrases
+from lakeloom.operators import matching, phrases
 from lakeloom.operators.matching import most_similar
 from lakeloom.operators.summaries import add_summaries, estimate_period
 from lakeloom.plans import medallion as M
@@ -58,6 +58,15 @@ def test_similar_texts_equal_those_of_all_pairs(spark):
         assert set(map(tuple, most_similar(*texts, least).collect())) == expected
 
 
+def test_texts_too_long_to_match_are_left_out_early(spark, monkeypatch):
+    compared, rarest = [], matching._rarest
+    monkeypatch.setattr(matching, "_rarest", lambda texts, *rest: compared.append({r["text"] for r in texts.collect()}) or rarest(texts, *rest))
+    long = "cable hdmi " + " ".join(map(str, range(500)))
+    left, right = (spark.createDataFrame([(text,) for text in side], "text string") for side in (["cable hdmi", long], ["cable hdmi 2m"]))
+    assert [tuple(r)[:2] for r in most_similar(left, right).collect()] == [("cable hdmi", "cable hdmi 2m")]
+    assert compared == [{"cable hdmi"}, {"cable hdmi 2m"}]
+
+
 def _sale(i, day, load, product="A", price="2.50", region="N", quantity=1):
     at = _dt.datetime(2024, 3, load, tzinfo=_dt.timezone.utc)
     return (i, day, product, "c", quantity, None if price is None else Decimal(price), region, f"load{load}.csv", at)
