@@ -20,8 +20,21 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_fi
     return reader.parquet(landing)
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a writeStream builder that processes everything available now, then stops; waits for it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None):
+    """Start a writeStream builder that processes everything available now, then stops; waits for it.
+
+    Every micro-batch loads and stores each partition of a query's state, however few
+    keys it holds.  With ``state_partitions``, a query of ``spark`` has at most so many
+    instead of one for each shuffle partition.  It keeps the number it first started with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name) if state_partitions else None
+    try:
+        if state_partitions:  # a query keeps the settings it started with
+            spark.conf.set(name, str(min(int(before), state_partitions)))
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set(name, before)
     q.awaitTermination()
     return q

@@ -14,6 +14,9 @@ from lakeloom.operators.words import tokens
 from lakeloom.sources.tables import CORPUS_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
+#: Enough for the counts of a large vocabulary.
+STATE_PARTITIONS = 16
+
 
 def publish_counts(counts: DataFrame, out_path: str) -> None:
     """Overwrite the published counts with the complete, updated word counts."""
@@ -25,4 +28,4 @@ def word_count_stream(spark: SparkSession, landing: str, out_path: str, checkpoi
     lines = read_landing(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     counts = tokens(lines, True).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, _i: publish_counts(b, out_path))
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, spark, STATE_PARTITIONS)

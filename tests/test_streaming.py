@@ -56,6 +56,19 @@ def test_word_count_stream_restart_equals_batch(spark, tmp_path):
     assert got == want == {"hola": 2, "mundo": 3, "¿qué": 1, "fin": 1}
 
 
+def test_word_count_state_does_not_grow_with_the_shuffle_partitions(spark, tmp_path):
+    spark.createDataFrame([("f1.txt", 1, "hola mundo hola")], CORPUS_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        words.word_count_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/counts", f"{tmp_path}/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "cp/state/0").iterdir() if p.name.isdigit()]) == words.STATE_PARTITIONS < 40
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/counts").collect()} == {("hola", 2), ("mundo", 1)}
+
+
 def _sale(i, day, load, quantity=1):
     at = _dt.datetime(2024, 3, load, tzinfo=_dt.timezone.utc)
     return (i, day, "A", "c", quantity, Decimal("2.50"), "N", f"load{load}.csv", at)
