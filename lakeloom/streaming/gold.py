@@ -20,6 +20,9 @@ from lakeloom.session import work_dir
 from lakeloom.sources.tables import BRONZE_SCHEMA
 from lakeloom.streaming.sources import read_landing, run_available
 
+#: There is only one key for each Gold row.
+STATE_PARTITIONS = 8
+
 
 def gold_state(bronze_stream: DataFrame, dim: DataFrame) -> DataFrame:
     """Streaming aggregate of exact Gold sums per region, category, year and month."""
@@ -56,4 +59,4 @@ def gold_stream(
     loads = read_landing(spark, landing, BRONZE_SCHEMA, max_files_per_trigger).select(*BRONZE_SCHEMA.fieldNames())
     state = gold_state(loads, dim)
     writer = state.writeStream.outputMode("complete").foreachBatch(lambda b, _id: publish_gold(spark, b, gold_path))
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, spark, STATE_PARTITIONS)

@@ -91,6 +91,19 @@ def test_gold_and_audit_streams_resume_and_replay(spark, tmp_path):
     assert {r["source_file"]: tuple(r)[2:] for r in audit.read_audit(spark, root + "/audit").collect()} == counts
 
 
+def test_gold_state_does_not_grow_with_the_shuffle_partitions(spark, tmp_path):
+    spark.createDataFrame([_sale(1, _dt.date(2024, 1, 5), 1)], BRONZE_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    dim = spark.createDataFrame([("A", "c", "s", 0.2)], PRODUCT_DIM_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        gold.gold_stream(spark, f"{tmp_path}/landing", dim, f"{tmp_path}/gold", f"{tmp_path}/cp")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "cp/state/0").iterdir() if p.name.isdigit()]) == gold.STATE_PARTITIONS < 20
+    assert spark.read.parquet(f"{tmp_path}/gold").count() == 1
+
+
 def test_corrections_stream_keeps_the_latest_change_and_skips_replays(spark, tmp_path):
     at, day = _dt.datetime(2024, 3, 1, tzinfo=_dt.timezone.utc), _dt.date(2024, 1, 5)
 
