@@ -61,6 +61,34 @@ def test_many_retired_rows_move_no_stored_rows(spark, tmp_path, monkeypatch):
     assert table.files().agg(F.sum("record_count")).first()[0] == 300
 
 
+def test_expiry_of_replaced_rows_reads_no_stored_row(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.create(_loads(spark))
+    table.replace(_loads(spark).where("id < 5"))
+    monkeypatch.setattr(table, "_lifetimes", lambda *_: pytest.fail("stored rows were read"))
+    assert table.expire(retain_last=1) == [1]
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(5)) and table.unused_folders() == []
+
+
+def test_expiry_rewrites_a_folder_only_for_rows_that_no_kept_version_shows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.append_batches(_loads(spark), ["load"], ["load"], create=True)
+    stored = lambda: table.files().agg(F.sum("record_count")).first()[0]
+    written = set(table._folders().values())
+    table.delete_where(F.col("id") == 7)
+    table.expire(retain_last=2)  # the version before the deletion still shows the row
+    assert set(table._folders().values()) == written and stored() == 60
+    table.expire(retain_last=1)
+    clean = table._folders()[1]
+    assert clean not in written and stored() == 59
+    table.expire(retain_last=1)  # nothing is left to erase
+    assert table._folders()[1] == clean
+    table.delete_where(F.col("id") == 8)
+    table.expire(retain_last=1)
+    assert table._folders()[1] != clean and stored() == 58
+    assert sorted(r["id"] for r in table.read().collect()) == [i for i in range(60) if i not in (7, 8)]
+
+
 def test_compaction_sorts_no_whole_file(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path / "t"))
     table.create(_loads(spark))
