Index phrases in sorted segments without grouping all words (phrase_search)

Symptom: Storing the phrase index spilled to disk, since each task grouped and sorted all words of its share of the corpus.
Evidence: On 2.5 million lines (event log, six cores) 495 MB were spilled and 1,415 MB shuffled; on 500,000 lines 264 MB were shuffled, up to 84 MB held in a task, and 2,275 CPU seconds a GB spent.
Fix: The lines are dealt out instead of their words, and each task sorts the words of a limited amount of text into its own segment of the index.
Effect: at 1 GB of input CPU 1221 -> 762 s, shuffle 2.96 -> 0.70 GB, spill 1.14 -> 0.00 GB, read 0.88 -> 1.26 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 5346 -> 2888 s, shuffle 20.72 -> 6.75 GB, spill 8.06 -> 0.00 GB, read 5.25 -> 7.77 GB, longest task 106 -> 13 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1114 -> 673 s, shuffle 2.96 -> 0.70 GB, spill 1.14 -> 0.00 GB, read 0.88 -> 1.26 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -1,21 +1,26 @@
 """Phrase search over lines of text with a stored index of word positions.
 
-The index lists, for each word and line, the places of the word in the line.  It is
-stored in word order, so a search reads only the lists of the phrase's words.  The lines
-themselves are stored in groups of files; only groups with a match are read.
+The index has a row for each word of a line, with its place in the line.  It is stored in
+segments, each in word order, so a search reads only the parts of them with the phrase's
+words.  A segment indexes a limited amount of text, so that a task can sort it in memory
+however large the corpus is.  The lines themselves are stored in groups of files; only
+groups with a match are read.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import normalized_tokens
 from lakeloom.operators.joins import broadcast_if_small
 
 FILE_GROUPS = 64
+#: Characters of text in a segment of the index: some 500,000 words, which a task sorts in less than 100 MB.
+SEGMENT_CHARS = 2_500_000
 
 
 def _file_group() -> Column:
@@ -24,10 +29,13 @@ def _file_group() -> Column:
 
 def store_positions(lines: DataFrame, path: str) -> None:
     """Write the index of ``lines`` and the lines themselves below ``path``."""
-    words = lines.select("file_name", "line_no", F.posexplode(normalized_tokens("line")).alias("place", "word"))
-    index = words.groupBy("word", "file_name", "line_no").agg(F.collect_list("place").alias("places"))
-    index.repartitionByRange("word", "file_name", "line_no").sortWithinPartitions("word", "file_name").write.parquet(path + "/index")
-    lines.select("file_name", "line_no", "line", _file_group().alias("file_group")).write.partitionBy("file_group").parquet(path + "/lines")
+    text = Observation()
+    stored = lines.select("file_name", "line_no", "line", _file_group().alias("file_group"))
+    stored.observe(text, F.sum(F.length("line")).alias("chars")).write.partitionBy("file_group").parquet(path + "/lines")
+    segments = max(1, math.ceil((text.get.get("chars") or 0) / SEGMENT_CHARS))
+    dealt = lines.select("file_name", "line_no", "line").repartition(segments, "file_name", "line_no")
+    words = dealt.select("file_name", "line_no", F.posexplode(normalized_tokens("line")).alias("place", "word"))
+    words.sortWithinPartitions("word", "file_name").write.parquet(path + "/index")
 
 
 def phrase_lines(spark: SparkSession, path: str, phrase: str) -> DataFrame:
@@ -38,17 +46,13 @@ def phrase_lines(spark: SparkSession, path: str, phrase: str) -> DataFrame:
     places: dict[str, list[int]] = {}
     for place, word in enumerate(words):
         places.setdefault(word, []).append(place)
-    # Where the phrase would have to start for each of a word's places in the line.
-    shifted = lambda place: F.transform("places", lambda x: x - F.lit(place))
-    starts = [F.when(F.col("word") == word, reduce(F.array_intersect, map(shifted, at))) for word, at in places.items()]
     listed = spark.read.parquet(path + "/index").where(F.col("word").isin(list(places)))
-    if len(places) == 1:
-        found = listed.select("file_name", "line_no", F.size(starts[0]).alias("occurrences"))
-    else:
-        per_line = listed.select("file_name", "line_no", F.coalesce(*starts).alias("starts")).groupBy("file_name", "line_no").agg(F.collect_list("starts").alias("s"))
-        common = F.aggregate(F.slice("s", F.lit(2), F.size("s")), F.get("s", F.lit(0)), F.array_intersect)
-        found = per_line.where(F.size("s") == len(places)).select("file_name", "line_no", F.size(common).alias("occurrences"))
-    return found.where("occurrences > 0").withColumn("occurrences", F.col("occurrences").cast("bigint"))
+    lists = [F.collect_list(F.when(F.col("word") == word, F.col("place"))).alias(f"places_{at[0]}") for word, at in places.items()]
+    # Where the phrase would have to start for each of its words; it does where all of them agree.
+    shifted = lambda first, place: F.transform(f"places_{first}", lambda x: x - F.lit(place))
+    starts = reduce(F.array_intersect, [shifted(at[0], place) for at in places.values() for place in at])
+    found = listed.groupBy("file_name", "line_no").agg(*lists).select("file_name", "line_no", F.size(starts).cast("bigint").alias("occurrences"))
+    return found.where("occurrences > 0")
 
 
 def find_phrase(spark: SparkSession, path: str, phrase: str) -> DataFrame:

@@ -44,6 +44,20 @@ def test_phrases_are_found_wherever_a_scan_finds_them(spark, tmp_path):
     assert "PushedFilters: [In(word" in plan
 
 
+def test_a_phrase_index_is_sorted_in_segments_of_limited_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "SEGMENT_CHARS", 500, raising=False)
+    # Line 5 comes twice, and one line has no file name.
+    lines = [("a.txt", n, f"la casa {n} de la casa de") for n in [*range(100), 5]] + [(None, 1, "casa de")]
+    path = str(tmp_path / "index")
+    phrases.store_positions(spark.createDataFrame(lines, "file_name string, line_no long, line string"), path)
+    segments = [[r["word"] for r in spark.read.parquet(str(f)).collect()] for f in (tmp_path / "index" / "index").glob("*.parquet")]
+    assert len(segments) == math.ceil(sum(len(line) for *_, line in lines) / 500)
+    assert all(words == sorted(words) for words in segments)
+    for phrase, times in (("casa de", {n: 1 for n in range(100)}), ("la casa", {n: 2 for n in range(100)})):
+        found = phrases.find_phrase(spark, path, phrase).collect()
+        assert Counter((r.line_no, r.occurrences) for r in found) == {(n, k): 1 + (n == 5) for n, k in times.items()}
+
+
 def test_similar_texts_equal_those_of_all_pairs(spark):
     left = ["cable hdmi basico", "cable hdmi", "raton", "ab", "a", "", "teclado mecanico rgb", "monitor 24", "aaaaaa", "xyz"]
     right = ["cable hdmi basico 2m", "cable hdmi basica", "cable hdmi basicos", "ratón", "ratones", "ab", "", "teclado mecanico", "monitor 27", "monitor 25", "aaa"]
